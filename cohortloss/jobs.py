@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloss.operators import events, loans, patterns, warehouse
 from cohortloss.operators import triangle as tri
 from cohortloss.sources.panel import clean_panel
 from cohortloss.sources.tables import read_table
@@ -82,3 +83,138 @@ def cgco_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_cgco_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate CGCO percentiles per band over all triangle cells."""
     return tri.approx_cgco_quantiles(_triangle(spark, base_dir))
+
+
+# --- per-loan and per-band reports over the clean panel --------------------
+
+def loan_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary row per loan."""
+    return loans.loan_summary(panel(spark, base_dir))
+
+
+def cgco_through_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cohort, charge-offs up to month 72 over principal."""
+    return loans.cgco_through_month(panel(spark, base_dir), 72)
+
+
+def band_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Band shares of each vintage's originations."""
+    return loans.band_mix(panel(spark, base_dir))
+
+
+def portfolio_quality_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Principal-weighted mean risk grade per vintage."""
+    return loans.portfolio_quality_trend(panel(spark, base_dir))
+
+
+def data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row profile of the clean panel."""
+    return loans.data_summary(panel(spark, base_dir))
+
+
+def band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and principal per band with shares."""
+    return loans.band_distribution(panel(spark, base_dir))
+
+
+def panel_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reporting completeness per vintage."""
+    return loans.panel_coverage(panel(spark, base_dir))
+
+
+def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar year, month and age of every panel row."""
+    return loans.calendar_features(panel(spark, base_dir))
+
+
+def vintage_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarter start of each vintage."""
+    return loans.vintage_quarter(panel(spark, base_dir))
+
+
+def focus_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarters recent enough to forecast (as of 2024-12-01, five years)."""
+    return loans.focus_vintages(panel(spark, base_dir), "2024-12-01", 5)
+
+
+def band_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Band shares of charged-off dollars and their Herfindahl index."""
+    return loans.band_concentration(panel(spark, base_dir))
+
+
+def default_count_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative defaulted loans by month per band."""
+    return events.default_count_curve(panel(spark, base_dir))
+
+
+def charge_off_timing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Defaults by month and mean default month per band."""
+    return events.charge_off_timing(panel(spark, base_dir))
+
+
+def charge_off_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of positive charge-off amounts per band."""
+    return events.charge_off_severity(panel(spark, base_dir))
+
+
+def band_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One line per band with loss and timing figures."""
+    p = panel(spark, base_dir)
+    return events.band_report(p, tri.vintage_triangle(p))
+
+
+def early_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rates and CGCO at months 6, 12, 18 with mean loan attributes per cohort."""
+    p = panel(spark, base_dir)
+    return patterns.early_performance(p, tri.vintage_triangle(p))
+
+
+def monthly_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean month-12 rate by band and origination month."""
+    return patterns.monthly_seasonality(_triangle(spark, base_dir))
+
+
+def yearly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean month-12 rate by band and origination year."""
+    return patterns.yearly_trend(_triangle(spark, base_dir))
+
+
+def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average-tie ranks of month-12 and month-18 rates per cohort."""
+    return patterns.quality_score(_triangle(spark, base_dir))
+
+
+def best_worst_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three best and three worst vintages per band."""
+    return patterns.best_worst_vintages(patterns.quality_score(_triangle(spark, base_dir)))
+
+
+def mature_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime CGCO per quarter and band, actual or month-72 plus margin."""
+    return patterns.mature_performance(panel(spark, base_dir), "2024-12-01", 72, 96, 0.01)
+
+
+# --- warehouse-form reports over raw tape rows -----------------------------
+
+def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "loan_months")
+
+
+def vintage_triangle_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse triangle with distinct counts and zero-guarded ratios."""
+    return warehouse.vintage_triangle_sql(_raw(spark, base_dir))
+
+
+def recent_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse triangle of vintages since as-of minus five years."""
+    return warehouse.recent_triangle(_raw(spark, base_dir), "2024-12-01", 5)
+
+
+def band_mix_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse band mix over all loan-month rows."""
+    return warehouse.band_mix_exposure(_raw(spark, base_dir))
+
+
+def approx_distinct_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct loans per vintage on the raw tapes."""
+    return warehouse.approx_distinct_loans(_raw(spark, base_dir))
