@@ -1,0 +1,7 @@
+(1 - exp(-pow(abs((ln(greatest(x, 1e-300)) - beta) / gamma), 2) / 2) / sqrt(2 * pi())
+   * ((1 / (1 + 0.2316419 * abs((ln(greatest(x, 1e-300)) - beta) / gamma)))
+      * (0.319381530 + (1 / (1 + 0.2316419 * abs((ln(greatest(x, 1e-300)) - beta) / gamma)))
+      * (-0.356563782 + (1 / (1 + 0.2316419 * abs((ln(greatest(x, 1e-300)) - beta) / gamma)))
+      * (1.781477937 + (1 / (1 + 0.2316419 * abs((ln(greatest(x, 1e-300)) - beta) / gamma)))
+      * (-1.821255978 + (1 / (1 + 0.2316419 * abs((ln(greatest(x, 1e-300)) - beta) / gamma)))
+      * 1.330274429))))))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloss.operators import events, loans, patterns, warehouse
+from cohortloss.operators import curves, events, forecast, loans, patterns, scenarios, warehouse
 from cohortloss.operators import triangle as tri
 from cohortloss.sources.panel import clean_panel
 from cohortloss.sources.tables import read_table
@@ -218,3 +218,142 @@ def band_mix_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct loans per vintage on the raw tapes."""
     return warehouse.approx_distinct_loans(_raw(spark, base_dir))
+
+
+# --- curve library ---------------------------------------------------------
+
+def _library(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "curve_library")
+
+
+def _chosen(spark: SparkSession, base_dir: str) -> DataFrame:
+    return curves.best_curve(_library(spark, base_dir), curves.band_dimension(spark))
+
+
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approved curves side by side, ranked by R² within segment and target."""
+    return curves.model_comparison(_library(spark, base_dir))
+
+
+def best_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each band's monthly-rate curve, falling back to the aggregate curve."""
+    return _chosen(spark, base_dir)
+
+
+def evaluate_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every approved curve on months 1..60."""
+    return curves.evaluate_curves(_library(spark, base_dir))
+
+
+def weibull_life_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timing life table of each approved Weibull curve."""
+    return curves.weibull_life_table(_library(spark, base_dir))
+
+
+def model_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spread of approved monthly-rate curves per segment and month."""
+    return curves.model_disagreement(_library(spark, base_dir))
+
+
+def mix_cgco_at_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-60 CGCO of each band mix."""
+    return curves.mix_cgco_at_horizon(read_table(spark, base_dir, "band_mixes"), _library(spark, base_dir))
+
+
+def focus_vintage_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-60 CGCO per focus quarter and band."""
+    focus = loans.focus_vintages(panel(spark, base_dir), "2024-12-01", 5)
+    return curves.focus_vintage_forecast(focus, _library(spark, base_dir), "2024-12-01", 5)
+
+
+def single_point_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime CGCO per cohort from its latest observation and the band's timing curve."""
+    return curves.single_point_projection(tri.latest_cgco(_triangle(spark, base_dir)), _library(spark, base_dir))
+
+
+# --- forecasts and scenarios -----------------------------------------------
+
+def _plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "origination_plan")
+
+
+def _band_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_band(_plan(spark, base_dir), _chosen(spark, base_dir), 60)
+
+
+def forecast_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """60-month forecast of every plan row from its band's curve."""
+    return _band_forecast(spark, base_dir)
+
+
+def forecast_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Band forecasts summed per planned vintage."""
+    return forecast.forecast_vintage(_band_forecast(spark, base_dir))
+
+
+def forecast_final_cgco(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast CGCO at month 60 per planned vintage and band."""
+    return forecast.forecast_final_cgco(_band_forecast(spark, base_dir), 60)
+
+
+def forecast_equal_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One 100m vintage split equally over the observed bands that have a curve."""
+    bands = panel(spark, base_dir).select("fico_band").distinct()
+    return forecast.forecast_equal_mix(bands, _chosen(spark, base_dir), "2025-01-01", 100_000_000.0, 3000, 60)
+
+
+def quality_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasonality and trend multiplier per planned vintage and band."""
+    t = _triangle(spark, base_dir)
+    return forecast.quality_adjustment(_plan(spark, base_dir), patterns.monthly_seasonality(t),
+                                       patterns.yearly_trend(t))
+
+
+def _portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecast_portfolio(_plan(spark, base_dir), _chosen(spark, base_dir), "2029-12-01")
+
+
+def forecast_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar-month forecast of the whole plan to 2029-12."""
+    return _portfolio(spark, base_dir).select("report_date", "balance", "loss", "cum_loss", "rate")
+
+
+def _stressed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scenarios.stress_scenarios(_portfolio(spark, base_dir), read_table(spark, base_dir, "stress_factors"))
+
+
+def stress_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Portfolio forecast under each stress factor."""
+    return _stressed(spark, base_dir)
+
+
+def forecast_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures per stress scenario."""
+    return scenarios.forecast_metrics(_stressed(spark, base_dir))
+
+
+def vintage_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Herfindahl index of forecast losses across planned vintages."""
+    return scenarios.vintage_concentration(forecast.forecast_vintage(_band_forecast(spark, base_dir)))
+
+
+def scenario_risk_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss, peak rate, lifetime loss rate and volatility per stress scenario."""
+    return scenarios.scenario_risk_summary(_stressed(spark, base_dir), _plan(spark, base_dir), "2029-12-01")
+
+
+def allocate_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Origination plan per band mix."""
+    return scenarios.allocate_plan(_plan(spark, base_dir), read_table(spark, base_dir, "band_mixes"))
+
+
+def observed_mix_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Origination plan with the band mix observed in the book."""
+    first = loans.first_rows(panel(spark, base_dir), ["fico_band", "loan_amount"])
+    return scenarios.observed_mix_plan(first, _plan(spark, base_dir))
+
+
+def mix_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast losses of the plan volume under each band mix."""
+    return scenarios.mix_impact(_plan(spark, base_dir), read_table(spark, base_dir, "band_mixes"),
+                                _chosen(spark, base_dir), "2029-12-01", "prime_tilt")
