@@ -8,3 +8,11 @@ DataFrame; nothing is collected to the driver.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming", "jobs"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas UDFs, grouped fits) carry this package's code with them,
+# so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloss.operators import curves, events, forecast, loans, patterns, scenarios, warehouse
+from cohortloss.operators import curves, develop, events, forecast, loans, patterns, scenarios, warehouse
 from cohortloss.operators import triangle as tri
 from cohortloss.sources.panel import clean_panel
 from cohortloss.sources.tables import read_table
@@ -357,3 +357,60 @@ def mix_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast losses of the plan volume under each band mix."""
     return scenarios.mix_impact(_plan(spark, base_dir), read_table(spark, base_dir, "band_mixes"),
                                 _chosen(spark, base_dir), "2029-12-01", "prime_tilt")
+
+
+# --- loss-curve development ------------------------------------------------
+
+def _curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return develop.clean_curves(read_table(spark, base_dir, "loss_curves"))
+
+
+def _pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    return develop.development_pattern(_curves(spark, base_dir), 60)
+
+
+def development_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical cumulative curve, increments and shares per segment."""
+    return _pattern(spark, base_dir)
+
+
+def scaling_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ultimate loss by scaling the latest loss by the typical share."""
+    return develop.scaling_estimate(_curves(spark, base_dir), _pattern(spark, base_dir), 60)
+
+
+def additive_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ultimate loss by adding the typical increments still to come."""
+    return develop.additive_estimate(_curves(spark, base_dir), _pattern(spark, base_dir), 60)
+
+
+def compare_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scaling and additive ultimates side by side."""
+    c, p = _curves(spark, base_dir), _pattern(spark, base_dir)
+    return develop.compare_estimates(develop.scaling_estimate(c, p, 60), develop.additive_estimate(c, p, 60))
+
+
+def curve_maturity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each curve has flattened."""
+    return develop.curve_maturity(_curves(spark, base_dir))
+
+
+def training_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curves selected for model training."""
+    c = _curves(spark, base_dir)
+    return develop.training_vintages(c, develop.curve_maturity(c))
+
+
+def decompose_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terminal loss and relative shape of each long curve."""
+    return develop.decompose_curves(_curves(spark, base_dir))
+
+
+def vintage_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Early-life features per curve for terminal-loss models."""
+    return develop.vintage_features(_curves(spark, base_dir), read_table(spark, base_dir, "vintage_profiles"))
+
+
+def forecast_arima(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each curve extended to 60 points with an AR(1) on its differences."""
+    return develop.forecast_arima(_curves(spark, base_dir), 60, 6)
