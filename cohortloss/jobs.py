@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloss.operators import curves, develop, events, forecast, loans, patterns, scenarios, warehouse
+from cohortloss.operators import book, curves, develop, events, forecast, loans, patterns, prepare, scenarios, warehouse
 from cohortloss.operators import triangle as tri
+from cohortloss.sources import loan_book
+from cohortloss.sources import panel as panel_source
 from cohortloss.sources.panel import clean_panel
-from cohortloss.sources.tables import read_table
+from cohortloss.sources.tables import job_dir, read_table
 
 
 def panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -414,3 +416,61 @@ def vintage_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_arima(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each curve extended to 60 points with an AR(1) on its differences."""
     return develop.forecast_arima(_curves(spark, base_dir), 60, 6)
+
+
+# --- ingestion and panel preparation ---------------------------------------
+
+def ingest_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate the tapes and write the clean panel, quarantine and rule counts."""
+    raw = read_table(spark, base_dir, "loan_months")
+    return panel_source.ingest_panel(spark, raw, job_dir(spark, "ingest_panel"))
+
+
+def fill_month_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every month 0..last per loan, gaps filled without loss."""
+    return prepare.fill_month_gaps(panel(spark, base_dir))
+
+
+def complete_charged_off(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charged-off loans completed to their cohort's last month."""
+    return prepare.complete_charged_off(panel(spark, base_dir))
+
+
+def defer_early_charge_offs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge-offs before month 6 booked in month 6."""
+    return prepare.defer_early_charge_offs(panel(spark, base_dir))
+
+
+def prepare_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed, deferred panel with calendar age."""
+    return prepare.prepare_panel(panel(spark, base_dir))
+
+
+def panel_to_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per loan collapsed from the panel."""
+    return prepare.panel_to_loans(panel(spark, base_dir))
+
+
+def _book(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loan_book.resolve_book(read_table(spark, base_dir, "loan_book"))
+
+
+def ingest_loan_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate, resolve and write the loan book."""
+    raw = read_table(spark, base_dir, "loan_book")
+    return loan_book.ingest_loan_book(spark, raw, job_dir(spark, "ingest_loan_book"))
+
+
+def loans_to_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly panel expanded from the loan book."""
+    return book.loans_to_panel(_book(spark, base_dir))
+
+
+def loan_cgco_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CGCO by month after each product's first origination."""
+    return book.loan_cgco_curve(_book(spark, base_dir), "product", 60)
+
+
+def loan_final_cgco(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime charge-offs over principal by product and overall."""
+    return book.loan_final_cgco(_book(spark, base_dir), "product", "ALL")
