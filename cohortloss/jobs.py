@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloss.operators import book, curves, develop, events, forecast, loans, patterns, prepare, scenarios, warehouse
+from cohortloss.operators import book, curves, develop, events, fit, forecast, loans, patterns, prepare, scenarios, warehouse
 from cohortloss.operators import triangle as tri
 from cohortloss.sources import loan_book
 from cohortloss.sources import panel as panel_source
@@ -474,3 +474,57 @@ def loan_cgco_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 def loan_final_cgco(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime charge-offs over principal by product and overall."""
     return book.loan_final_cgco(_book(spark, base_dir), "product", "ALL")
+
+
+# --- curve fitting ----------------------------------------------------------
+
+def _seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _triangle(spark, base_dir)
+    return tri.average_seasoning_curve(t, tri.aggregate_triangle(t))
+
+
+def fit_seasoning_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weibull, lognormal and Gompertz fits of each band's mean monthly rate."""
+    return fit.fit_seasoning_curves(_seasoning_curve(spark, base_dir), 10)
+
+
+def fit_aggregate_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weibull fit of the dollar-weighted mean monthly rate of all bands."""
+    return fit.fit_aggregate_curve(_seasoning_curve(spark, base_dir))
+
+
+def fit_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded line through pooled CGCO per band."""
+    return fit.fit_linear(_triangle(spark, base_dir), 6, 1.0)
+
+
+def fit_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of the fitted monthly-rate models per band, scored on the same points."""
+    curve = _seasoning_curve(spark, base_dir)
+    return fit.fit_ensemble(fit.fit_seasoning_curves(curve, 10), fit.seasoning_points(curve))
+
+
+def _vintage_fits(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _curves(spark, base_dir)
+    return fit.fit_vintage_weibull(c, develop.training_vintages(c, develop.curve_maturity(c)))
+
+
+def fit_vintage_weibull(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume-weighted Weibull loss curve per selected vintage."""
+    return _vintage_fits(spark, base_dir)
+
+
+def extend_vintage_weibull(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vintage Weibull fits extended over months 0..72."""
+    return fit.extend_vintage_weibull(_vintage_fits(spark, base_dir), _curves(spark, base_dir), 72)
+
+
+def fit_segment_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weibull timing shape per segment from 2015-2017 vintages."""
+    return fit.fit_segment_shape(_curves(spark, base_dir), 2015, 2017, 6)
+
+
+def anchored_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each curve forecast from the segment shape anchored at its loss by month 36."""
+    c = _curves(spark, base_dir)
+    return fit.anchored_forecast(c, fit.fit_segment_shape(c, 2015, 2017, 6), 36, 6, 143)
