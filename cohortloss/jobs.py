@@ -6,11 +6,13 @@ operators themselves take DataFrames and can be reused on any source.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloss.operators import book, curves, develop, events, fit, forecast, loans, patterns, prepare, scenarios, warehouse
 from cohortloss.operators import triangle as tri
-from cohortloss.sources import loan_book
+from cohortloss.sources import loan_book, updates
 from cohortloss.sources import panel as panel_source
 from cohortloss.sources.panel import clean_panel
 from cohortloss.sources.tables import job_dir, read_table
@@ -528,3 +530,11 @@ def anchored_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each curve forecast from the segment shape anchored at its loss by month 36."""
     c = _curves(spark, base_dir)
     return fit.anchored_forecast(c, fit.fit_segment_shape(c, 2015, 2017, 6), 36, 6, 143)
+
+
+def upsert_panel_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the tapes, then merge the correction feed into the stored panel in place."""
+    work = job_dir(spark, "upsert_panel_updates")
+    panel_source.ingest_panel(spark, read_table(spark, base_dir, "loan_months"), work)
+    feed = read_table(spark, base_dir, "panel_updates")
+    return updates.apply_updates(spark, os.path.join(work, "panel"), feed, os.path.join(work, "merge"))
