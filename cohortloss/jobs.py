@@ -9,8 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortloss.operators import book, curves, develop, events, fit, forecast, loans, patterns, prepare, scenarios, warehouse
+from cohortloss.operators import book, curves, develop, events, fit, forecast, generate, loans, ml, patterns, prepare
+from cohortloss.operators import scenarios, warehouse
+from cohortloss.plans import runs
 from cohortloss.operators import triangle as tri
 from cohortloss.sources import loan_book, updates
 from cohortloss.sources import panel as panel_source
@@ -538,3 +541,97 @@ def upsert_panel_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     panel_source.ingest_panel(spark, read_table(spark, base_dir, "loan_months"), work)
     feed = read_table(spark, base_dir, "panel_updates")
     return updates.apply_updates(spark, os.path.join(work, "panel"), feed, os.path.join(work, "merge"))
+
+
+# --- models, generators and end-to-end runs --------------------------------
+
+def _ml_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _curves(spark, base_dir)
+    feats = develop.vintage_features(c, read_table(spark, base_dir, "vintage_profiles"))
+    return ml.training_table(feats, develop.decompose_curves(c, 12))
+
+
+def train_terminal_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted-tree terminal-loss model: error on the training and holdout splits."""
+    table = _ml_table(spark, base_dir).cache()
+    _, errors = ml.train_terminal_model(table, 100, 4, 0.1)
+    return errors
+
+
+def forecast_from_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curves of the holdout vintages: predicted terminal times the segment's mean shape."""
+    c = _curves(spark, base_dir)
+    feats = develop.vintage_features(c, read_table(spark, base_dir, "vintage_profiles"))
+    decomposed = develop.decompose_curves(c, 12)
+    table = ml.training_table(feats, decomposed).cache()
+    model, _ = ml.train_terminal_model(table, 100, 4, 0.1)
+    new = feats.join(table.filter(~F.col("is_holdout")).select("segment", "vintage"), ["segment", "vintage"],
+                     "left_anti")
+    terminals = model.transform(new).withColumnRenamed("prediction", "predicted_terminal")
+    train_shapes = decomposed.join(table.filter(~F.col("is_holdout")).select("segment", "vintage"),
+                                   ["segment", "vintage"], "left_semi")
+    return ml.forecast_from_shape(terminals, ml.mean_shape(train_shapes))
+
+
+def actual_plus_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One series per curve: actual losses, then the vintage Weibull forecast to month 72."""
+    c = _curves(spark, base_dir)
+    fits = fit.fit_vintage_weibull(c, develop.training_vintages(c, develop.curve_maturity(c)))
+    return develop.actual_plus_forecast(c, fit.extend_vintage_weibull(fits, c, 72))
+
+
+def generate_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Synthetic incomplete panel with the cohort sizes and band profile of the tapes."""
+    cohorts, bands = generate.panel_profile(panel(spark, base_dir), "2024-12-01")
+    return generate.generate_panel(spark, cohorts, bands, seed=42, complete=False)
+
+
+def generate_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Synthetic loan book with as many loans as the resolved loan book."""
+    n = _book(spark, base_dir).count()
+    return generate.generate_loans(spark, n, seed=42)
+
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    return job_dir(spark, name)
+
+
+def portfolio_forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean panel to stressed portfolio metrics and a report folder."""
+    return runs.portfolio_forecast_run(spark, read_table(spark, base_dir, "loan_months"), _plan(spark, base_dir),
+                                       read_table(spark, base_dir, "stress_factors"),
+                                       _run_dir(spark, "portfolio_forecast_run"))
+
+
+def warehouse_vintage_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five warehouse reports from one stored base table."""
+    return runs.warehouse_vintage_reports(spark, read_table(spark, base_dir, "loan_months"),
+                                          _run_dir(spark, "warehouse_vintage_reports"))
+
+
+def notebook_forecast_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gap fill, five cumulative models and focus-quarter forecasts per band mix."""
+    return runs.notebook_forecast_run(spark, read_table(spark, base_dir, "loan_months"),
+                                      read_table(spark, base_dir, "band_mixes"),
+                                      _run_dir(spark, "notebook_forecast_run"))
+
+
+def export_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report folder of forecast, metrics, stress scenarios, triangle and band mix; returns its index."""
+    p = panel(spark, base_dir)
+    triangle = tri.vintage_triangle(p)
+    portfolio = _portfolio(spark, base_dir)
+    stressed = scenarios.stress_scenarios(portfolio, read_table(spark, base_dir, "stress_factors"))
+    return runs.export_report(spark, _run_dir(spark, "export_report"), portfolio,
+                              scenarios.forecast_metrics(stressed), stressed, triangle, loans.band_mix(p))
+
+
+def backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasoning curves fitted without 2021+ vintages, scored on them."""
+    return runs.backtest(spark, panel(spark, base_dir), "2021-01-01")
+
+
+def sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime loss under curve shocks, band mixes and stress factors."""
+    return runs.sensitivity(_plan(spark, base_dir), read_table(spark, base_dir, "band_mixes"),
+                            read_table(spark, base_dir, "stress_factors"), _chosen(spark, base_dir))

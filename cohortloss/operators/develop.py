@@ -207,3 +207,12 @@ def forecast_arima(curves: DataFrame, horizon: int = 60, min_obs: int = 6) -> Da
                            (F.col("_yn") + F.col("_dn") * growth).alias("value"),
                            F.lit(True).alias("is_forecast"), "phi")
     return observed.unionByName(future)
+
+
+def actual_plus_forecast(curves: DataFrame, extended: DataFrame) -> DataFrame:
+    """Actual losses up to each curve's last observed month, then its forecast, labelled by ``kind``."""
+    last = curves.groupBy(*CURVE).agg(F.max("mob").alias("_last"))
+    actual = curves.select(*CURVE, "mob", F.col("cum_loss").alias("value"), F.lit("actual").alias("kind"))
+    fc = extended.join(last, CURVE).filter(F.col("mob") > F.col("_last")).select(
+        *CURVE, "mob", F.col("forecast").alias("value"), F.lit("forecast").alias("kind"))
+    return actual.unionByName(fc)

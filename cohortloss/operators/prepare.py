@@ -27,20 +27,23 @@ def _loan_attrs(panel: DataFrame, columns: list[str]) -> list:
     return [F.min_by(c, "seasoning_month").alias(c) for c in columns]
 
 
-def fill_month_gaps(panel: DataFrame) -> DataFrame:
-    """Give each loan one row for every month 0..its last month; fillers have no loss."""
+def fill_month_gaps(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Give each loan one row for every month 0..its last month; fillers have no loss.
+
+    ``keep`` names extra columns copied onto fillers from the loan's earliest row.
+    """
     m = "seasoning_month"
     loans = panel.groupBy("loan_id").agg(
         F.max(m).alias("_last"), F.count(F.lit(1)).alias("_rows"),
-        *_loan_attrs(panel, ["vintage_date", "fico_score", "loan_amount"]))
+        *_loan_attrs(panel, ["vintage_date", "fico_score", "loan_amount", *keep]))
     gaps = loans.filter(F.col("_rows") < F.col("_last") + 1).withColumn(
         m, F.explode(month_range(F.lit(0), F.col("_last"))))
     fillers = gaps.join(panel.select("loan_id", m), ["loan_id", m], "left_anti").select(
         "loan_id", F.col(m).cast("int").alias(m), "vintage_date",
         plus_months(F.col("vintage_date"), F.col(m)).alias("report_date"),
         "fico_score", "loan_amount", F.lit(0).alias("charge_off_flag"), F.lit(0.0).alias("charge_off_amount"),
-        F.lit(None).cast("double").alias("outstanding_balance"), F.lit(True).alias("is_filled"))
-    existing = panel.select(*OUT_COLUMNS, F.lit(False).alias("is_filled"))
+        F.lit(None).cast("double").alias("outstanding_balance"), F.lit(True).alias("is_filled"), *keep)
+    existing = panel.select(*OUT_COLUMNS, F.lit(False).alias("is_filled"), *keep)
     return existing.unionByName(fillers)
 
 
