@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 CURVE = ["segment", "vintage"]
 
@@ -168,7 +169,7 @@ def solve_ar1(a: np.ndarray, b: np.ndarray, c: np.ndarray, m: np.ndarray) -> np.
     return np.where(a > 0, phi, 0.0)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _ar1_phi(a: pd.Series, b: pd.Series, c: pd.Series, m: pd.Series) -> pd.Series:
     return pd.Series(solve_ar1(a.to_numpy(), b.to_numpy(), c.to_numpy(), m.to_numpy()))
 

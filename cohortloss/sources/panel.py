@@ -80,30 +80,31 @@ def rule_violation_counts(raw: DataFrame) -> DataFrame:
 
 # Deterministic order among rows of one loan and month: latest arrival first,
 # then a fixed order over the values so that ties resolve the same way everywhere.
-_LATEST_FIRST = [
-    F.col("received_at").desc_nulls_last(),
-    F.col("report_date").desc_nulls_last(),
-    F.col("charge_off_flag").desc_nulls_last(),
-    F.col("charge_off_amount").desc_nulls_last(),
-    F.col("outstanding_balance").desc_nulls_last(),
-    F.col("loan_amount").desc_nulls_last(),
-    F.col("fico_score").desc_nulls_last(),
-    F.col("vintage_date").desc_nulls_last(),
-    F.col("interest_rate").desc_nulls_last(),
-    F.col("term").desc_nulls_last(),
-    F.col("fico_band").desc_nulls_last(),
-    F.col("risk_grade").desc_nulls_last(),
-    F.col("product").desc_nulls_last(),
-]
+def _latest_first() -> list[Column]:
+    return [
+        F.col("received_at").desc_nulls_last(),
+        F.col("report_date").desc_nulls_last(),
+        F.col("charge_off_flag").desc_nulls_last(),
+        F.col("charge_off_amount").desc_nulls_last(),
+        F.col("outstanding_balance").desc_nulls_last(),
+        F.col("loan_amount").desc_nulls_last(),
+        F.col("fico_score").desc_nulls_last(),
+        F.col("vintage_date").desc_nulls_last(),
+        F.col("interest_rate").desc_nulls_last(),
+        F.col("term").desc_nulls_last(),
+        F.col("fico_band").desc_nulls_last(),
+        F.col("risk_grade").desc_nulls_last(),
+        F.col("product").desc_nulls_last(),
+    ]
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column] = _LATEST_FIRST) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
     """Keep the first row per key under ``order``.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so repeated rows of a hot key are reduced map-side.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order if order is not None else _latest_first()))
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
