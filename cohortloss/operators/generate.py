@@ -81,7 +81,9 @@ def generate_panel(spark: SparkSession, cohorts: DataFrame, bands: DataFrame, se
                                           * (F.col("max_score") - F.col("min_score") + 1))).cast("int")
     u = uniform(seed, k, salt="default")
     h = F.least(F.greatest(F.col("hazard"), F.lit(1e-9)), F.lit(0.999999))
-    default_month = (F.lit(FIRST_DEFAULT_MONTH) + F.floor(F.log(u) / F.log(F.lit(1.0) - h))).cast("int")
+    # Months past any term mean "never defaults"; capping keeps the value an int.
+    default_month = F.least(F.lit(10_000.0), F.lit(FIRST_DEFAULT_MONTH)
+                            + F.floor(F.log(u) / F.log(F.lit(1.0) - h))).cast("int")
     term = F.coalesce(F.col("term"), F.lit(120)).cast("int")
     last = F.least(term, month_index(F.col("_as_of"), F.col("vintage_date")))
     loans = loans.select(

@@ -58,7 +58,7 @@ def complete_charged_off(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     """
     m = "seasoning_month"
     cohort_last = panel.groupBy("vintage_date", "fico_band").agg(F.max(m).alias("_cohort_last"))
-    attrs = ["vintage_date", "fico_band", "fico_score", "loan_amount", "term", *[k for k in keep if k != "fico_band"]]
+    attrs = list(dict.fromkeys(["vintage_date", "fico_band", "fico_score", "loan_amount", "term", *keep]))
     loans = panel.groupBy("loan_id").agg(
         F.min(m).alias("_first"), F.max(m).alias("_last"), F.count(F.lit(1)).alias("_rows"),
         F.min(F.when(F.col("charge_off_flag") == 1, F.col(m))).alias("_flagged"),
