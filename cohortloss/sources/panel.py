@@ -104,8 +104,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column] | None =
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so repeated rows of a hot key are reduced map-side.
     """
-    w = Window.partitionBy(*keys).orderBy(*(order if order is not None else _latest_first()))
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    # A 64-bit hash of the key leads the partition spec: the sort then compares
+    # an almost-unique binary prefix instead of ids that share long prefixes.
+    w = Window.partitionBy("_key_hash", *keys).orderBy(*(order if order is not None else _latest_first()))
+    hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+    return hashed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_key_hash")
 
 
 def _with_optional(df: DataFrame) -> DataFrame:
