@@ -71,17 +71,22 @@ def np_normal_cdf(z: np.ndarray) -> np.ndarray:
     return np.where(z >= 0, upper, 1.0 - upper)
 
 
-def np_shape(model: str, x: np.ndarray, b: float, c: float) -> np.ndarray:
-    """Unit-amplitude curve g(x; b, c) so that the family equals a * g."""
+def np_shape(model: str, x: np.ndarray, b, c) -> np.ndarray:
+    """Unit-amplitude curve g(x; b, c) so that the family equals a * g.
+
+    ``x``, ``b`` and ``c`` broadcast against each other, so a row vector of
+    months and column vectors of parameters give every candidate's curve at
+    once.
+    """
     x = np.asarray(x, dtype=float)
     if model == "weibull":
         with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
             return 1.0 - np.exp(-np.power(np.maximum(x, 0.0) / b, c))
     if model == "lognormal":
-        out = np.zeros_like(x)
         pos = x > 0
-        out[pos] = np_normal_cdf((np.log(x[pos]) - b) / c)
-        return out
+        with np.errstate(divide="ignore", invalid="ignore"):
+            z = (np.log(np.where(pos, x, 1.0)) - b) / c
+        return np.where(pos, np_normal_cdf(z), 0.0)
     if model == "gompertz":
         with np.errstate(over="ignore"):
             return np.exp(-b * np.exp(-c * x))
