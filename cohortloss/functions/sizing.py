@@ -1,0 +1,25 @@
+"""Size checks behind broadcast hints.
+
+Parameter tables (stress factors, band mixes, curve libraries, cohort
+profiles) are small by nature, but they are read from storage, so their size
+is measured before Spark is told to copy them to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest parameter table copied to every executor; a few hundred kilobytes
+# at the widest rows these tables carry.
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows.  Past the bound the table
+    is left to the planner, which shuffles both sides of the join instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

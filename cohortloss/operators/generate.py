@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortloss.functions.bands import grade_of
 from cohortloss.functions.dates import month_index, month_range, plus_months
+from cohortloss.functions.sizing import broadcast_if_small
 
 FIRST_DEFAULT_MONTH = 6
 
@@ -73,7 +74,7 @@ def generate_panel(spark: SparkSession, cohorts: DataFrame, bands: DataFrame, se
     ids = spark.range(total).withColumnRenamed("id", "k")
     # Range join of evenly split loan numbers to the cohort that owns them;
     # the cohort table has one row per vintage and band.
-    o = F.broadcast(offsets.join(F.broadcast(bands), "fico_band"))
+    o = broadcast_if_small(offsets.join(broadcast_if_small(bands), "fico_band"))
     loans = ids.join(o, (ids.k >= o._start) & (ids.k < o._end))
     k = F.col("k")
     principal = F.round(F.col("median_principal") * F.exp(0.3 * normal(seed, k, salt="amount")))

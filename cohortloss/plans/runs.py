@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloss.functions.curves import curve_value
+from cohortloss.functions.sizing import broadcast_if_small
 from cohortloss.operators import curves, fit, forecast, loans, patterns, prepare, scenarios, warehouse
 from cohortloss.operators import triangle as tri
 from cohortloss.sources import panel as panel_source
@@ -205,7 +206,7 @@ def sensitivity(plan: DataFrame, mixes: DataFrame, factors: DataFrame, chosen: D
                                      end_date, keys=("scenario", "shock"), curve_keys=("fico_band", "shock"))
     per = fc.groupBy("scenario", "shock").agg(F.sum("loss").alias("base_loss"))
     principal = forecast.with_horizon(allocated, end_date).groupBy("scenario").agg(F.sum("loan_amount").alias("_p"))
-    combos = per.join(principal, "scenario").crossJoin(F.broadcast(factors.select(
+    combos = per.join(principal, "scenario").crossJoin(broadcast_if_small(factors.select(
         F.col("scenario").alias("stress"), "factor")))
     everyone = Window.partitionBy()  # one row per combination: mixes x shocks x factors
     out = combos.select(F.col("scenario").alias("mix"), "shock", "stress",
