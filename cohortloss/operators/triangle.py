@@ -41,6 +41,16 @@ def vintage_triangle(panel: DataFrame) -> DataFrame:
         F.coalesce(F.sum("outstanding_balance"), F.lit(0.0)).alias("total_balance"),
         F.coalesce(F.sum("charge_off_amount"), F.lit(0.0)).alias("total_charge_off"),
     )
+    return triangle_from_cells(cells)
+
+
+def triangle_from_cells(cells: DataFrame) -> DataFrame:
+    """The triangle from its cell sums.
+
+    ``cells`` has one row per vintage, band and month with ``report_date``,
+    ``loan_count``, ``total_principal``, ``total_balance`` and
+    ``total_charge_off``; running totals and ratios are added per cohort.
+    """
     w = _running(COHORT)
     out = (cells
            .withColumn("cumulative_charge_off", F.sum("total_charge_off").over(w))

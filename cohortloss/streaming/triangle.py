@@ -1,46 +1,165 @@
 """The vintage triangle maintained continuously as servicing rows arrive.
 
-Each micro-batch is validated like a tape (bad ids dropped, rule breakers
-quarantined) and its accepted rows are appended to a row log, one folder per
-batch id, so a replayed batch overwrites its own folder instead of counting
-twice.  The triangle is then recomputed only for the vintages the batch
-touches (including the vintage a restated key used to sit in), from every
-logged version of their keys, and those vintage partitions of the triangle
-table are swapped in.  Late rows need no watermark: the latest arrival per
-loan and month wins whenever it lands.  The checkpoint makes restarts resume
-after the last committed batch.
+Arriving rows are validated like a tape: bad ids are dropped, and rule
+breakers go to a quarantine stream.  Accepted rows then meet a state store
+keyed by loan and month that holds the row currently winning there (latest
+received first, with the same tie order as the batch panel).  When a new
+row wins, the stateful step emits two signed contributions, minus the old
+winner and plus the new one, to the (vintage, band, month, report date) cell
+it lands in.  Late rows need no watermark: whenever a later arrival lands,
+it replaces the earlier one.
+
+Each micro-batch folds its contributions into a cell table whose size
+depends on vintages x bands x months, not on the number of loans.  The
+triangle is re-derived from those cells, so a batch costs its own rows plus
+the cells, however long the history.  Money sums are kept as decimals so that
+a replaced row cancels exactly.  Cell and triangle tables are written as
+one version folder per batch id; a replayed batch rewrites its own version
+from the one before it.  The checkpoint carries the state store and the
+source offsets across restarts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import math
 import os
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from cohortloss.operators.triangle import vintage_triangle
-from cohortloss.sources.panel import PANEL_COLUMNS, enrich_bands, latest_per_key, split_panel
+from cohortloss.functions.bands import band_of
+from cohortloss.operators.triangle import triangle_from_cells
+from cohortloss.sources.panel import PANEL_COLUMNS, split_panel
 
 KEY = ["loan_id", "seasoning_month"]
 
+# Latest arrival first, then a fixed order over the values: the same order the
+# batch panel uses to pick one row per loan and month.  Larger wins; null is
+# smallest.
+ORDER = [
+    "received_at", "report_date", "charge_off_flag", "charge_off_amount", "outstanding_balance",
+    "loan_amount", "fico_score", "vintage_date", "interest_rate", "term", "fico_band", "risk_grade",
+    "product",
+]
+_DATES = {"report_date", "vintage_date"}
+_TIMESTAMPS = {"received_at"}
+
+CELL = ["vintage_date", "fico_band", "seasoning_month", "report_date"]
+MONEY = "decimal(38,12)"
+_SIGNED_SCHEMA = ("vintage_date date, fico_band string, seasoning_month int, report_date date, sign int, "
+                  "loan_amount double, outstanding_balance double, charge_off_amount double")
+_SIGNED_COLUMNS = [part.split()[0] for part in _SIGNED_SCHEMA.split(", ")]
+_STATE_SCHEMA = "winner string"
+
+
+def _value(column: str, v):
+    """A JSON-safe value that orders like the column: day and microsecond counts for dates and times."""
+    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if column in _DATES:
+        return pd.Timestamp(v).date().toordinal()
+    if column in _TIMESTAMPS:
+        return int(pd.Timestamp(v).value // 1000)
+    if isinstance(v, str):
+        return v
+    f = float(v)
+    return int(f) if column in ("charge_off_flag", "fico_score", "term", "risk_grade") else f
+
+
+def _rank(row: dict) -> tuple:
+    return tuple((0, 0) if row[c] is None else (1, row[c]) for c in ORDER)
+
+
+def _signed(row: dict, sign: int) -> dict:
+    day = row["report_date"]
+    return {
+        "vintage_date": dt.date.fromordinal(row["vintage_date"]), "fico_band": row["_band"],
+        "seasoning_month": row["seasoning_month"], "report_date": None if day is None else dt.date.fromordinal(day),
+        "sign": sign, "loan_amount": row["loan_amount"], "outstanding_balance": row["outstanding_balance"],
+        "charge_off_amount": row["charge_off_amount"],
+    }
+
+
+def _keep_latest(key, batches, state: GroupState):
+    """Per loan and month: compare arrivals with the stored winner; emit signed rows when it changes."""
+    best = None
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            row = {c: _value(c, rec[c]) for c in ORDER}
+            row["seasoning_month"] = int(rec["seasoning_month"])
+            row["_band"] = rec["_band"]
+            if best is None or _rank(row) > _rank(best):
+                best = row
+    old = json.loads(state.get[0]) if state.exists else None
+    if best is None or (old is not None and _rank(best) <= _rank(old)):
+        return
+    rows = ([_signed(old, -1)] if old is not None else []) + [_signed(best, 1)]
+    state.update((json.dumps(best),))
+    yield pd.DataFrame(rows, columns=_SIGNED_COLUMNS)
+
+
+def signed_contributions(accepted: DataFrame) -> DataFrame:
+    """Stateful step over accepted rows: signed cell contributions of each change of winner."""
+    rows = accepted.withColumn("_band", F.coalesce(F.col("fico_band"), band_of(F.col("fico_score"))))
+    return rows.groupBy(*KEY).applyInPandasWithState(
+        _keep_latest, _SIGNED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the highest ``batch=`` version under ``path`` (below ``before`` if given), or None."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    if before is not None:
+        versions = versions.filter(F.col("batch") < before)
+    last = versions.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    return versions.filter(F.col("batch") == last).drop("batch")
+
+
+def fold_cells(prev: DataFrame | None, signed: DataFrame) -> DataFrame:
+    """Cell table after adding signed contributions; cells left with no rows are dropped."""
+    def signed_money(c: str):
+        # Negation keeps the decimal type exact; multiplying by the sign would widen it and cut its scale.
+        v = F.coalesce(F.col(c).cast(MONEY), F.lit(0).cast(MONEY))
+        return F.sum(F.when(F.col("sign") > 0, v).otherwise(-v)).cast(MONEY)
+
+    delta = signed.groupBy(*CELL).agg(
+        F.sum("sign").cast("long").alias("rows"),
+        signed_money("loan_amount").alias("principal"),
+        signed_money("outstanding_balance").alias("balance"),
+        signed_money("charge_off_amount").alias("charge_off"))
+    both = delta if prev is None else prev.unionByName(delta)
+    return both.groupBy(*CELL).agg(
+        *[F.sum(c).cast(MONEY if c != "rows" else "long").alias(c)
+          for c in ["rows", "principal", "balance", "charge_off"]]).filter(F.col("rows") > 0)
+
+
+def triangle_of_cells(cells: DataFrame) -> DataFrame:
+    """The vintage triangle from the cell table."""
+    per_month = cells.groupBy("vintage_date", "fico_band", "seasoning_month").agg(
+        F.min("report_date").alias("report_date"),
+        F.sum("rows").alias("loan_count"),
+        F.sum("principal").cast("double").alias("total_principal"),
+        F.sum("balance").cast("double").alias("total_balance"),
+        F.sum("charge_off").cast("double").alias("total_charge_off"))
+    return triangle_from_cells(per_month)
+
 
-def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    log_dir = os.path.join(out_dir, "row_log")
-    accepted, rejected = split_panel(batch)
-    accepted = accepted.select(*PANEL_COLUMNS)
-    accepted.write.mode("overwrite").parquet(os.path.join(log_dir, f"batch={batch_id}"))
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
-    log = spark.read.parquet(log_dir).select(*PANEL_COLUMNS)
-    keys = accepted.select(*KEY).distinct()
-    touched = (log.join(keys, KEY, "left_semi").select("vintage_date")
-               .unionByName(accepted.select("vintage_date")).distinct())
-    in_touched = log.join(touched, "vintage_date", "left_semi").select(*KEY).distinct()
-    versions = log.join(in_touched, KEY, "left_semi")
-    current = enrich_bands(latest_per_key(versions, KEY)).join(touched, "vintage_date", "left_semi")
-    tri = vintage_triangle(current)
-    (tri.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("vintage_date").parquet(os.path.join(out_dir, "triangle")))
+def _refresh(spark: SparkSession, signed: DataFrame, batch_id: int, out_dir: str) -> None:
+    cells_dir = os.path.join(out_dir, "cells")
+    cells = fold_cells(_latest_version(spark, cells_dir, before=batch_id), signed)
+    cells.write.mode("overwrite").parquet(os.path.join(cells_dir, f"batch={batch_id}"))
+    stored = spark.read.parquet(os.path.join(cells_dir, f"batch={batch_id}"))
+    triangle_of_cells(stored).write.mode("overwrite").parquet(os.path.join(out_dir, "triangle", f"batch={batch_id}"))
 
 
 def run_triangle_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
@@ -49,19 +168,30 @@ def run_triangle_stream(spark: SparkSession, source_dir: str, schema: StructType
 
     ``trigger(availableNow=True)`` drains what has landed in bounded batches
     and stops; run it on a schedule, or switch the trigger to a processing
-    time to keep it running.
+    time to keep it running.  Rejected rows are appended to
+    ``out_dir/quarantine`` with their reason.
     """
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(lambda df, bid: _refresh(spark, df, bid, out_dir))
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
+    accepted, rejected = split_panel(stream)
+    quarantine = (rejected.writeStream.format("parquet").option("path", os.path.join(out_dir, "quarantine"))
+                  .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
+                  .trigger(availableNow=True).start())
+    signed = signed_contributions(accepted.select(*PANEL_COLUMNS))
+    cells = (signed.writeStream.foreachBatch(lambda df, bid: _refresh(spark, df, bid, out_dir))
+             .option("checkpointLocation", os.path.join(checkpoint_dir, "triangle"))
+             .trigger(availableNow=True).start())
+    cells.awaitTermination()
+    quarantine.awaitTermination()
     return read_triangle(spark, out_dir)
 
 
 def read_triangle(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The triangle table a stream maintains, in the batch triangle's column order."""
+    """The latest triangle a stream has published, in the batch triangle's column order."""
     cols = ["vintage_date", "fico_band", "seasoning_month", "report_date", "risk_grade", "loan_count",
             "total_principal", "total_balance", "total_charge_off", "charge_off_rate",
             "cumulative_charge_off", "cgco", "avg_loan_size"]
-    return spark.read.parquet(os.path.join(out_dir, "triangle")).select(*cols)
+    latest = _latest_version(spark, os.path.join(out_dir, "triangle"))
+    if latest is None:
+        raise ValueError(f"no triangle has been published under {out_dir}")
+    return latest.select(*cols)
