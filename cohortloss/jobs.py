@@ -18,7 +18,7 @@ from cohortloss.operators import triangle as tri
 from cohortloss.sources import loan_book, updates
 from cohortloss.sources import panel as panel_source
 from cohortloss.sources.panel import clean_panel
-from cohortloss.sources.tables import job_dir, read_table
+from cohortloss.sources.tables import job_dir, read_table, stored_table
 
 
 def panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,6 +30,16 @@ def _triangle(spark: SparkSession, base_dir: str) -> DataFrame:
     return tri.vintage_triangle(panel(spark, base_dir))
 
 
+def _stored_panel(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """The clean panel written once for a job that reads it in several branches."""
+    return stored_table(spark, panel(spark, base_dir), f"{job}-panel")
+
+
+def _stored_triangle(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """The triangle written once for a job that reads it in several branches."""
+    return stored_table(spark, _triangle(spark, base_dir), f"{job}-triangle")
+
+
 def _aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     return tri.aggregate_triangle(_triangle(spark, base_dir))
 
@@ -68,7 +78,7 @@ def cgco_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_vintage_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """CGCO curve of each band's newest vintage since 2020."""
-    return tri.latest_vintage_curves(_triangle(spark, base_dir))
+    return tri.latest_vintage_curves(_stored_triangle(spark, base_dir, "latest_vintage_curves"))
 
 
 def check_cgco_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +88,7 @@ def check_cgco_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def average_seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean monthly rate across vintages per band and month, and overall."""
-    t = _triangle(spark, base_dir)
+    t = _stored_triangle(spark, base_dir, "average_seasoning_curve")
     return tri.average_seasoning_curve(t, tri.aggregate_triangle(t))
 
 
@@ -126,7 +136,7 @@ def band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reporting completeness per vintage."""
-    return loans.panel_coverage(panel(spark, base_dir))
+    return loans.panel_coverage(_stored_panel(spark, base_dir, "panel_coverage"))
 
 
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +161,7 @@ def band_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_count_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative defaulted loans by month per band."""
-    return events.default_count_curve(panel(spark, base_dir))
+    return events.default_count_curve(_stored_panel(spark, base_dir, "default_count_curve"))
 
 
 def charge_off_timing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,13 +176,13 @@ def charge_off_severity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def band_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per band with loss and timing figures."""
-    p = panel(spark, base_dir)
+    p = _stored_panel(spark, base_dir, "band_report")
     return events.band_report(p, tri.vintage_triangle(p))
 
 
 def early_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rates and CGCO at months 6, 12, 18 with mean loan attributes per cohort."""
-    p = panel(spark, base_dir)
+    p = _stored_panel(spark, base_dir, "early_performance")
     return patterns.early_performance(p, tri.vintage_triangle(p))
 
 
@@ -193,7 +203,7 @@ def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_worst_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three best and three worst vintages per band."""
-    return patterns.best_worst_vintages(patterns.quality_score(_triangle(spark, base_dir)))
+    return patterns.best_worst_vintages(patterns.quality_score(_stored_triangle(spark, base_dir, "best_worst_vintages")))
 
 
 def mature_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,7 +321,7 @@ def forecast_equal_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seasonality and trend multiplier per planned vintage and band."""
-    t = _triangle(spark, base_dir)
+    t = _stored_triangle(spark, base_dir, "quality_adjustment")
     return forecast.quality_adjustment(_plan(spark, base_dir), patterns.monthly_seasonality(t),
                                        patterns.yearly_trend(t))
 
@@ -433,22 +443,22 @@ def ingest_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fill_month_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every month 0..last per loan, gaps filled without loss."""
-    return prepare.fill_month_gaps(panel(spark, base_dir))
+    return prepare.fill_month_gaps(_stored_panel(spark, base_dir, "fill_month_gaps"))
 
 
 def complete_charged_off(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charged-off loans completed to their cohort's last month."""
-    return prepare.complete_charged_off(panel(spark, base_dir))
+    return prepare.complete_charged_off(_stored_panel(spark, base_dir, "complete_charged_off"))
 
 
 def defer_early_charge_offs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-offs before month 6 booked in month 6."""
-    return prepare.defer_early_charge_offs(panel(spark, base_dir))
+    return prepare.defer_early_charge_offs(_stored_panel(spark, base_dir, "defer_early_charge_offs"))
 
 
 def prepare_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed, deferred panel with calendar age."""
-    return prepare.prepare_panel(panel(spark, base_dir))
+    return prepare.prepare_panel(_stored_panel(spark, base_dir, "prepare_panel"))
 
 
 def panel_to_loans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -484,7 +494,7 @@ def loan_final_cgco(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- curve fitting ----------------------------------------------------------
 
 def _seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _triangle(spark, base_dir)
+    t = _stored_triangle(spark, base_dir, "seasoning_curve")
     return tri.average_seasoning_curve(t, tri.aggregate_triangle(t))
 
 

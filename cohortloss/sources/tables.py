@@ -39,3 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "cohortloss-jobs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    A job that reads one expensive intermediate (the deduplicated panel, the
+    triangle) in several branches computes it once this way, whatever the
+    planner reuses, and its later stages start from stored files, so a lost
+    executor does not send them back to the raw tapes.
+    """
+    path = os.path.join(job_dir(spark, name), "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
