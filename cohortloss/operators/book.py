@@ -34,22 +34,31 @@ def loan_cgco_curve(book: DataFrame, group: str = "product", horizon: int = 60)
 
     Each loss lands in the first month m (1..horizon) whose cutoff, the anchor
     plus m calendar months, is on or after its date; monthly sums then run
-    cumulatively.  No loan is compared with every month.
+    cumulatively.  The book is read once: it is reduced to one row per group
+    and charge-off date, and every later step runs on that table (days x
+    groups rows) in a single chain, so no branch goes back to the loans.
     """
-    anchors = book.groupBy(group).agg(F.min("vintage_date").alias("_anchor"))
-    df = book.join(anchors, group)
+    per_day = book.groupBy(group, "charge_off_date").agg(
+        F.min("vintage_date").alias("_first"), F.sum("loan_amount").alias("_principal"),
+        F.sum(F.coalesce(F.col("charge_off_amount"), F.lit(0.0))).alias("_loss"))
+    whole = Window.partitionBy(group)
+    df = per_day.withColumns({"_anchor": F.min("_first").over(whole), "principal": F.sum("_principal").over(whole)})
     k = month_index(F.col("charge_off_date"), F.col("_anchor"))
     bucket = F.greatest(F.lit(1), F.when(F.col("charge_off_date") <= plus_months(F.col("_anchor"), k), k)
-                        .otherwise(k + 1))
-    losses = df.filter(F.col("charge_off_date").isNotNull()).withColumn("month", bucket).filter(
-        F.col("month") <= horizon).groupBy(group, "month").agg(
-        F.sum(F.coalesce(F.col("charge_off_amount"), F.lit(0.0))).alias("_loss"))
-    groups = book.groupBy(group).agg(F.sum("loan_amount").alias("principal")).withColumn(
-        "month", F.explode(month_range(F.lit(1), F.lit(horizon))))
-    j = groups.join(losses, [group, "month"], "left")
+                        .otherwise(k + 1)).cast("int")
+    # Loans without a charge-off, and losses past the horizon, only carry their group's principal.
+    in_range = F.col("charge_off_date").isNotNull() & (bucket <= horizon)
+    per_month = df.withColumn("month", F.when(in_range, bucket)).groupBy(group, "month").agg(
+        F.first("principal").alias("principal"), F.sum("_loss").alias("_loss"))
+    # At most ``horizon`` entries per group.
+    entry = F.when(F.col("month").isNotNull(), F.struct("month", "_loss"))
+    per_group = per_month.groupBy(group).agg(
+        F.first("principal").alias("principal"), F.map_from_entries(F.collect_list(entry)).alias("_losses"))
+    grid = per_group.withColumn("month", F.explode(month_range(F.lit(1), F.lit(horizon))))
+    grid = grid.withColumn("month", F.col("month").cast("int"))
     run = Window.partitionBy(group).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = j.select(group, F.col("month").cast("int").alias("month"), "principal",
-                   F.sum(F.coalesce(F.col("_loss"), F.lit(0.0))).over(run).alias("cum_charge_off"))
+    loss = F.coalesce(F.element_at(F.col("_losses"), F.col("month")), F.lit(0.0))
+    out = grid.select(group, "month", "principal", F.sum(loss).over(run).alias("cum_charge_off"))
     return out.withColumn("cgco", F.when(F.col("principal") > 0, F.col("cum_charge_off") / F.col("principal")))
 
 
