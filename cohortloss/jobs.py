@@ -31,13 +31,13 @@ def _triangle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stored_panel(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
-    """The clean panel written once for a job that reads it in several branches."""
-    return stored_table(spark, panel(spark, base_dir), f"{job}-panel")
-
+    """The clean panel written once, for jobs whose branches the planner cannot share.
 
-def _stored_triangle(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
-    """The triangle written once for a job that reads it in several branches."""
-    return stored_table(spark, _triangle(spark, base_dir), f"{job}-triangle")
+    Gap filling and completion read the panel in branches that differ after
+    column pruning, so adaptive execution scans and shuffles the tapes twice
+    for them; a stored panel makes that one shuffle and one write.
+    """
+    return stored_table(spark, panel(spark, base_dir), f"{job}-panel")
 
 
 def _aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def cgco_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_vintage_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """CGCO curve of each band's newest vintage since 2020."""
-    return tri.latest_vintage_curves(_stored_triangle(spark, base_dir, "latest_vintage_curves"))
+    return tri.latest_vintage_curves(_triangle(spark, base_dir))
 
 
 def check_cgco_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def check_cgco_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def average_seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean monthly rate across vintages per band and month, and overall."""
-    t = _stored_triangle(spark, base_dir, "average_seasoning_curve")
+    t = _triangle(spark, base_dir)
     return tri.average_seasoning_curve(t, tri.aggregate_triangle(t))
 
 
@@ -136,7 +136,7 @@ def band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reporting completeness per vintage."""
-    return loans.panel_coverage(_stored_panel(spark, base_dir, "panel_coverage"))
+    return loans.panel_coverage(panel(spark, base_dir))
 
 
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def band_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def default_count_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative defaulted loans by month per band."""
-    return events.default_count_curve(_stored_panel(spark, base_dir, "default_count_curve"))
+    return events.default_count_curve(panel(spark, base_dir))
 
 
 def charge_off_timing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,13 +176,13 @@ def charge_off_severity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def band_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per band with loss and timing figures."""
-    p = _stored_panel(spark, base_dir, "band_report")
+    p = panel(spark, base_dir)
     return events.band_report(p, tri.vintage_triangle(p))
 
 
 def early_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rates and CGCO at months 6, 12, 18 with mean loan attributes per cohort."""
-    p = _stored_panel(spark, base_dir, "early_performance")
+    p = panel(spark, base_dir)
     return patterns.early_performance(p, tri.vintage_triangle(p))
 
 
@@ -203,7 +203,7 @@ def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_worst_vintages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three best and three worst vintages per band."""
-    return patterns.best_worst_vintages(patterns.quality_score(_stored_triangle(spark, base_dir, "best_worst_vintages")))
+    return patterns.best_worst_vintages(patterns.quality_score(_triangle(spark, base_dir)))
 
 
 def mature_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,7 +321,7 @@ def forecast_equal_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_adjustment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seasonality and trend multiplier per planned vintage and band."""
-    t = _stored_triangle(spark, base_dir, "quality_adjustment")
+    t = _triangle(spark, base_dir)
     return forecast.quality_adjustment(_plan(spark, base_dir), patterns.monthly_seasonality(t),
                                        patterns.yearly_trend(t))
 
@@ -453,7 +453,7 @@ def complete_charged_off(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def defer_early_charge_offs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charge-offs before month 6 booked in month 6."""
-    return prepare.defer_early_charge_offs(_stored_panel(spark, base_dir, "defer_early_charge_offs"))
+    return prepare.defer_early_charge_offs(panel(spark, base_dir))
 
 
 def prepare_panel(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -494,7 +494,7 @@ def loan_final_cgco(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- curve fitting ----------------------------------------------------------
 
 def _seasoning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _stored_triangle(spark, base_dir, "seasoning_curve")
+    t = _triangle(spark, base_dir)
     return tri.average_seasoning_curve(t, tri.aggregate_triangle(t))
 
 
