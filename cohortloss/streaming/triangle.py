@@ -90,10 +90,12 @@ def _keep_latest(key, batches, state: GroupState):
     """Per loan and month: compare arrivals with the stored winner; emit signed rows when it changes."""
     best = None
     for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            row = {c: _value(c, rec[c]) for c in ORDER}
-            row["seasoning_month"] = int(rec["seasoning_month"])
-            row["_band"] = rec["_band"]
+        # One conversion per chunk; per-row dicts from pandas cost far more than the comparison.
+        at = {c: i for i, c in enumerate(pdf.columns)}
+        for rec in pdf.to_numpy(dtype=object):
+            row = {c: _value(c, rec[at[c]]) for c in ORDER}
+            row["seasoning_month"] = int(rec[at["seasoning_month"]])
+            row["_band"] = rec[at["_band"]]
             if best is None or _rank(row) > _rank(best):
                 best = row
     old = json.loads(state.get[0]) if state.exists else None
