@@ -184,3 +184,31 @@ def test_sensitivity_without_shock_or_stress_is_the_mix_forecast(spark):
         assert neutral[mix] == pytest.approx(loss, rel=1e-9)
     rng = sens.agg(F.max("total_loss") - F.min("total_loss")).first()[0]
     assert sens.select("loss_range").distinct().first()[0] == pytest.approx(rng, rel=1e-12)
+
+
+def test_report_folder_reads_back_as_its_inputs(spark):
+    base_dir = data_dir("sf0.001")
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="report-"), "report")
+    portfolio = jobs.forecast_portfolio(spark, base_dir)
+    stressed = jobs.stress_scenarios(spark, base_dir)
+    metrics = jobs.forecast_metrics(spark, base_dir)
+    triangle = jobs.vintage_triangle(spark, base_dir)
+    mix = jobs.band_mix(spark, base_dir)
+    index = {r.part: r.rows for r in runs.export_report(spark, out_dir, portfolio, metrics, stressed, triangle,
+                                                         mix).collect()}
+    assert index == {"forecast": portfolio.count(), "metrics": 3 * metrics.count(), "triangle": triangle.count(),
+                     "band_mix": mix.count(), "scenarios": stressed.count()}
+    scenarios = {r.scenario for r in stressed.select("scenario").distinct().collect()}
+    stored = spark.read.parquet(os.path.join(out_dir, "scenarios"))
+    for name in scenarios:
+        part = os.path.join(out_dir, "scenarios", f"scenario={name}")
+        assert os.path.isdir(part)
+        want = stressed.filter(F.col("scenario") == name).drop("scenario")
+        got = stored.filter(F.col("scenario") == name).select(*want.columns)
+        assert_rows_match(got, [tuple(r) for r in want.collect()], want.columns)
+    back = spark.read.parquet(os.path.join(out_dir, "metrics"))
+    want = {(r.scenario, r.total_loss) for r in metrics.collect()}
+    got = {(r.scenario, r.value) for r in back.filter(F.col("metric") == "total_loss").collect()}
+    assert {s for s, _ in got} == {s for s, _ in want}
+    for s, v in want:
+        assert dict(got)[s] == pytest.approx(v, rel=1e-12)
