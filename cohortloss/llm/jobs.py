@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloss.llm import exact_dedup, language, mixing, packing
+from cohortloss.llm import exact_dedup, language, mixing, near_join, packing
 from cohortloss.sources.tables import read_table
 
 #: Token weights of the mixture; categories not named weigh 1.
@@ -31,6 +31,11 @@ def corpus_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixing.mix(read_table(spark, base_dir, "documents"), mixture_levels(), WEIGHTS)
 
 
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-equal documents that each document belongs to."""
+    return near_join.near_groups(read_table(spark, base_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, white space aside."""
     return exact_dedup.find_copies(read_table(spark, base_dir, "documents"), exact_dedup.new_index(spark))
