@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: int, size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ END_OF_DOCUMENT = 2
 SENTENCE_CUT, WORD_CUT = 4, 48
 #: Where a sentence is longer than this, cuts inside it are offered too.
 LONGEST_SENTENCE = 128
-STREAM_TOKENS = 1 << 20
+STREAM_TOKENS = 1 << 19
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("token_ids", pa.binary())])
 PIECE_DDL = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
