@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloss.llm import exact_dedup, language, mixing, near_join, packing
+from cohortloss.llm import exact_dedup, language, mixing, near_join, packing, url_filter
 from cohortloss.sources.tables import read_table
 
 #: Token weights of the mixture; categories not named weigh 1.
 WEIGHTS = {"domain": {"long-form": 3.0, "article": 2.0, "snippet": 1.0}, "lang": {"en": 3.0}}
+#: Hosts with path prefixes, and what happens to the URLs they cover.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def tokenizer_file() -> str:
@@ -36,6 +38,11 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_join.near_groups(read_table(spark, base_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages may be used, by the longest host and path rule that covers their URL."""
+    return url_filter.filter_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, white space aside."""
     return exact_dedup.find_copies(read_table(spark, base_dir, "documents"), exact_dedup.new_index(spark))
