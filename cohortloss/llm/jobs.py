@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloss.llm import exact_dedup, language, mixing, near_join, packing, url_filter
+from cohortloss.llm import credentials, exact_dedup, html_text, language, mixing, near_join, packing, url_filter
 from cohortloss.sources.tables import read_table
 
 #: Token weights of the mixture; categories not named weigh 1.
@@ -38,11 +38,22 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_join.near_groups(read_table(spark, base_dir, "documents"))
 
 
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document, those found by pattern also as a digest of their places."""
+    found = credentials.scan(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans", "n_live", "n_examples")
+
+
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which pages may be used, by the longest host and path rule that covers their URL."""
     return url_filter.filter_urls(read_table(spark, base_dir, "pages"), URL_RULES)
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract(read_table(spark, base_dir, "pages"))
+
+
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, white space aside."""
     return exact_dedup.find_copies(read_table(spark, base_dir, "documents"), exact_dedup.new_index(spark))
