@@ -1,8 +1,10 @@
-"""Cutting Arrow batches by the amount of text in them."""
+"""Helpers for Python tasks: batches cut by their amount of text, and values that outlive a task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+import types
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,3 +21,17 @@ def slices(batch: pa.RecordBatch, column: int, size: int = TEXT_BYTES) -> Iterat
         b = max(a + 1, int(np.searchsorted(sizes, (sizes[a - 1] if a else 0) + size, "right")))
         yield batch.slice(a, b - a)
         a = b
+
+
+def kept[T](key: str, make: Callable[[], T]) -> T:
+    """A value that the worker process makes once and keeps for its later tasks; a new key of the same kind replaces it.
+
+    This package's code travels with every task, so a global of its own would start afresh each time.
+    ``key`` is `kind:detail`.
+    """
+    store = sys.modules.setdefault("_cohortloss_kept", types.ModuleType("_cohortloss_kept")).__dict__
+    kind = key.partition(":")[0]
+    if store.get(kind, ("",))[0] != key:
+        store.pop(kind, None)
+        store[kind] = (key, make())
+    return store[kind][1]

@@ -10,6 +10,7 @@ once, and the whole of every text can be parsed.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloss.llm.batches import slices
+from cohortloss.llm.batches import kept, slices
 
 UNKNOWN = "und"
 #: The labelled sample per language: rows, and characters of each.
 ROWS, CHARS = 160, 600
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 
 
 class SuffixAutomaton:
@@ -139,9 +140,6 @@ class Parser:
                                 pa.array(score)], ["lang_pred", "score"])
 
 
-_PARSERS: dict[int, Parser] = {}
-
-
 def identify(docs: DataFrame, sample: dict[str, str]) -> DataFrame:
     """``docs`` with lang_pred and score, judged by text alone.
 
@@ -151,16 +149,14 @@ def identify(docs: DataFrame, sample: dict[str, str]) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    key = hash(tuple(sorted(sample.items())))
+    key = "parser:" + hashlib.sha256(repr(sorted(sample.items())).encode()).hexdigest()
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _PARSERS:
-            _PARSERS.clear()
-            _PARSERS[key] = Parser(sample)
+        parser = kept(key, lambda: Parser(sample))
         for batch in batches:
             for part in slices(batch, at):
-                judged = _PARSERS[key].judge(part.column(at))
+                judged = parser.judge(part.column(at))
                 yield pa.RecordBatch.from_arrays([*part.columns, *judged.columns], [*part.schema.names, "lang_pred", "score"])
 
     return docs.mapInArrow(run, schema)

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloss.llm.batches import slices
+from cohortloss.llm.batches import kept, slices
 from cohortloss.llm.tokens import RunEncoder
 
 END_OF_DOCUMENT = 2
@@ -132,7 +132,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = kept(f"encoder:{tokenizer}", lambda: RunEncoder(tokenizer))
         stream = _Stream(encoder, size, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for part in slices(batch, 1):
@@ -143,13 +143,3 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096) -> DataFrame:
         yield from stream.windows(last=True)
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, PIECE_DDL)
-
-
-_ENCODERS: dict[str, RunEncoder] = {}
-
-
-def _encoder(path: str) -> RunEncoder:
-    """One encoder per worker process, so that later tasks find its runs encoded."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = RunEncoder(path)
-    return _ENCODERS[path]

@@ -20,6 +20,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloss.llm.batches import kept
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -101,9 +103,6 @@ def share_rules(spark: SparkSession, rules: list[tuple[str, str, str]]) -> list[
     return os.path.basename(path)
 
 
-_ARRAYS: dict[str, DigestArray] = {}
-
-
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], default: str = ALLOW) -> DataFrame:
     """page_id, host, path, rule and verdict for every row.
 
@@ -115,11 +114,10 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], default: st
     name = share_rules(pages.sparkSession, rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _ARRAYS:
-            _ARRAYS[name] = DigestArray(SparkFiles.get(name))
+        stored = kept(f"rules:{name}", lambda: DigestArray(SparkFiles.get(name)))
         for batch in batches:
             urls = [split_url(u) for u in batch.column(1).to_pylist()]
-            found = _ARRAYS[name].judge(urls)
+            found = stored.judge(urls)
             yield pa.record_batch([batch.column(0), *(pa.array(c, pa.string()) for c in (
                 [u[0] for u in urls], [u[1] for u in urls], [r for r, _ in found], [v or default for _, v in found]))],
                 ["page_id", "host", "path", "rule", "verdict"])

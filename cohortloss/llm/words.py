@@ -18,7 +18,7 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _P = np.uint64(0x9E3779B97F4A7C15)
 _P_INV = np.uint64(pow(int(_P), -1, 2**64))
-_BLOCK = 1 << 22
+_BLOCK = 1 << 17
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -34,9 +34,6 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_UP, _DOWN = _powers(_P, _BLOCK), _powers(_P_INV, _BLOCK)
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and where each text starts in them (one more entry than texts)."""
     texts = texts.cast(pa.large_string())
@@ -64,16 +61,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last[:-1] &= ~inside[1:] | first[1:]
     end = np.flatnonzero(last) + 1
     hashes = np.empty(len(start), np.uint64)
+    longest = max(_BLOCK, int((end - start).max(initial=0)))
+    powers, inverse = _powers(_P, longest), _powers(_P_INV, longest)
     done = 0
-    while done < len(start):  # blocks of whole words, so that the power tables stay small
+    while done < len(start):  # blocks of whole words, so that the tables of powers stay small
         base = start[done]
         upto = max(done + 1, int(np.searchsorted(end, base + _BLOCK, "right")))
         size = int(end[upto - 1] - base)
-        up, down = (_UP, _DOWN) if size <= _BLOCK else (_powers(_P, size), _powers(_P_INV, size))
         run = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE[data[base:base + size]] * up[:size], out=run[1:])
+        np.cumsum(_BYTE[data[base:base + size]] * powers[:size], out=run[1:])
         s, e = start[done:upto] - base, end[done:upto] - base
-        hashes[done:upto] = (run[e] - run[s]) * down[s] + (e - s).astype(np.uint64)
+        hashes[done:upto] = (run[e] - run[s]) * inverse[s] + (e - s).astype(np.uint64)
         done = upto
     return mix(hashes), np.searchsorted(start, at).astype(np.int64)
 
