@@ -44,8 +44,8 @@ def signatures(text: Column) -> Column:
     A text in which no chain starts has one signature, of the whole text.  An empty or null text has none.
     """
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    # Each run of common words becomes a mark on the content word behind it.
-    marked = F.split(F.trim(F.regexp_replace(words, f"(?<= )(?:(?:{_ANCHOR}) )+", _MARK)), " ")
+    # Each common word becomes a mark on the content word behind it.
+    marked = F.split(F.trim(F.regexp_replace(words, f"(?<= )(?:{_ANCHOR}) ", _MARK)), " ")
 
     def chain(words: Column) -> Column:
         def signature(word: Column, i: Column) -> Column:
