@@ -51,7 +51,7 @@ def signatures(text: Column) -> Column:
         def signature(word: Column, i: Column) -> Column:
             links = [F.ltrim(F.coalesce(F.get(words, i + k), F.lit("")), F.lit(_MARK)) for k in range(CHAIN)]
             starts = word.startswith(_MARK) | (F.pmod(F.crc32(word), F.lit(SPREAD)) == 0)
-            return F.when(starts, F.xxhash64(*links).bitwiseAND(0xFFFFFFFF))
+            return F.when(starts & (links[0] != ""), F.xxhash64(*links).bitwiseAND(0xFFFFFFFF))
 
         return F.array_sort(F.array_distinct(F.array_compact(F.transform(words, signature))))
 
