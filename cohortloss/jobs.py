@@ -30,16 +30,6 @@ def _triangle(spark: SparkSession, base_dir: str) -> DataFrame:
     return tri.vintage_triangle(panel(spark, base_dir))
 
 
-def _stored_panel(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
-    """The clean panel written once, for jobs whose branches the planner cannot share.
-
-    Gap filling and completion read the panel in branches that differ after
-    column pruning, so adaptive execution scans and shuffles the tapes twice
-    for them; a stored panel makes that one shuffle and one write.
-    """
-    return stored_table(spark, panel(spark, base_dir), f"{job}-panel")
-
-
 def _aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     return tri.aggregate_triangle(_triangle(spark, base_dir))
 
@@ -280,7 +270,7 @@ def mix_cgco_at_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
 def focus_vintage_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-60 CGCO per focus quarter and band."""
     focus = loans.focus_vintages(panel(spark, base_dir), "2024-12-01", 5)
-    return curves.focus_vintage_forecast(focus, _library(spark, base_dir), "2024-12-01", 5)
+    return curves.focus_vintage_forecast(focus, _library(spark, base_dir))
 
 
 def single_point_projection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -443,12 +433,12 @@ def ingest_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fill_month_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every month 0..last per loan, gaps filled without loss."""
-    return prepare.fill_month_gaps(_stored_panel(spark, base_dir, "fill_month_gaps"))
+    return prepare.fill_month_gaps(panel(spark, base_dir))
 
 
 def complete_charged_off(spark: SparkSession, base_dir: str) -> DataFrame:
     """Charged-off loans completed to their cohort's last month."""
-    return prepare.complete_charged_off(_stored_panel(spark, base_dir, "complete_charged_off"))
+    return prepare.complete_charged_off(panel(spark, base_dir))
 
 
 def defer_early_charge_offs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,7 +448,7 @@ def defer_early_charge_offs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepare_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed, deferred panel with calendar age."""
-    return prepare.prepare_panel(_stored_panel(spark, base_dir, "prepare_panel"))
+    return prepare.prepare_panel(panel(spark, base_dir))
 
 
 def panel_to_loans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -563,7 +553,7 @@ def _ml_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_terminal_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted-tree terminal-loss model: error on the training and holdout splits."""
-    table = _ml_table(spark, base_dir).cache()
+    table = stored_table(spark, _ml_table(spark, base_dir), "training")
     _, errors = ml.train_terminal_model(table, 100, 4, 0.1)
     return errors
 
@@ -573,7 +563,7 @@ def forecast_from_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _curves(spark, base_dir)
     feats = develop.vintage_features(c, read_table(spark, base_dir, "vintage_profiles"))
     decomposed = develop.decompose_curves(c, 12)
-    table = ml.training_table(feats, decomposed).cache()
+    table = stored_table(spark, ml.training_table(feats, decomposed), "training")
     model, _ = ml.train_terminal_model(table, 100, 4, 0.1)
     new = feats.join(table.filter(~F.col("is_holdout")).select("segment", "vintage"), ["segment", "vintage"],
                      "left_anti")
@@ -593,13 +583,12 @@ def actual_plus_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def generate_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Synthetic incomplete panel with the cohort sizes and band profile of the tapes."""
     cohorts, bands = generate.panel_profile(panel(spark, base_dir), "2024-12-01")
-    return generate.generate_panel(spark, cohorts, bands, seed=42, complete=False)
+    return generate.generate_panel(cohorts, bands, seed=42, complete=False)
 
 
 def generate_loans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Synthetic loan book with as many loans as the resolved loan book."""
-    n = _book(spark, base_dir).count()
-    return generate.generate_loans(spark, n, seed=42)
+    """Synthetic loan book with the size, products and attributes of the resolved loan book."""
+    return generate.generate_loans(generate.book_profile(_book(spark, base_dir)), seed=42)
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:

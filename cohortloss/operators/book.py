@@ -16,7 +16,9 @@ def loans_to_panel(book: DataFrame) -> DataFrame:
     """
     m = F.col("seasoning_month")
     last = month_index(F.col("max_report_date"), F.col("vintage_date"))
-    k = F.greatest(F.lit(0), month_index(F.col("charge_off_date"), F.col("vintage_date")))
+    # greatest() skips nulls, so a loan without a charge-off has to be told apart first.
+    k = F.when(F.col("charge_off_date").isNotNull(),
+               F.greatest(F.lit(0), month_index(F.col("charge_off_date"), F.col("vintage_date"))))
     rows = book.withColumn("_k", k).withColumn("seasoning_month", F.explode(month_range(F.lit(0), last)))
     charged = F.col("_k").isNotNull() & (m >= F.col("_k"))
     balance = F.greatest(F.lit(0.0), F.col("loan_amount") * (F.lit(1.0) - m / F.col("term").cast("double")))

@@ -132,21 +132,13 @@ def mix_cgco_at_horizon(mixes: DataFrame, library: DataFrame, month: int = 60) -
         F.coalesce(F.sum(F.col("weight") * F.col("_v")), F.lit(0.0)).alias("cgco_60"))
 
 
-def focus_vintage_forecast(focus: DataFrame, library: DataFrame, as_of: str = "2024-12-01",
-                           years: int = 5, month: int = 60) -> DataFrame:
+def focus_vintage_forecast(focus: DataFrame, library: DataFrame, month: int = 60) -> DataFrame:
     """Month-``month`` CGCO per focus quarter and band from the band's cumulative Weibull curve.
 
-    Each curve row expands to the calendar quarters of the focus window, then a
-    semi join keeps the quarters that ``focus`` holds; no pairing step grows
-    with the data.
+    Both sides are small by nature: calendar quarters and score bands.
     """
-    start = quarter_start(F.add_months(F.lit(as_of).cast("date"), -12 * years))
-    end = quarter_start(F.lit(as_of).cast("date"))
-    quarters = F.sequence(start, end, F.expr("INTERVAL 3 MONTHS"))
-    curves = cumulative_weibull(library).select(
-        "fico_band", _value_at(month).alias("cgco_60"), F.explode(quarters).alias("vintage_quarter"))
-    return curves.join(focus.select("vintage_quarter"), "vintage_quarter", "left_semi").select(
-        "vintage_quarter", "fico_band", "cgco_60")
+    curves = cumulative_weibull(library).select("fico_band", _value_at(month).alias("cgco_60"))
+    return focus.select("vintage_quarter").distinct().crossJoin(curves).select("vintage_quarter", "fico_band", "cgco_60")
 
 
 def single_point_projection(latest: DataFrame, library: DataFrame) -> DataFrame:

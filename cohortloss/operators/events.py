@@ -23,7 +23,7 @@ def default_count_curve(panel: DataFrame) -> DataFrame:
     """Cumulative defaulted loans by month over the loans present at the band's first month."""
     m = "seasoning_month"
     new = first_defaults(panel).groupBy("fico_band", m).agg(F.count(F.lit(1)).alias("new_defaults"))
-    months = panel.groupBy("fico_band", m).agg(F.count_distinct("loan_id").alias("_loans"))
+    months = panel.groupBy("fico_band", m).agg(F.count(F.lit(1)).alias("_loans"))  # a loan has one row per month
     first_month = Window.partitionBy("fico_band").orderBy(m).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = months.join(new, ["fico_band", m], "left").fillna(0, ["new_defaults"])
     out = joined.select(
@@ -51,13 +51,38 @@ def mean_charge_off_month(panel: DataFrame) -> DataFrame:
         F.avg("seasoning_month").alias("mean_charge_off_month"))
 
 
+def _median(values: DataFrame, group: str, x: str) -> DataFrame:
+    """Exact median of ``x`` per group without bringing a group's values together.
+
+    Counts per whole-number bin show which bins hold the middle ranks; only the
+    distinct values of those bins are then ranked.
+    """
+    cells = values.groupBy(group, F.floor(x).alias("_bin"), F.col(x).alias("_x")).agg(F.count(F.lit(1)).alias("_rows"))
+    ahead = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = cells.groupBy(group, "_bin").agg(F.sum("_rows").alias("_in_bin")).select(
+        F.col(group).alias("_group"), F.col("_bin").alias("_b"), "_in_bin",
+        F.coalesce(F.sum("_in_bin").over(ahead), F.lit(0)).alias("_before"),
+        F.sum("_in_bin").over(Window.partitionBy(group)).alias("_n"))
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    middle = bins.filter((F.col("_before") < high) & (F.col("_before") + F.col("_in_bin") >= low))
+    near = cells.join(F.broadcast(middle), F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bin") == F.col("_b")))
+    upto = Window.partitionBy(group, "_bin").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.col("_before") + F.sum("_rows").over(upto)
+    ranked = near.withColumns({"_low": low, "_high": high, "_end": end}).withColumn("_start", F.col("_end") - F.col("_rows"))
+    at = {k: F.max(F.when((F.col("_start") < F.col(k)) & (F.col(k) <= F.col("_end")), F.col("_x"))) for k in ("_low", "_high")}
+    return ranked.groupBy(F.col(group).alias("_group")).agg(((at["_low"] + at["_high"]) / 2).alias("median"))
+
+
 def charge_off_severity(panel: DataFrame) -> DataFrame:
     """Count, mean, exact median, sample deviation, min and max of positive charge-offs per band."""
     amt = F.col("charge_off_amount")
-    return panel.filter(amt > 0).groupBy("fico_band").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(amt).alias("mean"),
-        F.median(amt).alias("median"), F.stddev_samp(amt).alias("stddev"),
+    losses = panel.filter(amt > 0)
+    moments = losses.groupBy("fico_band").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(amt).alias("mean"), F.stddev_samp(amt).alias("stddev"),
         F.min(amt).alias("min"), F.max(amt).alias("max"))
+    medians = _median(losses, "fico_band", "charge_off_amount")
+    return moments.join(medians, F.col("fico_band").eqNullSafe(F.col("_group"))).select(
+        "fico_band", "n", "mean", "median", "stddev", "min", "max")
 
 
 def band_report(panel: DataFrame, triangle: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A generator first measures a profile from an existing table with Spark (loans
 per vintage and band, typical principal, interest, term and monthly default
-hazard), then draws a new table of the same shape.  Loans come from
-``spark.range`` and are mapped to cohorts by a range join on cumulative
-offsets, so generation spreads evenly over tasks even when one cohort is huge.
+hazard), then draws a new table of the same shape.  Every cohort is cut into
+chunks of loans before they are drawn, so generation spreads evenly over tasks
+even when one cohort is huge.
 All randomness is a hash of (seed, loan, purpose): the same seed gives the
 same table on any cluster.
 """
@@ -13,12 +13,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloss.functions.bands import grade_of
-from cohortloss.functions.dates import month_index, month_range, plus_months
-from cohortloss.functions.sizing import broadcast_if_small
+from cohortloss.functions.dates import month_index, month_range, plus_months, quarter_start
 
 FIRST_DEFAULT_MONTH = 6
 
@@ -35,6 +34,17 @@ def normal(seed: int, *cols: Column | str, salt: str) -> Column:
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 
+def one_row_each(groups: DataFrame, n: str, keys: list[str], chunk: int = 10_000) -> DataFrame:
+    """``n`` rows for each row of ``groups``, numbered ``i`` from 0.
+
+    Large groups are first cut into chunks, which spread over all tasks.
+    """
+    chunks = groups.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(n) - 1) / chunk))))
+    first = F.col("_chunk") * chunk
+    return chunks.repartition(*keys, "_chunk").withColumn(
+        "i", F.explode(F.sequence(first, F.least(first + chunk, F.col(n)) - 1))).drop("_chunk")
+
+
 def panel_profile(panel: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
     """(cohort counts, band profile) measured from a clean panel.
 
@@ -58,7 +68,7 @@ def panel_profile(panel: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
     return cohorts.withColumn("_as_of", F.lit(as_of).cast("date")), bands
 
 
-def generate_panel(spark: SparkSession, cohorts: DataFrame, bands: DataFrame, seed: int = 42,
+def generate_panel(cohorts: DataFrame, bands: DataFrame, seed: int = 42,
                    complete: bool = False, severity: float = 0.8, scale: float = 1.0) -> DataFrame:
     """Draw a monthly panel with ``scale`` x the profiled loans per cohort.
 
@@ -68,14 +78,10 @@ def generate_panel(spark: SparkSession, cohorts: DataFrame, bands: DataFrame, se
     reporting a defaulted loan (flag 1, balance 0); an incomplete one stops.
     """
     sized = cohorts.withColumn("n", F.round(F.col("loans") * scale).cast("long")).filter("n > 0")
-    w = Window.orderBy("vintage_date", "fico_band").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sized.withColumn("_end", F.sum("n").over(w)).withColumn("_start", F.col("_end") - F.col("n"))
-    total = offsets.agg(F.max("_end")).first()[0] or 0
-    ids = spark.range(total).withColumnRenamed("id", "k")
-    # Range join of evenly split loan numbers to the cohort that owns them;
-    # the cohort table has one row per vintage and band.
-    o = broadcast_if_small(offsets.join(broadcast_if_small(bands), "fico_band"))
-    loans = ids.join(o, (ids.k >= o._start) & (ids.k < o._end))
+    # Both tables have a row per vintage and band at most.
+    ahead = Window.orderBy("vintage_date", "fico_band").rowsBetween(Window.unboundedPreceding, -1)
+    cohorts = sized.withColumn("_start", F.coalesce(F.sum("n").over(ahead), F.lit(0))).join(F.broadcast(bands), "fico_band")
+    loans = one_row_each(cohorts, "n", ["vintage_date", "fico_band"]).withColumn("k", F.col("_start") + F.col("i"))
     k = F.col("k")
     principal = F.round(F.col("median_principal") * F.exp(0.3 * normal(seed, k, salt="amount")))
     score = (F.col("min_score") + F.floor(uniform(seed, k, salt="score")
@@ -108,30 +114,39 @@ def generate_panel(spark: SparkSession, cohorts: DataFrame, bands: DataFrame, se
         "interest_rate", "term", "fico_band", grade_of(F.col("fico_band")).alias("risk_grade"))
 
 
-def generate_loans(spark: SparkSession, n_loans: int, seed: int = 42, first_vintage: str = "2020-01-01",
-                   vintages: int = 5, horizon: int = 60, default_share: float = 0.2) -> DataFrame:
-    """Draw a one-row-per-loan table: quarterly vintages, about ``default_share`` of loans charged off.
+def book_profile(book: DataFrame) -> DataFrame:
+    """Loans and typical attributes per origination quarter and product of a loan book."""
+    lost = F.col("charge_off_date").isNotNull() & (F.col("charge_off_date") >= F.col("vintage_date")) & (F.col("charge_off_amount") > 0)
+    months = F.when(lost, month_index(F.col("charge_off_date"), F.col("vintage_date")))
+    spread = [x for name, c in (("amount", F.log("loan_amount")), ("score", F.col("fico_score")), ("dti", F.col("dti")))
+              for x in (F.avg(c).alias(f"{name}_mean"), F.coalesce(F.stddev_samp(c), F.lit(0.0)).alias(f"{name}_dev"))]
+    return book.groupBy(quarter_start(F.col("vintage_date")).alias("quarter"), "product").agg(
+        F.count(F.lit(1)).alias("n"), *spread, F.mode("term").alias("term"), F.avg(months).alias("months_to_loss"),
+        F.avg(F.when(lost, F.col("charge_off_amount") / F.col("loan_amount"))).alias("severity"),
+        F.min("fico_score").alias("score_min"), F.max("fico_score").alias("score_max"), F.max("max_report_date").alias("as_of"))
+
+
+def generate_loans(profile: DataFrame, seed: int = 42, default_share: float = 0.2) -> DataFrame:
+    """Draw a one-row-per-loan table as large as the profiled book; about ``default_share`` of loans charge off.
 
-    Principal is uniform in [5000, 25000), the score in [600, 820); a
-    defaulted loan charges off in a month in [6, ``horizon``) and loses
-    50-100% of principal.
+    Per quarter and product, principal is lognormal, score and debt-to-income are normal within the observed range, and
+    a charge-off comes at an exponential age around the observed mean and takes about the observed share of principal.
     """
-    k = F.col("id")
-    vintage = F.add_months(F.lit(first_vintage).cast("date"),
-                           (F.floor(uniform(seed, k, salt="vintage") * vintages) * 3).cast("int"))
-    defaults = uniform(seed, k, salt="default") < default_share
-    co_month = (6 + F.floor(uniform(seed, k, salt="month") * (horizon - 6))).cast("int")
-    principal = F.round(5000 + uniform(seed, k, salt="amount") * 20000, 2)
-    df = spark.range(n_loans).select(
-        F.format_string("S%08d", k).alias("loan_id"), vintage.alias("vintage_date"),
-        principal.alias("loan_amount"),
-        (600 + F.floor(uniform(seed, k, salt="score") * 220)).cast("int").alias("fico_score"),
-        defaults.alias("_d"), co_month.alias("_m"),
-        (0.5 + 0.5 * uniform(seed, k, salt="severity")).alias("_sev"))
-    return df.select(
+    rows = one_row_each(profile, "n", ["quarter", "product"])
+    key = [F.col("quarter"), F.col("product"), F.col("i")]
+    draw = lambda name: F.col(f"{name}_mean") + F.col(f"{name}_dev") * normal(seed, *key, salt=name)
+    origin = F.date_add("quarter", F.floor(uniform(seed, *key, salt="day") * 90).cast("int"))
+    age = F.greatest(F.lit(1), F.round(-F.log(uniform(seed, *key, salt="age")) * F.coalesce("months_to_loss", F.lit(24.0)))).cast("int")
+    severity = F.least(F.lit(1.0), F.coalesce("severity", F.lit(0.5)) * (0.75 + 0.5 * uniform(seed, *key, salt="severity")))
+    drawn = rows.select(
+        F.format_string("S%016x", F.xxhash64(F.lit(seed), *key)).alias("loan_id"), origin.alias("vintage_date"),
+        F.round(F.exp(F.coalesce(draw("amount"), F.lit(9.0))), 2).alias("loan_amount"), F.greatest("as_of", origin).alias("max_report_date"),
+        F.greatest("score_min", F.least("score_max", F.round(draw("score")))).cast("int").alias("fico_score"), "term",
+        F.round(F.greatest(F.lit(0.0), draw("dti")), 1).alias("dti"), "product", age.alias("_age"), severity.alias("_severity"),
+        (uniform(seed, *key, salt="default") < default_share).alias("_lost"))
+    return drawn.select(
         "loan_id", "vintage_date", "loan_amount",
-        F.add_months(F.col("vintage_date"), horizon).alias("max_report_date"),
-        F.when(F.col("_d"), F.add_months(F.col("vintage_date"), F.col("_m"))).alias("charge_off_date"),
-        F.when(F.col("_d"), F.round(F.col("loan_amount") * F.col("_sev"), 2)).otherwise(F.lit(0.0))
-        .alias("charge_off_amount"),
-        "fico_score")
+        F.greatest("max_report_date", F.when(F.col("_lost"), F.add_months("vintage_date", F.col("_age")))).alias("max_report_date"),
+        F.when(F.col("_lost"), F.add_months("vintage_date", F.col("_age"))).alias("charge_off_date"),
+        F.when(F.col("_lost"), F.round(F.col("loan_amount") * F.col("_severity"), 2)).otherwise(F.lit(0.0)).alias("charge_off_amount"),
+        "fico_score", "term", "dti", "product")

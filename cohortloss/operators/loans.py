@@ -95,16 +95,24 @@ def _with_first_row_flag(panel: DataFrame, keys: list[str]) -> DataFrame:
 
 def data_summary(panel: DataFrame) -> DataFrame:
     """One-row profile of the panel."""
-    df = _with_first_row_flag(panel, ["loan_id"])
-    return df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("loan_id").alias("loan_count"),
-        F.count_distinct("vintage_date").alias("vintage_count"),
+    per_loan = panel.groupBy("loan_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.collect_set("vintage_date").alias("vintages"),
+        F.min_by("loan_amount", "seasoning_month").alias("principal"),
+        F.sum("charge_off_flag").alias("flags"), F.count("charge_off_flag").alias("flagged"),
+        F.sum("fico_score").alias("scores"), F.count("fico_score").alias("scored"))
+    per_vintage = per_loan.withColumn("vintage_date", F.explode_outer("vintages")).groupBy("vintage_date").agg(*[
+        F.sum(F.when(F.col("vintage_date").eqNullSafe(F.get("vintages", F.lit(0))), F.col(c))).alias(c)
+        for c in ("rows", "principal", "flags", "flagged", "scores", "scored")],
+        F.count_if(F.col("vintage_date").eqNullSafe(F.get("vintages", F.lit(0)))).alias("loans"))
+    return per_vintage.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum("loans"), F.lit(0)).alias("loan_count"),
+        F.count("vintage_date").alias("vintage_count"),
         F.min("vintage_date").alias("min_vintage"),
         F.max("vintage_date").alias("max_vintage"),
-        F.sum(F.when(F.col("_first"), F.col("loan_amount"))).alias("total_principal"),
-        F.avg("charge_off_flag").alias("mean_charge_off_flag"),
-        F.avg("fico_score").alias("mean_fico_score"),
+        F.sum("principal").alias("total_principal"),
+        (F.sum("flags") / F.sum("flagged")).alias("mean_charge_off_flag"),
+        (F.sum("scores") / F.sum("scored")).alias("mean_fico_score"),
     )
 
 
@@ -129,7 +137,8 @@ def panel_coverage(panel: DataFrame) -> DataFrame:
     per_loan = panel.groupBy("vintage_date", "loan_id").agg(
         F.count(F.lit(1)).alias("rows"), F.max("seasoning_month").alias("last"))
     cohort_last = panel.groupBy("vintage_date").agg(F.max("seasoning_month").alias("cohort_last_month"))
-    joined = per_loan.join(cohort_last, "vintage_date")
+    # One row per origination month: small whatever the tape's size, and a large cohort isn't dealt to one task.
+    joined = per_loan.join(F.broadcast(cohort_last), "vintage_date")
     out = joined.groupBy("vintage_date").agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum("rows").alias("row_count"),

@@ -2,7 +2,8 @@ WITH
 {{_resolved_book}},
 b AS (
   SELECT *, (year(max_report_date) - year(vintage_date)) * 12 + month(max_report_date) - month(vintage_date) AS last,
-         greatest(0, (year(charge_off_date) - year(vintage_date)) * 12 + month(charge_off_date) - month(vintage_date)) AS k
+         CASE WHEN charge_off_date IS NOT NULL THEN
+           greatest(0, (year(charge_off_date) - year(vintage_date)) * 12 + month(charge_off_date) - month(vintage_date)) END AS k
   FROM book
 ),
 g AS (SELECT *, unnest(generate_series(0, last)) AS m FROM b WHERE last >= 0)

@@ -2,17 +2,19 @@
 of early charge-offs and calendar age.
 
 Every step keeps one row per loan and month and never changes a loan's total
-charge-off.  Row growth comes only from explicit month ranges exploded from
-one row per loan, and only for loans that lack months; windows are keyed by
-loan id, so no cohort, however large, lands in one task.
+charge-off.  Missing months are found and added within one row per loan, so
+the panel is read and shuffled once; everything is keyed by loan id, so no
+cohort, however large, lands in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloss.functions.dates import month_index, month_range, plus_months
+from cohortloss.functions.dates import month_index, plus_months
 
 OUT_COLUMNS = [
     "loan_id", "seasoning_month", "vintage_date", "report_date", "fico_score", "loan_amount",
@@ -27,24 +29,43 @@ def _loan_attrs(panel: DataFrame, columns: list[str]) -> list:
     return [F.min_by(c, "seasoning_month").alias(c) for c in columns]
 
 
+def _loans(panel: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """One row per loan with its rows as an array, ``first`` (its earliest row) and ``months``.
+
+    A loan has at most a few hundred months, so the array stays small.
+    """
+    filled = F.coalesce(F.col("is_filled"), F.lit(False)) if "is_filled" in panel.columns else F.lit(False)
+    term = F.col("term") if "term" in panel.columns else F.lit(None)
+    names = [c for c in OUT_COLUMNS if c not in ("loan_id", "seasoning_month")]
+    row = F.struct(F.col("seasoning_month").cast("int").alias("seasoning_month"), *names, filled.alias("is_filled"),
+                   *[k for k in keep if k not in names], *([] if "term" in keep else [term.cast("int").alias("term")]))
+    loans = panel.groupBy("loan_id").agg(F.collect_list(row).alias("rows"))
+    first = F.reduce("rows", F.get("rows", F.lit(0)), lambda a, b: F.when(b["seasoning_month"] < a["seasoning_month"], b).otherwise(a))
+    return loans.withColumns({"first": first, "months": F.transform("rows", lambda r: r["seasoning_month"])})
+
+
+def _with_missing(loans: DataFrame, since: Column, until: Column, keep: tuple[str, ...], values: Callable[[Column], dict]) -> DataFrame:
+    """The loans' rows and one for each month between ``since`` and ``until`` that a loan lacks."""
+    fields = loans.schema["rows"].dataType.elementType.fields
+
+    def filler(m: Column) -> Column:
+        new = {"seasoning_month": m, "vintage_date": F.col("first.vintage_date"),
+               "report_date": plus_months(F.col("first.vintage_date"), m), "charge_off_amount": F.lit(0.0),
+               "is_filled": F.lit(True), **values(m)}
+        return F.struct(*[new.get(f.name, F.col(f"first.{f.name}")).cast(f.dataType).alias(f.name) for f in fields])
+
+    missing = F.when(since <= until, F.array_except(F.sequence(since, until), "months"))
+    rows = F.concat("rows", F.transform(F.coalesce(missing, F.array().cast("array<int>")), filler))
+    return loans.select("loan_id", F.explode(rows).alias("r")).select("loan_id", "r.*").select(*OUT_COLUMNS, "is_filled", *keep)
+
+
 def fill_month_gaps(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Give each loan one row for every month 0..its last month; fillers have no loss.
 
     ``keep`` names extra columns copied onto fillers from the loan's earliest row.
     """
-    m = "seasoning_month"
-    loans = panel.groupBy("loan_id").agg(
-        F.max(m).alias("_last"), F.count(F.lit(1)).alias("_rows"),
-        *_loan_attrs(panel, ["vintage_date", "fico_score", "loan_amount", *keep]))
-    gaps = loans.filter(F.col("_rows") < F.col("_last") + 1).withColumn(
-        m, F.explode(month_range(F.lit(0), F.col("_last"))))
-    fillers = gaps.join(panel.select("loan_id", m), ["loan_id", m], "left_anti").select(
-        "loan_id", F.col(m).cast("int").alias(m), "vintage_date",
-        plus_months(F.col("vintage_date"), F.col(m)).alias("report_date"),
-        "fico_score", "loan_amount", F.lit(0).alias("charge_off_flag"), F.lit(0.0).alias("charge_off_amount"),
-        F.lit(None).cast("double").alias("outstanding_balance"), F.lit(True).alias("is_filled"), *keep)
-    existing = panel.select(*OUT_COLUMNS, F.lit(False).alias("is_filled"), *keep)
-    return existing.unionByName(fillers)
+    return _with_missing(_loans(panel, keep), F.lit(0), F.array_max("months"), keep, lambda m: {
+        "charge_off_flag": F.lit(0), "outstanding_balance": F.lit(None)})
 
 
 def complete_charged_off(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -54,36 +75,30 @@ def complete_charged_off(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     rows carry no loss; at or after the loan's first flagged month they are
     flagged with zero balance, before it they amortise straight-line over the
     term (120 months when unknown).  ``keep`` names extra columns copied onto
-    added rows from the loan's earliest row.
+    added rows from the loan's earliest row.  A completed panel comes back
+    unchanged, with or without its bands.
     """
     m = "seasoning_month"
-    cohort_last = panel.groupBy("vintage_date", "fico_band").agg(F.max(m).alias("_cohort_last"))
-    attrs = list(dict.fromkeys(["vintage_date", "fico_band", "fico_score", "loan_amount", "term", *keep]))
-    loans = panel.groupBy("loan_id").agg(
-        F.min(m).alias("_first"), F.max(m).alias("_last"), F.count(F.lit(1)).alias("_rows"),
-        F.min(F.when(F.col("charge_off_flag") == 1, F.col(m))).alias("_flagged"),
-        *_loan_attrs(panel, attrs))
-    loans = loans.join(cohort_last, ["vintage_date", "fico_band"])
-    # A loan whose months run without a gap from its first month to at least
-    # the cohort's last month needs nothing; only the others are expanded.
-    complete = ((F.col("_rows") == F.col("_last") - F.col("_first") + 1)
-                & (F.col("_last") >= F.col("_cohort_last")))
-    need = loans.filter(~complete)
-    months = need.withColumn(m, F.explode(month_range(F.col("_first"), F.col("_cohort_last"))))
-    added = months.join(panel.select("loan_id", m), ["loan_id", m], "left_anti")
-    after = F.col("_flagged").isNotNull() & (F.col(m) >= F.col("_flagged"))
-    term = F.coalesce(F.col("term"), F.lit(DEFAULT_TERM)).cast("double")
-    balance = F.greatest(F.lit(0.0), F.col("loan_amount") * (F.lit(1.0) - F.col(m) / term))
-    extra = [c for c in keep]
-    added = added.select(
-        "loan_id", F.col(m).cast("int").alias(m), "vintage_date",
-        plus_months(F.col("vintage_date"), F.col(m)).alias("report_date"), "fico_score", "loan_amount",
-        F.when(after, F.lit(1)).otherwise(F.lit(0)).alias("charge_off_flag"),
-        F.lit(0.0).alias("charge_off_amount"),
-        F.when(after, F.lit(0.0)).otherwise(balance).alias("outstanding_balance"),
-        F.lit(True).alias("is_filled"), *extra)
-    existing = panel.select(*OUT_COLUMNS, F.lit(False).alias("is_filled"), *extra)
-    return existing.unionByName(added)
+    loans = _loans(panel, keep if "fico_band" in keep or "fico_band" not in panel.columns else (*keep, "fico_band"))
+    if "fico_band" in panel.columns:
+        # One row per origination month and band, whatever the number of loans.
+        last = panel.groupBy("vintage_date", "fico_band").agg(F.max(m).cast("int").alias("_last"))
+        loans = loans.join(F.broadcast(last), (F.col("first.vintage_date") == last["vintage_date"])
+                           & (F.col("first.fico_band") == last["fico_band"]), "left").drop("vintage_date", "fico_band")
+    elif "is_filled" in panel.columns:  # completed before: each loan reaches its cohort's last month
+        loans = loans.withColumn("_last", F.array_max("months"))
+    else:
+        raise ValueError("loan panel is missing required columns: fico_band")
+    flagged = F.array_min(F.transform(F.filter("rows", lambda r: r["charge_off_flag"] == 1), lambda r: r[m]))
+    term = F.coalesce(F.col("first.term"), F.lit(DEFAULT_TERM)).cast("double")
+    loans = loans.withColumns({"_flagged": flagged, "_term": term})
+
+    def values(month: Column) -> dict[str, Column]:
+        after = F.coalesce(month >= F.col("_flagged"), F.lit(False))
+        balance = F.greatest(F.lit(0.0), F.col("first.loan_amount") * (F.lit(1.0) - month / F.col("_term")))
+        return {"charge_off_flag": after.cast("int"), "outstanding_balance": F.when(after, F.lit(0.0)).otherwise(balance)}
+
+    return _with_missing(loans, F.array_min("months"), F.col("_last"), keep, values)
 
 
 def defer_early_charge_offs(panel: DataFrame, month: int = DEFERRAL_MONTH,
@@ -126,7 +141,12 @@ def defer_early_charge_offs(panel: DataFrame, month: int = DEFERRAL_MONTH,
 
 
 def prepare_panel(panel: DataFrame) -> DataFrame:
-    """Complete charged-off loans, defer early charge-offs, then add calendar age."""
+    """Complete charged-off loans, defer early charge-offs, then add calendar age.
+
+    A prepared panel, known by its ``vintage_age_months``, comes back as it is.
+    """
+    if {"is_filled", "vintage_age_months"} <= set(panel.columns):
+        return panel.select(*OUT_COLUMNS, "is_filled", "vintage_age_months", "fico_band", "risk_grade")
     keep = ("fico_band", "risk_grade")
     done = complete_charged_off(panel, keep=keep)
     deferred = defer_early_charge_offs(done, keep=keep)

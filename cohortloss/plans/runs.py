@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloss.functions.curves import curve_value
-from cohortloss.functions.sizing import broadcast_if_small
 from cohortloss.operators import curves, fit, forecast, loans, patterns, prepare, scenarios, warehouse
 from cohortloss.operators import triangle as tri
 from cohortloss.sources import panel as panel_source
@@ -130,10 +129,10 @@ def cumulative_fits(triangle: DataFrame, first: int = 6) -> DataFrame:
         "n_points", "r_squared", "rmse", F.lit("ok").alias("status"))
     models = nonlinear.unionByName(line)
     ok = models.filter(F.col("status") == "ok")
-    preds = pts.join(ok.withColumnRenamed("fico_band", "segment"), "segment").select(
-        "segment", "x", "y", curve_value(F.col("model"), F.col("x"), F.col("alpha"), F.col("beta"),
-                                          F.col("gamma")).alias("p"))
-    per_point = preds.groupBy("segment", "x", "y").agg(F.avg("p").alias("p"))
+    months = pts.select("segment", "x").distinct().join(ok.withColumnRenamed("fico_band", "segment"), "segment")
+    preds = months.groupBy("segment", "x").agg(
+        F.avg(curve_value(F.col("model"), F.col("x"), F.col("alpha"), F.col("beta"), F.col("gamma"))).alias("p"))
+    per_point = pts.join(preds, ["segment", "x"])
     ens = per_point.groupBy("segment").agg(
         F.count(F.lit(1)).cast("int").alias("n_points"), F.sum((F.col("y") - F.col("p")) ** 2).alias("sse"),
         (F.sum(F.col("y") * F.col("y")) - F.sum("y") * F.sum("y") / F.count(F.lit(1))).alias("sstot"))
@@ -151,7 +150,7 @@ def notebook_forecast_run(spark: SparkSession, raw: DataFrame, mixes: DataFrame,
     Returns one row per mix and focus quarter: the mix-weighted month-``horizon``
     CGCO of the ensemble (mean of the fitted models) for each band.
     """
-    clean = panel_source.clean_panel(raw)
+    clean = _stored(spark, panel_source.clean_panel(raw), os.path.join(run_dir, "panel"))
     filled = prepare.fill_month_gaps(clean, keep=("fico_band",))
     triangle = _stored(spark, tri.vintage_triangle(filled), os.path.join(run_dir, "triangle"))
     models = _stored(spark, cumulative_fits(triangle), os.path.join(run_dir, "models"))
@@ -163,12 +162,8 @@ def notebook_forecast_run(spark: SparkSession, raw: DataFrame, mixes: DataFrame,
     per_mix = mixes.join(at_h, "fico_band").groupBy("scenario").agg(
         F.sum(F.col("weight") * F.col("band_cgco")).alias("cgco_at_horizon"),
         F.sum("weight").alias("covered_weight"))
-    focus = loans.focus_vintages(clean, as_of, years).select("vintage_quarter")
-    start = F.add_months(F.lit(as_of).cast("date"), -12 * years)
-    quarters = F.sequence(F.trunc(start, "quarter"), F.trunc(F.lit(as_of).cast("date"), "quarter"),
-                          F.expr("INTERVAL 3 MONTHS"))
-    out = per_mix.withColumn("vintage_quarter", F.explode(quarters)).join(focus, "vintage_quarter", "left_semi")
-    return out.select("scenario", "vintage_quarter", "covered_weight", "cgco_at_horizon")
+    focus = loans.focus_vintages(clean, as_of, years).select("vintage_quarter").distinct()
+    return focus.crossJoin(per_mix).select("scenario", "vintage_quarter", "covered_weight", "cgco_at_horizon")
 
 
 def backtest(spark: SparkSession, panel: DataFrame, holdout_from: str = "2021-01-01") -> DataFrame:
@@ -206,7 +201,7 @@ def sensitivity(plan: DataFrame, mixes: DataFrame, factors: DataFrame, chosen: D
                                      end_date, keys=("scenario", "shock"), curve_keys=("fico_band", "shock"))
     per = fc.groupBy("scenario", "shock").agg(F.sum("loss").alias("base_loss"))
     principal = forecast.with_horizon(allocated, end_date).groupBy("scenario").agg(F.sum("loan_amount").alias("_p"))
-    combos = per.join(principal, "scenario").crossJoin(broadcast_if_small(factors.select(
+    combos = per.join(principal, "scenario").crossJoin((factors.select(
         F.col("scenario").alias("stress"), "factor")))
     everyone = Window.partitionBy()  # one row per combination: mixes x shocks x factors
     out = combos.select(F.col("scenario").alias("mix"), "shock", "stress",

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloss.functions.bands import band_of, grade_of
-from cohortloss.sources.tables import require_columns
+from cohortloss.sources.tables import current_version, new_version, require_columns
 
 REQUIRED_COLUMNS = [
     "loan_id", "vintage_date", "report_date", "seasoning_month",
@@ -101,13 +101,13 @@ def _latest_first() -> list[Column]:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
     """Keep the first row per key under ``order``.
 
-    ``row_number() == 1`` lets Spark insert a partial group limit before the
-    shuffle, so repeated rows of a hot key are reduced map-side.
+    Rows are dealt out by the first key alone.  Whatever follows per loan then
+    needs no further shuffle, and the rows are sorted once, after the shuffle.
     """
     # A 64-bit hash of the key leads the partition spec: the sort then compares
     # an almost-unique binary prefix instead of ids that share long prefixes.
     w = Window.partitionBy("_key_hash", *keys).orderBy(*(order if order is not None else _latest_first()))
-    hashed = df.withColumn("_key_hash", F.xxhash64(*keys))
+    hashed = df.repartition(keys[0]).withColumn("_key_hash", F.xxhash64(*keys))
     return hashed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_key_hash")
 
 
@@ -157,12 +157,12 @@ def ingest_panel(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
 
     Writes, under ``out_dir``:
 
-    * ``panel/``       the clean panel, partitioned by ``vintage_year``;
+    * ``panel_versions/``  the clean panel as a new version, partitioned by ``vintage_year``;
     * ``quarantine/``  rejected rows with ``reject_reason``;
     * ``violations/``  rows breaking each rule.
 
-    Every write replaces the folder as a whole, so a rerun after a stop yields
-    the same tables.  Returns the stored clean panel.
+    A version counts once it is complete, and the other writes replace their
+    folder as a whole, so a rerun after a stop yields the same tables.  Returns the stored clean panel.
     """
     accepted, rejected = split_panel(raw)
     deduped = latest_per_key(accepted.select(*PANEL_COLUMNS), ["loan_id", "seasoning_month"])
@@ -170,12 +170,12 @@ def ingest_panel(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
     panel_path = os.path.join(out_dir, "panel")
     # The planned write sorts each task's rows by year, so a task keeps one
     # open file at a time whatever the number of years.
-    panel.write.mode("overwrite").partitionBy("vintage_year").parquet(panel_path)
+    panel.write.partitionBy("vintage_year").parquet(new_version(spark, panel_path))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     rule_violation_counts(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "violations"))
     return read_clean_panel(spark, panel_path)
 
 
 def read_clean_panel(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored clean panel back with its documented column order."""
-    return spark.read.parquet(path).select(*PANEL_COLUMNS)
+    """Read the current version of a stored clean panel with its documented column order."""
+    return spark.read.parquet(current_version(spark, path)).select(*PANEL_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,16 @@ def require_columns(df: DataFrame, required: list[str], what: str) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job tables.
 
-    This is ``spark.checkpoint.dir`` as the session names it.  When the
-    session leaves it unset (a local test session), the SQL warehouse folder
-    is used instead and registered as the checkpoint folder.
+    This is ``spark.checkpoint.dir`` as the session names it.  A local session
+    may leave it unset; the SQL warehouse folder is then used and registered as
+    the checkpoint folder.  On a cluster that folder may be one machine's own,
+    so there the setting is required.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         path = os.path.join(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"), "_cohortloss")
         spark.sparkContext.setCheckpointDir(path)
     return path
@@ -52,3 +56,23 @@ def stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(job_dir(spark, name), "table")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Numbers of the versions beside a stored table, and whether each was written to its end."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{path}_versions")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(folder) if fs.exists(folder) else []
+    return {int(s.getPath().getName()): fs.exists(hadoop.Path(s.getPath(), "_SUCCESS")) for s in found}
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the newest complete version of the table stored at ``path``, or ``path`` if it has none."""
+    done = [number for number, complete in _versions(spark, path).items() if complete]
+    return os.path.join(f"{path}_versions", f"{max(done):06d}") if done else path
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """Folder for the next version.  It becomes the current one when Spark has written it to its end."""
+    return os.path.join(f"{path}_versions", f"{max(_versions(spark, path), default=0) + 1:06d}")

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloss.sources.panel import PANEL_COLUMNS, latest_per_key
+from cohortloss.sources.panel import PANEL_COLUMNS, latest_per_key, read_clean_panel
+from cohortloss.sources.tables import new_version, stored_table
 
 UPDATE_COLUMNS = ["report_date", "charge_off_flag", "charge_off_amount", "outstanding_balance", "received_at"]
 
@@ -28,48 +29,38 @@ def merge_updates(panel: DataFrame, updates: DataFrame) -> tuple[DataFrame, Data
     """(merged panel, updates for unknown loans).
 
     Panel rows keep every column an update does not set.  A month the loan
-    lacks takes those columns from the loan's highest-month row.
+    lacks takes those columns from the loan's highest-month row.  The rows of
+    the loans that the feed names are stored first; all matching runs on them,
+    and the rest of the panel only passes through.
     """
-    win = winning_updates(updates)
-    loans = panel.select("loan_id").distinct()
-    known = win.join(loans, "loan_id", "left_semi")
-    unknown = updates.join(loans, "loan_id", "left_anti")
-    upd = known.filter(F.col("op").isin("upsert", "delete")).select(
-        "loan_id", "seasoning_month", "op", *[F.col(c).alias(f"_u_{c}") for c in UPDATE_COLUMNS])
-    j = panel.join(upd, ["loan_id", "seasoning_month"], "left").filter(
-        F.coalesce(F.col("op"), F.lit("")) != "delete")
+    key = ["loan_id", "seasoning_month"]
+    named = updates.select("loan_id").distinct()
+    mine = stored_table(panel.sparkSession, panel.select(*PANEL_COLUMNS).join(named, "loan_id", "left_semi"), "named-loans")
+    others = panel.select(*PANEL_COLUMNS).join(named, "loan_id", "left_anti")
+    win = winning_updates(updates).filter(F.col("op").isin("upsert", "delete")).select(
+        *key, "op", *[F.col(c).alias(f"_u_{c}") for c in UPDATE_COLUMNS])
     is_up = F.col("op") == "upsert"
-    kept = j.select(*[
+    kept = mine.join(win, key, "left").filter(F.coalesce(F.col("op"), F.lit("")) != "delete").select(*[
         F.when(is_up, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) if c in UPDATE_COLUMNS else F.col(c)
         for c in PANEL_COLUMNS])
-    other = [c for c in PANEL_COLUMNS if c not in UPDATE_COLUMNS and c not in ("loan_id", "seasoning_month")]
-    top = panel.groupBy("loan_id").agg(*[F.max_by(c, "seasoning_month").alias(c) for c in other])
-    added = (upd.filter(F.col("op") == "upsert")
-             .join(panel.select("loan_id", "seasoning_month"), ["loan_id", "seasoning_month"], "left_anti")
-             .join(top, "loan_id")
+    other = [c for c in PANEL_COLUMNS if c not in UPDATE_COLUMNS and c not in key]
+    top = mine.groupBy("loan_id").agg(*[F.max_by(c, "seasoning_month").alias(c) for c in other])
+    added = (win.filter(is_up).join(mine.select(*key), key, "left_anti").join(top, "loan_id")
              .select(*[F.col(f"_u_{c}").alias(c) if c in UPDATE_COLUMNS else F.col(c) for c in PANEL_COLUMNS]))
-    return kept.unionByName(added), unknown
+    unknown = updates.join(mine.select("loan_id").distinct(), "loan_id", "left_anti")
+    return others.unionByName(kept).unionByName(added), unknown
 
 
 def apply_updates(spark: SparkSession, panel_path: str, updates: DataFrame, work_dir: str) -> DataFrame:
-    """Merge ``updates`` into the panel stored at ``panel_path`` (partitioned by ``vintage_year``).
+    """Merge ``updates`` into the panel stored at ``panel_path`` and return the stored result.
 
-    Only the year partitions holding updated loans are rewritten: the merged
-    rows of those years are staged under ``work_dir``, then swapped in with a
-    dynamic partition overwrite.  Unknown-loan updates go to
-    ``work_dir/quarantine``.  Returns the stored panel after the merge.
+    The merged panel is written as a new version beside the old one.  Readers
+    see it once it is complete, so a stop at any point leaves the old panel
+    in force, and a rerun starts from that.  Updates for unknown loans go to
+    ``work_dir/quarantine``.
     """
-    stored = spark.read.parquet(panel_path)
-    touched_loans = updates.select("loan_id").distinct()
-    years = stored.join(touched_loans, "loan_id", "left_semi").select("vintage_year").distinct()
-    affected = stored.join(years, "vintage_year", "left_semi").select(*PANEL_COLUMNS)
-    # Loans are matched against the whole stored panel, not only touched years.
-    merged, _ = merge_updates(affected, updates.join(
-        stored.select("loan_id").distinct(), "loan_id", "left_semi"))
-    unknown = updates.join(stored.select("loan_id").distinct(), "loan_id", "left_anti")
-    staging = os.path.join(work_dir, "staging")
-    merged.withColumn("vintage_year", F.year("vintage_date")).write.mode("overwrite").parquet(staging)
+    merged, unknown = merge_updates(read_clean_panel(spark, panel_path), updates)
     unknown.write.mode("overwrite").parquet(os.path.join(work_dir, "quarantine"))
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("vintage_year").parquet(panel_path))
-    return spark.read.parquet(panel_path).select(*PANEL_COLUMNS)
+    (merged.withColumn("vintage_year", F.year("vintage_date")).write.partitionBy("vintage_year")
+     .parquet(new_version(spark, panel_path)))
+    return read_clean_panel(spark, panel_path)

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from cohortloss.functions.bands import band_of
 from cohortloss.operators import book, develop, events, forecast, loans, prepare, warehouse
+from cohortloss.operators import curves as curves_of
 from cohortloss.operators import triangle as tri
+from cohortloss.plans import runs
+from cohortloss.sources import panel, updates
 from cohortloss.sources.panel import clean_panel
 
 D = dt.date
@@ -25,59 +28,67 @@ def raw(spark, rows):
 
 
 @pytest.fixture
-def template(spark):
-    # Four invented servicing rows of one 2014-01-15 vintage.
-    v = D(2014, 1, 15)
+def small_panel(spark):
+    # Made up for the test: three cohorts of one vintage, two of them with a loss.
+    v = D(2017, 3, 1)
+    months = [D(2017, 3, 1), D(2017, 4, 1), D(2017, 5, 1)]
     return raw(spark, [
-        ("LOAN_001", v, D(2014, 2, 15), 1, 650, 25000.0, 0, 0.0, 24875.00, 0.085, 120),
-        ("LOAN_001", v, D(2014, 3, 15), 2, 650, 25000.0, 0, 0.0, 24800.37, 0.085, 120),
-        ("LOAN_001", v, D(2014, 4, 15), 3, 650, 25000.0, 1, 17500.0, 0.0, 0.085, 120),
-        ("LOAN_002", v, D(2014, 2, 15), 1, 720, 35000.0, 0, 0.0, 34947.50, 0.075, 180),
+        ("N1", v, months[0], 0, 612, 8000.0, 0, 0.0, 8000.0), ("N1", v, months[1], 1, 612, 8000.0, 0, 0.0, 7700.0),
+        ("N1", v, months[2], 2, 612, 8000.0, 1, 2000.0, 0.0),
+        ("N2", v, months[0], 0, 633, 12000.0, 0, 0.0, 12000.0), ("N2", v, months[2], 2, 633, 12000.0, 0, 0.0, 11000.0),
+        ("N3", v, months[0], 0, 781, 20000.0, 0, 0.0, 20000.0),
+        ("N4", v, months[0], 0, 555, 5000.0, 0, 0.0, 5000.0), ("N4", v, months[1], 1, 555, 5000.0, 1, 3000.0, 0.0),
     ])
 
 
-def test_template_triangle(template):
-    t = {(r.fico_band, r.seasoning_month): r for r in tri.vintage_triangle(clean_panel(template)).collect()}
-    assert len(t) == 4
-    m3 = t[("650-699", 3)]
-    assert m3.cgco == pytest.approx(0.70)
-    assert m3.charge_off_rate is None
-    sql_form = {(r.fico_band, r.seasoning_month): r for r in warehouse.vintage_triangle_sql(template).collect()}
-    assert sql_form[("650-699", 3)].charge_off_rate == 0.0
+def test_small_triangle(small_panel):
+    t = {(r.fico_band, r.seasoning_month): r for r in tri.vintage_triangle(clean_panel(small_panel)).collect()}
+    assert len(t) == 6
+    assert t[("600-649", 2)].cgco == pytest.approx(0.1)  # 2000 of 8000 + 12000
+    assert t[("<600", 1)].cgco == pytest.approx(0.6)
+    assert t[("<600", 1)].charge_off_rate is None  # no balance is left to relate the loss to
+    sql_form = {(r.fico_band, r.seasoning_month): r for r in warehouse.vintage_triangle_sql(small_panel).collect()}
+    assert sql_form[("<600", 1)].charge_off_rate == 0.0
 
 
-def test_template_cut_and_mix(template):
-    p = clean_panel(template)
-    cut = {r.fico_band: r for r in loans.cgco_through_month(p, 72).collect()}
-    assert cut["650-699"].cgco_through == pytest.approx(0.70)
+def test_small_cut_and_mix(small_panel):
+    p = clean_panel(small_panel)
+    assert {r.fico_band: r.cgco_through for r in loans.cgco_through_month(p, 1).collect()} == {
+        "600-649": 0.0, "750-799": 0.0, "<600": pytest.approx(0.6)}
     mix = {r.fico_band: r.amount_pct for r in loans.band_mix(p).collect()}
-    assert mix["650-699"] == pytest.approx(25 / 60)
-    assert mix["700-749"] == pytest.approx(35 / 60)
+    assert mix == {"600-649": pytest.approx(4 / 9), "750-799": pytest.approx(4 / 9), "<600": pytest.approx(1 / 9)}
 
 
-def test_template_deferral(template):
-    out = {(r.loan_id, r.seasoning_month): r for r in prepare.defer_early_charge_offs(clean_panel(template)).collect()}
-    assert out[("LOAN_001", 6)].charge_off_amount == 17500.0
-    assert out[("LOAN_001", 6)].charge_off_flag == 1
-    assert out[("LOAN_001", 3)].charge_off_amount == 0.0
-    assert sum(r.charge_off_amount for r in out.values()) == 17500.0
+def test_small_deferral(small_panel):
+    out = {(r.loan_id, r.seasoning_month): r for r in prepare.defer_early_charge_offs(clean_panel(small_panel)).collect()}
+    assert {k: r.charge_off_amount for k, r in out.items() if r.charge_off_amount} == {("N1", 6): 2000.0, ("N4", 6): 3000.0}
+    assert {k for k, r in out.items() if r.charge_off_flag} == {("N1", 6), ("N4", 6)}
 
 
-def test_completion_example(spark):
-    # Invented panel: L001 months 1-3 charging off in 3, L002 months 1-5 charging off in 5.
-    v = D(2020, 1, 1)
-    rows = [("L001", v, D(2020, 1 + m, 1), m, 700, 1000.0, int(m == 3), 500.0 if m == 3 else 0.0,
-             0.0 if m == 3 else 900.0, 0.1, 60) for m in (1, 2, 3)]
-    rows += [("L002", v, D(2020, 1 + m, 1), m, 710, 1000.0, int(m == 5), 400.0 if m == 5 else 0.0,
-              0.0 if m == 5 else 900.0, 0.1, 60) for m in (1, 2, 3, 4, 5)]
+def test_completion_by_hand(spark):
+    # Made up for the test: P charges off in month 2; Q lacks month 3.
+    v = D(2019, 2, 1)
+    rows = [("P", v, D(2019, 2 + m, 1), m, 690, 600.0, int(m == 2), 300.0 * (m == 2), 500.0 * (m < 2), 0.1, 48) for m in (0, 1, 2)]
+    rows += [("Q", v, D(2019, 2 + m, 1), m, 655, 1000.0, 0, 0.0, 900.0, 0.1, 60) for m in (0, 1, 2, 4)]
     p = clean_panel(raw(spark, rows))
-    done = prepare.complete_charged_off(p).collect()
-    assert len(done) == 10
-    added = sorted((r.loan_id, r.seasoning_month, r.charge_off_flag, r.outstanding_balance)
-                   for r in done if r.is_filled)
-    assert added == [("L001", 4, 1, 0.0), ("L001", 5, 1, 0.0)]
-    timing = events.charge_off_timing(p).collect()
-    assert timing[0].mean_charge_off_month == pytest.approx(4.0)
+    done = prepare.complete_charged_off(p)
+    assert done.count() == 10
+    added = {(r.loan_id, r.seasoning_month, r.report_date, r.charge_off_flag, r.outstanding_balance) for r in done.collect() if r.is_filled}
+    assert added == {("P", 3, D(2019, 5, 1), 1, 0.0), ("P", 4, D(2019, 6, 1), 1, 0.0), ("Q", 3, D(2019, 5, 1), 0, 950.0)}
+    assert events.charge_off_timing(p).collect()[0].mean_charge_off_month == 2.0
+    again = prepare.complete_charged_off(done)
+    assert sorted(again.collect()) == sorted(done.collect())
+    prepared = prepare.prepare_panel(p)
+    assert sorted(prepare.prepare_panel(prepared).collect(), key=str) == sorted(prepared.collect(), key=str)
+
+
+def test_severity_median(spark):
+    # Made up for the test: an even and an odd number of losses, with repeats.
+    v = D(2020, 1, 1)
+    losses = {610: [10.0, 10.0, 10.25, 10.75, 99.0, 400.0], 710: [7.5, 7.5, 7.5], 810: [1.0, 5.0]}
+    rows = [(f"{s}-{i}", v, v, 0, s, 1000.0, 1, x, 0.0) for s, xs in losses.items() for i, x in enumerate(xs)]
+    got = {r.fico_band: r["median"] for r in events.charge_off_severity(clean_panel(raw(spark, rows))).collect()}
+    assert got == {"600-649": 10.5, "700-749": 7.5, "800+": 3.0}
 
 
 def test_band_edges(spark):
@@ -118,18 +129,25 @@ BOOK_SCHEMA = ("loan_id string, vintage_date date, loan_amount double, max_repor
 
 
 def test_loan_book_cgco(spark):
-    # Invented two-loan book.
+    # Made up for the test: one of two loans loses a quarter of its principal.
     b = spark.createDataFrame([
-        ("L00001", D(2020, 1, 1), 10000.0, D(2025, 1, 1), D(2022, 6, 1), 8000.0, 710, 60, 30.0, "x"),
-        ("L00002", D(2020, 4, 1), 15000.0, D(2025, 4, 1), None, 0.0, 680, 60, 30.0, "x"),
+        ("B1", D(2019, 2, 10), 4000.0, D(2022, 2, 10), D(2019, 8, 5), 1000.0, 705, 36, 21.0, "x"),
+        ("B2", D(2019, 3, 20), 6000.0, D(2022, 3, 20), None, None, 745, 36, 18.0, "x"),
     ], BOOK_SCHEMA)
-    final = {r.product: r.cgco for r in book.loan_final_cgco(b).collect()}
-    assert final["ALL"] == pytest.approx(0.32)
-    by_vintage = {r.vintage_date: r.cgco for r in book.loan_final_cgco(b, "vintage_date", None).collect()
-                  if r.vintage_date is not None}
-    assert by_vintage == {D(2020, 1, 1): pytest.approx(0.8), D(2020, 4, 1): 0.0}
+    assert {r.product: r.cgco for r in book.loan_final_cgco(b).collect()} == {"x": pytest.approx(0.1), "ALL": pytest.approx(0.1)}
     curve = {r.month: r.cgco for r in book.loan_cgco_curve(b).collect()}
-    assert curve[28] == 0.0 and curve[29] == pytest.approx(0.32) and curve[60] == pytest.approx(0.32)
+    assert curve[5] == 0.0 and curve[6] == pytest.approx(0.1) and curve[60] == pytest.approx(0.1)
+
+
+def test_healthy_loans_stay_healthy(spark):
+    # Made up for the test: S never charges off, T does in its second month.
+    b = spark.createDataFrame([
+        ("S", D(2021, 1, 15), 1200.0, D(2021, 4, 15), None, None, 705, 12, None, "x"),
+        ("T", D(2021, 1, 15), 1200.0, D(2021, 4, 15), D(2021, 2, 1), 700.0, 705, 12, None, "x"),
+    ], BOOK_SCHEMA)
+    rows = {(r.loan_id, r.seasoning_month): (r.charge_off_flag, r.charge_off_amount, r.outstanding_balance) for r in book.loans_to_panel(b).collect()}
+    assert [rows["S", m] for m in range(4)] == [(0, 0.0, pytest.approx(1200 - 100 * m)) for m in range(4)]
+    assert [rows["T", m] for m in range(4)] == [(0, 0.0, 1200.0), (1, 700.0, 0.0), (1, 0.0, 0.0), (1, 0.0, 0.0)]
 
 
 def test_month_end_anchor(spark):
@@ -153,15 +171,45 @@ def test_forecast_by_hand(spark):
     assert all(rows[m].loss == 0 for m in range(6))
 
 
-def test_loss_curve_example(spark):
-    bp = {"2018Q1": [0, 100, 150, 180, 200, 220, 230, 240, 250, 255, 260, 260],
-          "2018Q2": [0, 80, 140, 170, 190, 210, 220, 230, 237, 240, 243, 244]}
-    rows = [("s", v, m, x / 10000.0, 1e6) for v, xs in bp.items() for m, x in enumerate(xs)]
+def test_loss_curves_by_hand(spark):
+    # Made up for the test: one curve climbs steadily, the other is flat from month 5 on.
+    curves = {"2016Q3": [m / 100 for m in range(12)], "2017Q1": [0, 0.03, 0.05, 0.07, 0.075] + [0.08] * 7}
+    rows = [("s", v, m, float(x), 5e5) for v, xs in curves.items() for m, x in enumerate(xs)]
     c = spark.createDataFrame(rows, "segment string, vintage string, mob int, cum_loss double, loan_volume double")
-    prof = spark.createDataFrame([("s", v, 690.0, 35.0, 10) for v in bp],
+    prof = spark.createDataFrame([("s", v, 701.0, 22.0, 40) for v in curves],
                                  "segment string, vintage string, fico_avg double, dti_avg double, loan_count bigint")
-    terms = {r.vintage: r.terminal for r in develop.decompose_curves(c).collect()}
-    assert terms == {"2018Q1": pytest.approx(0.026), "2018Q2": pytest.approx(0.0244)}
-    feats = {r.vintage: r.mob_3_loss for r in develop.vintage_features(c, prof).collect()}
-    assert feats == {"2018Q1": pytest.approx(0.018), "2018Q2": pytest.approx(0.017)}
-    assert not any(r.mature for r in develop.curve_maturity(c).collect())
+    assert {r.vintage: r.terminal for r in develop.decompose_curves(c).collect()} == {"2016Q3": pytest.approx(0.11), "2017Q1": pytest.approx(0.08)}
+    assert {r.vintage: r.mob_3_loss for r in develop.vintage_features(c, prof).collect()} == {"2016Q3": pytest.approx(0.03), "2017Q1": pytest.approx(0.07)}
+    assert {r.vintage: r.mature for r in develop.curve_maturity(c).collect()} == {"2016Q3": False, "2017Q1": True}
+
+
+def test_focus_quarters_of_later_vintages(spark):
+    # Made up for the test: a quarter after the reporting date keeps its forecast.
+    focus = spark.createDataFrame([(D(2025, 1, 1),), (D(2024, 10, 1),)], "vintage_quarter date")
+    library = spark.createDataFrame([("700-749", "weibull", "cumulative", 0.1, 20.0, 1.0, 0.9, 0.01, 50, "ok")],
+                                    "segment string, model string, target string, alpha double, beta double, gamma double, "
+                                    "r_squared double, rmse double, n_points int, status string")
+    assert {r.vintage_quarter for r in curves_of.focus_vintage_forecast(focus, library).collect()} == {D(2025, 1, 1), D(2024, 10, 1)}
+
+
+def test_updates_empty_a_year_and_survive_a_stop(spark, tmp_path):
+    # Made up for the test: every row of the 2019 loan is deleted; a write that was cut short lies beside the panel.
+    rows = [(i, D(y, 1, 1), D(y, 1 + m, 1), m, 700, 100.0, 0, 0.0, 90.0) for i, y in (("A", 2019), ("B", 2020)) for m in range(3)]
+    panel.ingest_panel(spark, raw(spark, rows), str(tmp_path))
+    path = str(tmp_path / "panel")
+    cut = tmp_path / "panel_versions" / "000002" / "vintage_year=2019"
+    cut.mkdir(parents=True)
+    feed = spark.createDataFrame([(m, "A", m, D(2019, 1 + m, 1), "delete", None, None, None, dt.datetime(2025, 1, 1)) for m in range(3)],
+                                 "update_id bigint, loan_id string, seasoning_month int, report_date date, op string, charge_off_flag int, "
+                                 "charge_off_amount double, outstanding_balance double, received_at timestamp")
+    assert panel.read_clean_panel(spark, path).count() == 6
+    merged = updates.apply_updates(spark, path, feed, str(tmp_path / "work"))
+    assert [r.loan_id for r in merged.collect()] == ["B"] * 3
+
+
+def test_ensemble_has_as_many_points_as_its_members(spark):
+    # Made up for the test: two vintages share their cumulative loss at every month.
+    t = spark.createDataFrame([("700-749", D(2019, q, 1), m, 0.05 * (1 - 2.0 ** (-m / 9))) for q in (1, 4) for m in range(6, 40)],
+                              "fico_band string, vintage_date date, seasoning_month int, cgco double")
+    points = {r.model: r.n_points for r in runs.cumulative_fits(t).collect()}
+    assert set(points.values()) == {68} and "ensemble" in points

@@ -169,13 +169,16 @@ def test_noiseless_curves_are_recovered(model, a, b, c, bounds):
 def test_generators_are_seeded_and_valid(spark):
     d = data_dir("sf0.001")
     cohorts, bands = generate.panel_profile(jobs.panel(spark, d), "2024-12-01")
-    g1 = generate.generate_panel(spark, cohorts, bands, seed=3, complete=True)
-    g2 = generate.generate_panel(spark, cohorts, bands, seed=3, complete=True)
+    g1 = generate.generate_panel(cohorts, bands, seed=3, complete=True)
+    g2 = generate.generate_panel(cohorts, bands, seed=3, complete=True)
     assert g1.exceptAll(g2).count() == 0
     assert clean_panel(g1.withColumn("product", F.lit("card")).withColumn(
         "received_at", F.current_timestamp())).count() == g1.count()
     loans = g1.select("loan_id").distinct().count()
     assert loans == cohorts.agg(F.sum("loans")).first()[0]
-    book = generate.generate_loans(spark, 2000, seed=1)
-    share = book.filter(F.col("charge_off_date").isNotNull()).count() / 2000
+    profile = generate.book_profile(jobs._book(spark, d))
+    book = generate.generate_loans(profile, seed=1)
+    size = book.select("loan_id").distinct().count()
+    assert size == profile.agg(F.sum("n")).first()[0]
+    share = book.filter(F.col("charge_off_date").isNotNull()).count() / size
     assert 0.15 < share < 0.25
