@@ -155,8 +155,8 @@ def _own_text(node: Node) -> str:
 
 
 def induce(pages: list[str]) -> list[str]:
-    """Texts of aligned nodes that stay the same over at least AGREE pages and vary on none."""
-    trees = [parse(p) for p in dict.fromkeys(pages)]
+    """Texts of aligned nodes that are the same on at least AGREE pages and on two thirds of all."""
+    trees = sorted((parse(p) for p in dict.fromkeys(pages)), key=lambda t: -len(t.children))
     if len(trees) < AGREE:
         return []
     same: dict[int, tuple[Node, int]] = {}
@@ -165,7 +165,7 @@ def induce(pages: list[str]) -> list[str]:
             text = _own_text(a)
             if text and text == _own_text(b):
                 same[id(a)] = (a, same.get(id(a), (a, 0))[1] + 1)
-    return list(dict.fromkeys(_own_text(a) for a, n in same.values() if n == len(trees) - 1))[:TEXTS]
+    return list(dict.fromkeys(_own_text(a) for a, n in same.values() if n + 1 >= max(AGREE, len(trees) * 2 / 3)))[:TEXTS]
 
 
 def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
@@ -185,7 +185,7 @@ def host_of(url: F.Column) -> F.Column:
 def wrappers(pages: DataFrame) -> DataFrame:
     """host and the template texts learned from a few of its pages, for hosts that have any."""
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    sample = (pages.where("html is not null").select(host_of(F.col("url")).alias("host"), "page_id", "html")
+    sample = (pages.where("trim(html) <> ''").select(host_of(F.col("url")).alias("host"), "page_id", "html")
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:

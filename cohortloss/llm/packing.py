@@ -34,24 +34,29 @@ PIECE_DDL = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, seq
              "token_ids binary")
 
 
-def best_cuts(at: np.ndarray, penalty: np.ndarray, size: int) -> list[int]:
+def best_cuts(at: np.ndarray, penalty: np.ndarray, size: int, open_end: bool = False) -> list[int]:
     """Positions of the cheapest windows over ascending cut candidates; the first and last are always cuts.
 
-    No two neighbouring candidates may be more than ``size`` apart.
+    No two neighbouring candidates may be more than ``size`` apart.  With an ``open_end`` the last window's
+    padding is free.
     """
     cuts, fees = at.tolist(), penalty.tolist()
     came = [0] * len(cuts)
-    queue: deque[tuple[int, int, int]] = deque([(cuts[0], cuts[0], 0)])  # (cost + position, position, candidate)
+    values = [cuts[0]] * len(cuts)  # cost + position
+    queue: deque[tuple[int, int, int]] = deque([(cuts[0], cuts[0], 0)])  # (value, position, candidate)
     for j in range(1, len(cuts)):
         here = cuts[j]
         while here - queue[0][1] > size:
             queue.popleft()
         best, _, came[j] = queue[0]
-        value = best + size + fees[j]
+        values[j] = value = best + size + fees[j]
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, here, j))
     out, j = [cuts[-1]], len(cuts) - 1
+    if open_end and j:
+        within = range(int(np.searchsorted(at, cuts[-1] - size)), j)
+        came[j] = min(within, key=lambda i: (values[i] - cuts[i], i))
     while j:
         j = came[j]
         out.append(cuts[j])
@@ -94,7 +99,7 @@ class _Stream:
             return
         ids = np.concatenate(self.ids)
         starts = np.array([max(0, at) for _, at, _ in self.docs])
-        cuts = best_cuts(*candidates(ids, starts, self.encoder.sentence_ends), self.size)
+        cuts = best_cuts(*candidates(ids, starts, self.encoder.sentence_ends), self.size, open_end=True)
         if last:  # a window as long as a power of two needs no padding
             rest = cuts.pop() - cuts[-1]
             for k in range(rest.bit_length() - 1, -1, -1):

@@ -149,7 +149,7 @@ def test_best_cuts_match_brute_force():
 
 def test_packed_tokens_come_back(docs, rows):
     whole = Tokenizer.from_file(TOKENIZER)
-    pieces = packing.pack(docs, TOKENIZER, size=256).collect()
+    pieces = packing.pack(docs, TOKENIZER, size=1024).collect()
     per_doc, windows = {}, {}
     for p in pieces:
         per_doc.setdefault(p.doc_id, []).append((p.start, p))
@@ -160,10 +160,10 @@ def test_packed_tokens_come_back(docs, rows):
         assert all(p.doc_tokens == len(ids) // 4 for _, p in per_doc[i])
     for parts in windows.values():
         ends = [0, *np.cumsum([n for _, n in sorted(parts)]).tolist()]
-        assert [at for at, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 256
+        assert [at for at, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 1024
     tokens = sum(p.length for p in pieces)
-    padded = sum(n if n & (n - 1) == 0 else 256 for n in (sum(x for _, x in parts) for parts in windows.values()))
-    assert padded < 1.1 * tokens
+    padded = sum(n if n & (n - 1) == 0 else 1024 for n in (sum(x for _, x in parts) for parts in windows.values()))
+    assert padded < 1.1 * tokens  # a cut inside a sentence costs more than a few padded tokens
 
 
 def test_fingerprints(docs, rows, spark):
