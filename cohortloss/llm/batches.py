@@ -24,14 +24,12 @@ def slices(batch: pa.RecordBatch, column: int, size: int = TEXT_BYTES) -> Iterat
 
 
 def kept[T](key: str, make: Callable[[], T]) -> T:
-    """A value that the worker process makes once and keeps for its later tasks; a new key of the same kind replaces it.
+    """A value that the worker process makes once and keeps for its later tasks, until one with another key takes its place.
 
     This package's code travels with every task, so a global of its own would start afresh each time.
-    ``key`` is `kind:detail`.
     """
-    store = sys.modules.setdefault("_cohortloss_kept", types.ModuleType("_cohortloss_kept")).__dict__
-    kind = key.partition(":")[0]
-    if store.get(kind, ("",))[0] != key:
-        store.pop(kind, None)
-        store[kind] = (key, make())
-    return store[kind][1]
+    store = sys.modules.setdefault("_cohortloss_kept", types.ModuleType("_cohortloss_kept"))
+    if getattr(store, "key", None) != key:
+        store.key = store.value = None
+        store.value, store.key = make(), key
+    return store.value

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces a worker remembers, about 200 bytes each; after that it starts afresh.
-KEPT_PIECES = 300_000
+KEPT_PIECES = 200_000
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-&(-/:-@\[-`{-~]"  # marks: all ASCII punctuation but the apostrophe
 _PLAIN = f"^(?P<word>{_LETTERS}*)(?P<marks>{_MARKS}*)$"
 
