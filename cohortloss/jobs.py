@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloss.operators import book, curves, develop, events, fit, forecast, generate, loans, ml, patterns, prepare
-from cohortloss.operators import scenarios, warehouse
+from cohortloss.operators import monitor, scenarios, warehouse
 from cohortloss.plans import runs
 from cohortloss.operators import triangle as tri
 from cohortloss.sources import loan_book, updates
@@ -634,3 +634,40 @@ def sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime loss under curve shocks, band mixes and stress factors."""
     return runs.sensitivity(_plan(spark, base_dir), read_table(spark, base_dir, "band_mixes"),
                             read_table(spark, base_dir, "stress_factors"), _chosen(spark, base_dir))
+
+
+# --- watching a book --------------------------------------------------------
+
+def segment_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triangle per product and band, over first-month and over all originated principal."""
+    return monitor.segment_triangle(panel(spark, base_dir))
+
+
+def loan_book_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triangle of the one-row-per-loan book, to compare with the servicing panel."""
+    return monitor.loan_book_triangle(book.loans_to_panel(_book(spark, base_dir), keep=("fico_score",)))
+
+
+def vintage_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cohort's loss to date against earlier vintages of its band at the same age."""
+    return monitor.vintage_watch(_triangle(spark, base_dir))
+
+
+def default_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of loans not yet charged off by age and band, loans observed for a short time included."""
+    return monitor.default_survival(_book(spark, base_dir))
+
+
+def mix_stress_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly loss of every band mix under every stress factor."""
+    return monitor.mix_stress_schedule(read_table(spark, base_dir, "band_mixes"), read_table(spark, base_dir, "stress_factors"), _library(spark, base_dir))
+
+
+def r_squared_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which curve family fits which band, as a table of R²."""
+    return monitor.r_squared_matrix(_library(spark, base_dir))
+
+
+def offending_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every out-of-range value of the tapes per rule, with the rows that carry it."""
+    return panel_source.offending_values(read_table(spark, base_dir, "loan_months"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cohortloss.functions.dates import month_index, month_range, plus_months
 
 
-def loans_to_panel(book: DataFrame) -> DataFrame:
+def loans_to_panel(book: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Expand each loan to monthly rows 0..its last report month with straight-line amortisation.
 
     A loan is flagged from its charge-off month on, books its loss in that
-    month and has zero balance from then.
+    month and has zero balance from then.  ``keep`` names further columns to copy.
     """
     m = F.col("seasoning_month")
     last = month_index(F.col("max_report_date"), F.col("vintage_date"))
@@ -28,7 +28,7 @@ def loans_to_panel(book: DataFrame) -> DataFrame:
         F.when(charged, F.lit(1)).otherwise(F.lit(0)).alias("charge_off_flag"),
         F.when(F.col("_k").isNotNull() & (m == F.col("_k")), F.coalesce(F.col("charge_off_amount"), F.lit(0.0)))
         .otherwise(F.lit(0.0)).alias("charge_off_amount"),
-        F.when(charged, F.lit(0.0)).otherwise(balance).alias("outstanding_balance"))
+        F.when(charged, F.lit(0.0)).otherwise(balance).alias("outstanding_balance"), *keep)
 
 
 def loan_cgco_curve(book: DataFrame, group: str = "product", horizon: int = 60) -> DataFrame:

@@ -78,6 +78,25 @@ def rule_violation_counts(raw: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(rule_checks())}, {stack}) as (rule, violations)")
 
 
+def offending_values(raw: DataFrame) -> DataFrame:
+    """Every distinct value that breaks a rule, with the number of rows that carry it."""
+    columns = {"score_range": "fico_score", "flag_value": "charge_off_flag", "negative_month": "seasoning_month",
+               "principal_not_positive": "loan_amount", "negative_charge_off": "charge_off_amount"}
+    broken = F.array(*[F.when(cond, F.struct(F.lit(name).alias("rule"), F.col(columns[name]).cast("double").alias("value")))
+                       for name, cond in rule_checks() if name in columns])
+    rows = nan_to_null(raw).select(F.explode(F.array_compact(broken)).alias("b"))
+    return rows.groupBy("b.rule", "b.value").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def require_valid(raw: DataFrame) -> DataFrame:
+    """``raw`` itself if it breaks no rule, else ``ValueError`` with each broken rule and its first values."""
+    worst = offending_values(raw).groupBy("rule").agg(
+        F.sum("row_count").alias("rows"), F.slice(F.array_sort(F.collect_set("value")), 1, 5).alias("values")).orderBy("rule").collect()
+    if worst:
+        raise ValueError("; ".join(f"{r.rule}: {r.rows} rows, such as {', '.join(f'{v:g}' for v in r['values'])}" for r in worst))
+    return raw
+
+
 # Deterministic order among rows of one loan and month: latest arrival first,
 # then a fixed order over the values so that ties resolve the same way everywhere.
 def _latest_first() -> list[Column]:

@@ -7,13 +7,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloss import jobs
 from cohortloss.functions.bands import band_of
-from cohortloss.operators import book, develop, events, forecast, loans, prepare, warehouse
+from cohortloss.operators import book, develop, events, forecast, loans, monitor, prepare, warehouse
 from cohortloss.operators import curves as curves_of
 from cohortloss.operators import triangle as tri
 from cohortloss.plans import runs
 from cohortloss.sources import panel, updates
 from cohortloss.sources.panel import clean_panel
+from tests.conftest import data_dir
 
 D = dt.date
 RAW_SCHEMA = ("loan_id string, vintage_date date, report_date date, seasoning_month int, fico_score int, "
@@ -213,3 +215,39 @@ def test_ensemble_has_as_many_points_as_its_members(spark):
                               "fico_band string, vintage_date date, seasoning_month int, cgco double")
     points = {r.model: r.n_points for r in runs.cumulative_fits(t).collect()}
     assert set(points.values()) == {68} and "ensemble" in points
+
+
+def test_loan_book_triangle_by_hand(spark):
+    # Made up for the test: two loans of one month, one of them lost in its second month.
+    b = spark.createDataFrame([
+        ("S", D(2021, 1, 15), 1200.0, D(2021, 3, 15), None, None, 705, 12, None, "x"),
+        ("T", D(2021, 1, 3), 600.0, D(2021, 3, 3), D(2021, 2, 1), 300.0, 749, 12, None, "x"),
+    ], BOOK_SCHEMA)
+    rows = {r.seasoning_month: r for r in monitor.loan_book_triangle(book.loans_to_panel(b, keep=("fico_score",))).collect()}
+    assert {r.vintage_date for r in rows.values()} == {D(2021, 1, 1)} and {r.loan_count for r in rows.values()} == {2}
+    assert [rows[m].cgco for m in range(3)] == [0.0, pytest.approx(1 / 6), pytest.approx(1 / 6)]
+    assert rows[1].charge_off_rate == pytest.approx(300 / 1100)
+
+
+def test_originated_principal_counts_late_loans(spark):
+    # Made up for the test: the second loan of the cohort is first seen in month 1.
+    v = D(2020, 1, 1)
+    rows = [("A", v, v, 0, 710, 100.0, 0, 0.0, 100.0), ("A", v, D(2020, 2, 1), 1, 710, 100.0, 1, 50.0, 0.0), ("B", v, D(2020, 2, 1), 1, 720, 300.0, 0, 0.0, 300.0)]
+    last = {r.seasoning_month: r for r in monitor.segment_triangle(clean_panel(raw(spark, rows)).fillna("card", ["product"])).collect()}[1]
+    assert (last.cgco, last.originated_principal, last.cgco_originated) == (0.5, 400.0, 0.125)
+
+
+def test_stressed_mix_matches_the_horizon_loss(spark):
+    d = data_dir("sf0.001")
+    at_60 = {r.scenario: r.cgco_60 for r in jobs.mix_cgco_at_horizon(spark, d).collect()}
+    rows = jobs.mix_stress_schedule(spark, d).where("month = 60").join(jobs.read_table(spark, d, "stress_factors").withColumnRenamed("scenario", "stress"), "stress").collect()
+    assert rows and all(r.cum_loss == pytest.approx(r.factor * at_60[r.mix]) for r in rows)
+
+
+def test_strict_validation_names_the_values(spark):
+    # Made up for the test: one impossible score on two rows.
+    v = D(2020, 1, 1)
+    bad = raw(spark, [("A", v, v, 0, 299, 100.0, 0, 0.0, 1.0), ("B", v, v, 0, 299, 100.0, 0, 0.0, 1.0)])
+    with pytest.raises(ValueError, match="score_range: 2 rows, such as 299"):
+        panel.require_valid(bad)
+    assert panel.require_valid(bad.withColumn("fico_score", F.lit(700))).count() == 2
