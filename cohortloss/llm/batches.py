@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -13,6 +15,13 @@ import pyarrow.compute as pc
 TEXT_BYTES = 4 << 20
 
 
+def release() -> None:
+    """Give freed memory back to the system; allocators keep it otherwise, and many workers share a machine."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # not every C library can trim
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: int, size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about ``size`` bytes in a text column; a longer text stands alone."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -21,6 +30,7 @@ def slices(batch: pa.RecordBatch, column: int, size: int = TEXT_BYTES) -> Iterat
         b = max(a + 1, int(np.searchsorted(sizes, (sizes[a - 1] if a else 0) + size, "right")))
         yield batch.slice(a, b - a)
         a = b
+    release()
 
 
 def kept[T](key: str, make: Callable[[], T]) -> T:

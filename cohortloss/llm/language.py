@@ -23,8 +23,8 @@ from cohortloss.llm.batches import kept, slices
 
 UNKNOWN = "und"
 #: The labelled sample per language: rows, and characters of each.
-ROWS, CHARS = 80, 500
-KEPT_WORDS = 200_000
+ROWS, CHARS = 50, 400
+KEPT_WORDS = 500_000
 
 
 class SuffixAutomaton:

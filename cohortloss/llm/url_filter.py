@@ -43,23 +43,24 @@ def _key(host: str, path: str) -> bytes:
     return f"{host}{path}".encode("utf-8", "surrogatepass")
 
 
+PARTS = ("digest", "start", "text", "verdict", "lengths")
+
+
 class DigestArray:
-    """Sorted digests with the strings and verdicts behind them, read from a folder through memory maps."""
+    """Sorted digests with the strings and verdicts behind them, read through memory maps of a file each."""
 
-    def __init__(self, path: str):
-        stored = {name: np.load(os.path.join(path, f"{name}.npy"), mmap_mode="r") for name in ("digest", "start", "text", "verdict", "lengths")}
+    def __init__(self, files: dict[str, str]):
+        stored = {name: np.load(path, mmap_mode="r") for name, path in files.items()}
         self.digest, self.start, self.text, self.verdict = (stored[k] for k in ("digest", "start", "text", "verdict"))
         self.lengths = stored["lengths"].tolist()
 
     @staticmethod
-    def write(path: str, rules: list[tuple[str, str, str]]) -> None:
-        """Store (host, path, verdict) rules."""
+    def arrays(rules: list[tuple[str, str, str]]) -> dict[str, np.ndarray]:
+        """What the files hold for (host, path, verdict) rules, by PARTS."""
         keys = sorted((xxhash.xxh64_intdigest(_key(host, part)), _key(host, part), verdict == BLOCK) for host, part, verdict in rules)
-        np.save(os.path.join(path, "digest.npy"), np.array([k[0] for k in keys], np.uint64))
-        np.save(os.path.join(path, "start.npy"), np.cumsum([0, *(len(k[1]) for k in keys)]))
-        np.save(os.path.join(path, "text.npy"), np.frombuffer(b"".join(k[1] for k in keys), np.uint8))
-        np.save(os.path.join(path, "verdict.npy"), np.array([k[2] for k in keys], bool))
-        np.save(os.path.join(path, "lengths.npy"), np.array(sorted({len(part) for _, part, _ in rules}), np.int64))
+        return {"digest": np.array([k[0] for k in keys], np.uint64), "start": np.cumsum([0, *(len(k[1]) for k in keys)]),
+                "text": np.frombuffer(b"".join(k[1] for k in keys), np.uint8), "verdict": np.array([k[2] for k in keys], bool),
+                "lengths": np.array(sorted({len(part) for _, part, _ in rules}), np.int64)}
 
     def probes(self, host: str, path: str) -> list[bytes]:
         """Keys that would cover a URL, the longest first."""
@@ -93,14 +94,14 @@ class DigestArray:
         return found
 
 
-def share_rules(spark: SparkSession, rules: list[tuple[str, str, str]]) -> list[str]:
-    """Write a digest array and hand its files to every executor; returns their names."""
-    folder, mark = tempfile.mkdtemp(prefix="url-rules-"), uuid.uuid4().hex[:12]
-    path = os.path.join(folder, f"url-rules-{mark}")
-    os.mkdir(path)
-    DigestArray.write(path, rules)
-    spark.sparkContext.addFile(path, recursive=True)
-    return os.path.basename(path)
+def share_rules(spark: SparkSession, rules: list[tuple[str, str, str]]) -> str:
+    """Hand the files of a digest array to every executor; returns the start of their names."""
+    folder, mark = tempfile.mkdtemp(prefix="url-rules-"), f"url-rules-{uuid.uuid4().hex[:12]}"
+    for name, values in DigestArray.arrays(rules).items():
+        path = os.path.join(folder, f"{mark}-{name}.npy")
+        np.save(path, values)
+        spark.sparkContext.addFile(path)
+    return mark
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], default: str = ALLOW) -> DataFrame:
@@ -114,7 +115,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], default: st
     name = share_rules(pages.sparkSession, rules)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = kept(f"rules:{name}", lambda: DigestArray(SparkFiles.get(name)))
+        stored = kept(f"rules:{name}", lambda: DigestArray({part: SparkFiles.get(f"{name}-{part}.npy") for part in PARTS}))
         for batch in batches:
             urls = [split_url(u) for u in batch.column(1).to_pylist()]
             found = stored.judge(urls)
