@@ -21,22 +21,31 @@ from pyspark.sql import functions as F
 
 FAMILIES = ("weibull", "lognormal", "gompertz", "linear")
 
-# Abramowitz and Stegun 26.2.17 coefficients for the standard normal CDF
-# (absolute error below 7.5e-8): p, then b1..b5.
-_AS_P = 0.2316419
-_AS_B = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+# Standard normal lower tail to double precision: exp(-z^2/2) times a quotient of two polynomials,
+# highest power first, up to TAIL_FROM, and a continued fraction beyond it.
+TAIL_ABOVE = (0.0352624965998911, 0.700383064443688, 6.37396220353165, 33.912866078383, 112.079291497871,
+              221.213596169931, 220.206867912376)
+TAIL_BELOW = (0.0883883476483184, 1.75566716318264, 16.064177579207, 86.7807322029461, 296.564248779674,
+              637.333633378831, 793.826512519948, 440.413735824752)
+TAIL_FROM = 7.07106781186547
+
+
+def _polynomial(factors: tuple[float, ...], x: Column) -> Column:
+    out = F.lit(factors[0])
+    for factor in factors[1:]:
+        out = out * x + F.lit(factor)
+    return out
 
 
 def normal_cdf(z: Column) -> Column:
-    """Standard normal CDF of a column (Abramowitz and Stegun 26.2.17)."""
-    az = F.abs(z)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(_AS_P) * az)
-    poly = F.lit(0.0)
-    for b in reversed(_AS_B):
-        poly = (poly + F.lit(b)) * t
-    density = F.exp(-az * az / 2.0) / F.lit(math.sqrt(2.0 * math.pi))
-    upper = F.lit(1.0) - density * poly
-    return F.when(z.isNull(), F.lit(None).cast("double")).when(z >= 0, upper).otherwise(F.lit(1.0) - upper)
+    """Standard normal CDF of a column; the lower tail is computed directly, not as a difference from 1."""
+    x = F.abs(z)
+    fraction = x + 0.65
+    for k in (4.0, 3.0, 2.0, 1.0):
+        fraction = x + F.lit(k) / fraction
+    tail = F.exp(-x * x / 2.0) * F.when(x < TAIL_FROM, _polynomial(TAIL_ABOVE, x) / _polynomial(TAIL_BELOW, x)).otherwise(
+        F.lit(1.0 / math.sqrt(2.0 * math.pi)) / fraction)
+    return F.when(z > 0, F.lit(1.0) - tail).otherwise(tail)
 
 
 def weibull_cdf(x: Column, scale: Column, shape: Column) -> Column:

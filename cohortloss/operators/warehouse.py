@@ -65,14 +65,13 @@ def recent_triangle(raw: DataFrame, as_of: str = "2024-12-01", years: int = 5) -
 
 def band_mix_exposure(raw: DataFrame) -> DataFrame:
     """Band mix with exposure summed over every loan-month row and distinct loans."""
-    rows = base_rows(raw)
-    cells = rows.groupBy("vintage_date", "fico_band").agg(
-        F.count_distinct("loan_id").alias("loan_count"),
-        F.sum("loan_amount").alias("total_exposure"))
-    vintages = rows.groupBy("vintage_date").agg(
-        F.sum("loan_amount").alias("vintage_exposure"),
-        F.count_distinct("loan_id").alias("vintage_loans"))
-    out = cells.join(vintages, "vintage_date")
+    # One pass over the tape: loans per vintage and band, then per vintage, each counted without a distinct count.
+    loans = base_rows(raw).groupBy("vintage_date", "loan_id", "fico_band").agg(F.sum("loan_amount").alias("exposure"))
+    first = F.row_number().over(Window.partitionBy("vintage_date", "loan_id").orderBy("fico_band")) == 1
+    cells = loans.withColumn("_first", first & F.col("loan_id").isNotNull()).groupBy("vintage_date", "fico_band").agg(
+        F.count("loan_id").alias("loan_count"), F.sum("exposure").alias("total_exposure"), F.count_if("_first").alias("_loans"))
+    whole = Window.partitionBy("vintage_date")
+    out = cells.withColumns({"vintage_exposure": F.sum("total_exposure").over(whole), "vintage_loans": F.sum("_loans").over(whole)})
     return out.select(
         "vintage_date", "fico_band", "loan_count", "total_exposure", "vintage_exposure", "vintage_loans",
         _zero_guard(F.col("total_exposure"), F.col("vintage_exposure")).alias("amount_pct"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortloss import jobs
-from cohortloss.functions.curves import np_shape
+from cohortloss.functions.curves import normal_cdf, np_shape
 from cohortloss.functions.lsq import fit_family
 from cohortloss.operators import develop, generate, prepare, scenarios
 from cohortloss.operators import triangle as tri
@@ -182,3 +183,8 @@ def test_generators_are_seeded_and_valid(spark):
     assert size == profile.agg(F.sum("n")).first()[0]
     share = book.filter(F.col("charge_off_date").isNotNull()).count() / size
     assert 0.15 < share < 0.25
+
+
+def test_normal_cdf_in_both_tails(spark):
+    rows = spark.createDataFrame([(k / 10 - 12,) for k in range(241)], "z double").select("z", normal_cdf(F.col("z")).alias("p")).collect()
+    assert all(r.p == pytest.approx(0.5 * math.erfc(-r.z / math.sqrt(2)), rel=1e-7, abs=0) for r in rows)
