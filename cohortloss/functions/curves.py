@@ -70,14 +70,15 @@ def curve_value(model: Column | str, x: Column, a: Column, b: Column, c: Column)
 
 
 def np_normal_cdf(z: np.ndarray) -> np.ndarray:
-    """Vectorised standard normal CDF (same approximation as ``normal_cdf``)."""
-    az = np.abs(z)
-    t = 1.0 / (1.0 + _AS_P * az)
-    poly = np.zeros_like(az)
-    for b in reversed(_AS_B):
-        poly = (poly + b) * t
-    upper = 1.0 - np.exp(-az * az / 2.0) / math.sqrt(2.0 * math.pi) * poly
-    return np.where(z >= 0, upper, 1.0 - upper)
+    """Vectorised standard normal CDF (same formula as ``normal_cdf``)."""
+    x = np.abs(z)
+    fraction = x + 0.65
+    for k in (4.0, 3.0, 2.0, 1.0):
+        fraction = x + k / fraction
+    near = np.minimum(x, TAIL_FROM)  # keeps the polynomials finite where the fraction is used
+    quotient = np.polyval(TAIL_ABOVE, near) / np.polyval(TAIL_BELOW, near)
+    tail = np.exp(-x * x / 2.0) * np.where(x < TAIL_FROM, quotient, 1.0 / math.sqrt(2.0 * math.pi) / fraction)
+    return np.where(z > 0, 1.0 - tail, tail)
 
 
 def np_shape(model: str, x: np.ndarray, b, c) -> np.ndarray:
