@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloss.functions.bands import BANDS
 from cohortloss.functions.curves import curve_value, weibull_cdf
-from cohortloss.functions.dates import month_range, quarter_start
+from cohortloss.functions.dates import month_range
 
 # Preference among equally good monthly-rate families.
 TIE_ORDER = ["weibull", "lognormal", "gompertz"]

@@ -87,12 +87,6 @@ def portfolio_quality_trend(panel: DataFrame) -> DataFrame:
                       _ratio(F.col("_weighted"), F.col("graded_principal")).alias("avg_risk_grade"))
 
 
-def _with_first_row_flag(panel: DataFrame, keys: list[str]) -> DataFrame:
-    """Flag each group's earliest-month row; groups are single loans, never cohorts."""
-    w = Window.partitionBy(*keys).orderBy("seasoning_month")
-    return panel.withColumn("_first", F.row_number().over(w) == 1)
-
-
 def data_summary(panel: DataFrame) -> DataFrame:
     """One-row profile of the panel."""
     per_loan = panel.groupBy("loan_id").agg(
