@@ -36,12 +36,17 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 #: A block that starts inside one of these ends it, as browsers do.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
-#: Words in class, id or role that name a part of the page other than the article.
-PARTS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|overlay|menu|nav\w*|"
-                   r"breadcrumbs?|header|masthead|footer|sidebar|side|widget|aside|related|recommend\w*|comments?|discussion|replies|disqus|respond|"
-                   r"share|sharing|social|subscribe|newsletter|signup|login|search|pagination|pager|tags?|complementary|contentinfo|alert)(?:$|[\s_-])", re.I)
+#: Elements that hold the page's text: neither they nor what they lie in is ever left out.
+BODY = {"body", "main", "article"}
+_WORD = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|gdpr|popup|modal|overlay|menu|nav[a-z]*|breadcrumbs?|header|masthead|"
+         r"footer|sidebar|side|widget|aside|related|recommend\w*|comments?|discussion|replies|disqus|respond|share|sharing|social|subscribe|"
+         r"newsletter|signup|login|search|pagination|pager|tags?|complementary|contentinfo|alert)")
+#: Whole class names, ids or roles that name a part of the page other than the article: one of the words, with words for its
+#: position or shape at most.  `site-header` is such a part; `has-sidebar` and `post-header` are not.
+PARTS = re.compile(rf"(?:(?:site|main|top|bottom|left|right|primary|secondary|global|mobile)[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|bar|block|box|area|wrap|wrapper|"
+                   r"container|inner|list|links?|items?|slot|unit|buttons?|icons?|form|posts?|articles?|top|bottom|left|right|\d+))*", re.I)
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _SPACE = re.compile(r"\s+")
 
 
@@ -50,6 +55,7 @@ class Node:
     tag: str
     label: str = ""  # tag with its class, which tells siblings apart
     chrome: bool = False
+    holds: bool = False  # a body, main or article element
     children: list = field(default_factory=list)  # nodes and texts in page order
 
 
@@ -81,10 +87,15 @@ def parse(page: str) -> Node:
                 if stack[depth].tag not in INLINE:
                     break
         names = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(m[3])} if m[3] else {}
-        words = " ".join(names.get(k, "") for k in ("class", "id", "role"))
+        words = " ".join(names.get(k, "") for k in ("class", "id", "role")).split()
         hidden = "hidden" in names or names.get("aria-hidden") == "true"
-        node = Node(tag, f"{tag}.{names.get('class', '')}", tag in CHROME or hidden or bool(words.strip() and PARTS.search(words)))
+        node = Node(tag, f"{tag}.{names.get('class', '')}", tag not in BODY and (tag in CHROME or hidden or any(map(PARTS.fullmatch, words))))
         stack[-1].children.append(node)
+        if tag in BODY:
+            for above in reversed(stack):
+                if above.holds or above.tag == "template":  # a template's content is not shown
+                    break
+                above.chrome, above.holds = False, True
         if tag in RAW:
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)

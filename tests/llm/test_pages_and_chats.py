@@ -26,6 +26,16 @@ def test_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_articles_survive_ordinary_markup():
+    # Made-up pages: markup that mentions hiding or a side part without being one.
+    whole = ['<body class="has-sidebar no-header">{}</body>', '<div style="overflow:hidden" title="not hidden" data-role="menu">{}</div>', "<body hidden><p>{}</body>",
+             '<div class="sidebar"><article>{}</article></div>', '<div class="post tag-news"><div class="post-header">{}</div></div>', "<head><title>t</title><body>{}",
+             '<nav><a href="/">Home</a><main class="widget">{}</main></nav>', "<article class='related'>{}</article>"]
+    assert [html_text.main_text(w.format("the text")) for w in whole] == ["the text"] * len(whole)
+    parts = ["<p hidden>", '<p aria-hidden="true">', '<p class="x site-header">', "<p id=comments>", '<p role="complementary">', '<p class="ad-slot-2">', "<p class='related-posts'>"]
+    assert [html_text.main_text(f"{p}no</p><p>yes</p>") for p in parts] == ["yes"] * len(parts)
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x", "block")]
     expected = {"http://Shop.Example.NET/en/1?q": ("shop.example.net", "/en/1", "example.net/en/", "allow"), "https://a.example.net/en/xy": ("a.example.net", "/en/xy", "a.example.net/en/x", "block"),
