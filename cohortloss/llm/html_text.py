@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -166,7 +167,7 @@ def _own_text(node: Node) -> str:
 
 
 def induce(pages: list[str]) -> list[str]:
-    """Texts of aligned nodes that are the same on at least AGREE pages and on two thirds of all."""
+    """Places and texts, as ``spot`` writes them, of aligned nodes that are the same on at least AGREE pages and on two thirds of all."""
     trees = sorted((parse(p) for p in dict.fromkeys(pages)), key=lambda t: -len(t.children))
     if len(trees) < AGREE:
         return []
@@ -176,17 +177,24 @@ def induce(pages: list[str]) -> list[str]:
             text = _own_text(a)
             if text and text == _own_text(b):
                 same[id(a)] = (a, same.get(id(a), (a, 0))[1] + 1)
-    return list(dict.fromkeys(_own_text(a) for a, n in same.values() if n + 1 >= max(AGREE, len(trees) * 2 / 3)))[:TEXTS]
+    texts = {_own_text(a) for a, n in same.values() if n + 1 >= max(AGREE, len(trees) * 2 / 3)}
+    pages_with = Counter(s for tree in trees for s in {spot(place, text) for place, text, article in blocks(tree) if text in texts and not article})
+    return [s for s, n in pages_with.items() if n >= max(AGREE, len(trees) * 2 / 3)][:TEXTS]
+
+
+def spot(place: str, text: str) -> str:
+    """A text at its place in the tree."""
+    return f"{place}\n{text}"
 
 
 def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
     """The page's content blocks joined by single spaces.
 
-    Where the page marks an article, blocks outside it are dropped.
+    Where the page marks an article, that article is the text, whole.  Elsewhere blocks go that the template has at the same place.
     """
-    found = [b for b in blocks(parse(page)) if b[1] not in template]
-    marked = any(b[2] for b in found)
-    return " ".join(text for _, text, article in found if article or not marked)
+    found = blocks(parse(page))
+    marked = any(article for _, _, article in found)
+    return " ".join(text for place, text, article in found if (article if marked else spot(place, text) not in template))
 
 
 def host_of(url: F.Column) -> F.Column:

@@ -36,6 +36,16 @@ def test_articles_survive_ordinary_markup():
     assert [html_text.main_text(f"{p}no</p><p>yes</p>") for p in parts] == ["yes"] * len(parts)
 
 
+def test_template_texts_go_only_at_their_place(spark):
+    # Made-up pages of one host: near copies of an article, and a line of the template that one page also quotes.
+    shared = "<p>a passage that most pages share</p>"
+    rows = [(i, "http://a.example.org/", f"<article>{shared}<p>end {i}</p></article>") for i in range(6)]
+    rows += [(10 + i, "http://b.example.org/", f"<div class=top>Read our terms</div><div class=post>text {i}</div>") for i in range(5)]
+    rows += [(15, "http://b.example.org/", "<div class=top>Read our terms</div><div class=post>Read our terms</div>")]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == ({i: f"a passage that most pages share end {i}" for i in range(6)} | {10 + i: f"text {i}" for i in range(5)} | {15: "Read our terms"})
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x", "block")]
     expected = {"http://Shop.Example.NET/en/1?q": ("shop.example.net", "/en/1", "example.net/en/", "allow"), "https://a.example.net/en/xy": ("a.example.net", "/en/xy", "a.example.net/en/x", "block"),
