@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from the same template.  A few pages per host are parsed to DOM trees and aligned by simple
-tree matching, which finds the largest common tree that keeps the order of siblings.  An aligned node whose
-text is the same on every page is template; a slot whose text varies may be content.  Menus, adverts and
-footers vary as well, so a slot also has to lie outside elements whose tag or class names such a part.
+Pages of one host come from a few templates.  Every page is parsed to a DOM tree, and its texts are laid over those of the
+host's other pages by their place, the path of tags and classes that leads to them.  A text that most pages with such a
+place have there is template; a place whose text varies may be content.  Menus, adverts and footers vary as well, so content
+also has to lie outside elements whose tag or class names such a part.
 What is learned, the template texts by their place in the tree, is a small table with a row per host, and every page is
 then read with its host's wrapper.
 """
@@ -12,22 +12,19 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloss.llm.batches import slices
 from cohortloss.sources.tables import stored_table
 
-#: Distinct pages per host that a wrapper is learned from, and how many must agree on a template text.
-SAMPLE, AGREE = 6, 3
-#: Template texts kept per host, the first in page order; a page template has far fewer.
-TEXTS = 500
+#: Distinct pages that must agree on a template text, and their least share of the host's pages that have its place.
+AGREE, SHARE = 3, 2 / 3
 HIDDEN = {"script", "style", "noscript", "template", "iframe", "svg", "object", "canvas", "head", "select", "textarea", "button"}
 CHROME = HIDDEN | {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
@@ -139,55 +136,12 @@ def blocks(root: Node) -> list[tuple[str, str, bool]]:
     return out
 
 
-def match(one: Node, other: Node) -> list[tuple[Node, Node]]:
-    """Aligned nodes of two trees by simple tree matching: roots are equal, and siblings keep their order."""
-    if one.label != other.label:
-        return []
-    left = [c for c in one.children if isinstance(c, Node)]
-    right = [c for c in other.children if isinstance(c, Node)]
-    best: list[list[tuple[int, tuple]]] = [[(0, ())] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, a in enumerate(left, 1):
-        for j, b in enumerate(right, 1):
-            pairs = match(a, b) if a.label == b.label else []
-            options = [best[i - 1][j], best[i][j - 1]]
-            if pairs:
-                size, before = best[i - 1][j - 1]
-                options.append((size + len(pairs), (before, pairs)))
-            best[i][j] = max(options, key=lambda x: x[0])
-    out, chain = [(one, other)], best[-1][-1][1]
-    while chain:
-        chain, pairs = chain
-        out += pairs
-    return out
-
-
-def _own_text(node: Node) -> str:
-    return _SPACE.sub(" ", html.unescape("".join(c if isinstance(c, str) else " " if c.tag == "br" else "".join(x for x in c.children if isinstance(x, str))
-                                                 for c in node.children if isinstance(c, str) or c.tag in INLINE))).strip()
-
-
-def induce(pages: list[str]) -> list[str]:
-    """Places and texts, as ``spot`` writes them, of aligned nodes that are the same on at least AGREE pages and on two thirds of all."""
-    trees = sorted((parse(p) for p in dict.fromkeys(pages)), key=lambda t: -len(t.children))
-    if len(trees) < AGREE:
-        return []
-    same: dict[int, tuple[Node, int]] = {}
-    for other in trees[1:]:
-        for a, b in match(trees[0], other):
-            text = _own_text(a)
-            if text and text == _own_text(b):
-                same[id(a)] = (a, same.get(id(a), (a, 0))[1] + 1)
-    texts = {_own_text(a) for a, n in same.values() if n + 1 >= max(AGREE, len(trees) * 2 / 3)}
-    pages_with = Counter(s for tree in trees for s in {spot(place, text) for place, text, article in blocks(tree) if text in texts and not article})
-    return [s for s, n in pages_with.items() if n >= max(AGREE, len(trees) * 2 / 3)][:TEXTS]
-
+def spot(place: str, text: str = "") -> int:
+    """A 64-bit number for a text at its place in the tree, or for the place itself."""
+    return int.from_bytes(blake2b(f"{place}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
-def spot(place: str, text: str) -> str:
-    """A text at its place in the tree."""
-    return f"{place}\n{text}"
 
-
-def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
+def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The page's content blocks joined by single spaces.
 
     Where the page marks an article, that article is the text, whole.  Elsewhere blocks go that the template has at the same place.
@@ -202,15 +156,31 @@ def host_of(url: F.Column) -> F.Column:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """host and the template texts learned from a few of its pages, for hosts that have any."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    sample = (pages.where("trim(html) <> ''").select(host_of(F.col("url")).alias("host"), "page_id", "html")
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE))
-
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [group["host"].iloc[0]], "template": [induce(group.sort_values("n")["html"].tolist())]})
+    """host and its template texts, as ``spot`` numbers them, for hosts that have any.
 
-    return sample.groupBy("host").applyInPandas(learn, "host string, template array<string>").where(F.size("template") > 0)
+    All distinct pages count, each once.  Texts inside marked articles are never template.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 2):
+                rows, places, spots = [], [], []
+                for row, page in enumerate(part.column(2).to_pylist()):
+                    outside = {(place, text) for place, text, article in blocks(parse(page)) if not article}
+                    found = [(spot(place), spot(place, text)) for place, text in outside]
+                    found += [(place, place) for place in {place for place, _ in found}]
+                    rows += [row] * len(found)
+                    places += [place for place, _ in found]
+                    spots += [at for _, at in found]
+                rows = pa.array(rows, pa.int64())
+                yield pa.record_batch([part.column(0).take(rows), part.column(1).take(rows), pa.array(places, pa.int64()), pa.array(spots, pa.int64())],
+                                      ["host", "page", "place", "spot"])
+
+    texts = pages.where("trim(html) <> ''").select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), F.col("html").cast("string"))
+    found = texts.mapInArrow(read, "host string, page bigint, place bigint, spot bigint").distinct()
+    counts = stored_table(pages.sparkSession, found.groupBy("host", "place", "spot").agg(F.count("*").alias("n")).where(F.col("n") >= AGREE), "page-spots")
+    places = counts.where("spot = place").select("host", "place", F.col("n").alias("pages"))
+    common = counts.where("spot <> place").join(places, ["host", "place"]).where(F.col("n") >= SHARE * F.col("pages"))
+    return common.groupBy("host").agg(F.collect_list("spot").alias("template"))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -46,6 +46,15 @@ def test_template_texts_go_only_at_their_place(spark):
     assert got == ({i: f"a passage that most pages share end {i}" for i in range(6)} | {10 + i: f"text {i}" for i in range(5)} | {15: "Read our terms"})
 
 
+def test_every_layout_of_a_host_counts(spark):
+    # Made-up pages of one host: many copies of one page, a common layout and a rare one, each with a line of its own.
+    rows = [(i, "http://a.example.org/", "<div class=x>Old copy</div>") for i in range(40)]
+    rows += [(100 + i, "http://a.example.org/", f"<div class=common>Terms</div><p>text {i}</p>") for i in range(60)]
+    rows += [(200 + i, "http://a.example.org/", f"<div class=rare>Notes</div><p>text {i}</p>") for i in range(4)]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == ({i: "Old copy" for i in range(40)} | {100 + i: f"text {i}" for i in range(60)} | {200 + i: f"text {i}" for i in range(4)})
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x", "block")]
     expected = {"http://Shop.Example.NET/en/1?q": ("shop.example.net", "/en/1", "example.net/en/", "allow"), "https://a.example.net/en/xy": ("a.example.net", "/en/xy", "a.example.net/en/x", "block"),
