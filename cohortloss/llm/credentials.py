@@ -2,6 +2,7 @@
 
 Patterns find candidate credentials.  Whether one is live can't be told from its text, but from who has it: a
 value that many owners carry was copied from documentation, while one that stays with its owner is likely a real key.
+A documentation example may also fill the repositories of a single owner, far more of them than share a real key.
 So the hashes of all candidates are counted over the whole corpus by distinct repository and owner.
 
 Everything here is a Spark expression or join: a text is never handed to Python.
@@ -19,8 +20,8 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 KINDS = [("assign", ASSIGN, 1, 12), ("access", "AKIA[A-Z0-9]{14,}", 0, 18), ("hex", "[0-9a-f]{16,}", 0, 16)]
 #: Long runs that mix digits with letters; they count only if their value stays with its owner.
 LOOSE = ("loose", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{24,}", 0, 24)
-#: A value with as many owners is a copied example.
-COMMON_OWNERS = 3
+#: A value with as many owners, or in as many repositories, is a copied example.
+COMMON_OWNERS, COMMON_REPOSITORIES = 3, 10
 
 _SPANS = "array<struct<start:int,rank:int,stop:int,value:bigint>>"
 
@@ -56,7 +57,7 @@ def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
 
     doc_id; n_assign, n_access, n_hex; base (the spans of these kinds as kind:start:stop, in order of start, then
     kind); spans (all, with loose runs that no other span overlaps and whose value is not a common example); n_live
-    and n_examples, the spans whose value stays with few owners and with many.  Each document is a repository;
+    and n_examples, the spans whose value stays with few owners and repositories and those whose value doesn't.  Each document is a repository;
     a null ``owner`` is one owner.  A null text counts as empty.  Repeated rows are each returned; an empty
     table gives an empty result.
     """
@@ -67,9 +68,10 @@ def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
     found = stored_table(docs.sparkSession, found.withColumn("loose", apart), "candidates")
 
     each = found.select("row", "doc_id", "owner", F.explode(F.concat("base", "loose")).alias("span")).select("*", "span.value")
-    owners = each.groupBy("value", "owner").agg(F.count("*").alias("spans")).groupBy("value").agg(F.count("*").alias("owners"))
+    repositories = each.select("value", "owner", "doc_id").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    owners = repositories.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     owners = stored_table(docs.sparkSession, owners, "owners")
-    judged = each.join(owners, "value").withColumn("live", F.col("owners") < COMMON_OWNERS)
+    judged = each.join(owners, "value").withColumn("live", (F.col("owners") < COMMON_OWNERS) & (F.col("repositories") < COMMON_REPOSITORIES))
     keep = F.col("live") | (F.col("span.rank") < len(KINDS))
     by_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.when(keep, F.col("span")))).alias("spans"),
                                        F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_examples"))

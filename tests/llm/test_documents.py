@@ -192,6 +192,15 @@ def test_credentials_match_python_patterns(spark):
     assert "loose" in got[8].spans and not any("loose" in got[i].spans for i in (5, 6, 7)) and got[5].n_examples == 1
 
 
+def test_examples_of_one_owner_are_not_live(spark):
+    # Made-up values, never valid: an example in many documents of one owner, and a key in a few, one of which repeats it.
+    example, key = "tok-5f0e2d9c1b7a48_example-99x", "only-here-1234567890-abcdef-zz"
+    rows = [(i, f"run {example} now", "docs") for i in range(30)] + [(100 + i, f"use {key} " * 8, "docs") for i in range(2)]
+    got = {r.doc_id: r for r in credentials.scan(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert all((got[i].n_live, got[i].n_examples, got[i].spans) == (0, 1, "") for i in range(30))
+    assert all((got[i].n_live, got[i].n_examples) == (8, 0) for i in (100, 101))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_join.near_groups(none).count() == 0
