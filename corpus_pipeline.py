@@ -15,9 +15,9 @@ from cohortloss.sources.tables import read_table, stored_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
+    """Documents with the language of their text in place of their label; texts that are null or have no letter go."""
     judged = language.identify(docs, language.training_sample(docs))
-    return judged.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return judged.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

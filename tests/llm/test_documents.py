@@ -211,6 +211,16 @@ def test_empty_tables(spark, docs):
     assert credentials.scan(none).count() == 0
 
 
+def test_pipeline_sets_languages(spark, docs, rows):
+    # Labels taken away or made wrong for the test.
+    label = F.when(F.col("doc_id") % 10 == 1, None).when(F.col("doc_id") == 3, "en").otherwise(F.col("lang"))
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs.withColumn("lang", label), "").collect()}
+    known = {i: lang for i, text, lang, *_ in rows if i % 10 == 1 and text and len(text) > 200}
+    assert sum(got[i] == lang for i, lang in known.items()) >= 0.9 * len(known) > 3
+    unlabelled = corpus_pipeline.identify_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert unlabelled.count() == len(got) == len(rows) - 4
+
+
 def test_pipeline_stages(spark, docs, rows):
     kept, sizes = docs.select("doc_id", "text", "lang", "source", "n_chars"), [len(rows)]
     for _, stage in corpus_pipeline.STAGES[:-1]:
