@@ -11,6 +11,7 @@ once, and the whole of every text can be parsed.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,62 +24,77 @@ from cohortloss.llm.batches import kept, slices
 
 UNKNOWN = "und"
 #: The labelled sample per language: rows, and characters of each.
-ROWS, CHARS = 50, 400
+ROWS, CHARS = 160, 600
 KEPT_WORDS = 500_000
 
 
 class SuffixAutomaton:
-    """The smallest automaton that accepts the substrings of a text, as a list of transitions per state."""
+    """The smallest automaton that accepts the substrings of a text.
+
+    Most states have a single transition, so the first of each state stands in flat arrays and only further ones in dictionaries.
+    """
 
     def __init__(self, text: str):
-        self.next: list[dict[str, int]] = [{}]
+        steps = self._build(text)
+        self.start = steps[0]
+        self.chars = "".join(next(iter(s), "\0") for s in steps)
+        self.to = array("i", (next(iter(s.values()), -1) for s in steps))
+        self.more = {i: s for i, s in enumerate(steps) if len(s) > 1}
+
+    @staticmethod
+    def _build(text: str) -> list[dict[str, int]]:
+        """Transitions per state."""
+        steps: list[dict[str, int]] = [{}]
         link, length, last = [-1], [0], 0
         for ch in text:
-            new = len(self.next)
-            self.next.append({})
+            new = len(steps)
+            steps.append({})
             length.append(length[last] + 1)
             link.append(0)
             at = last
-            while at != -1 and ch not in self.next[at]:
-                self.next[at][ch] = new
+            while at != -1 and ch not in steps[at]:
+                steps[at][ch] = new
                 at = link[at]
             if at != -1:
-                old = self.next[at][ch]
+                old = steps[at][ch]
                 if length[old] == length[at] + 1:
                     link[new] = old
                 else:
-                    copy = len(self.next)
-                    self.next.append(self.next[old].copy())
+                    copy = len(steps)
+                    steps.append(steps[old].copy())
                     length.append(length[at] + 1)
                     link.append(link[old])
                     link[old] = link[new] = copy
-                    while at != -1 and self.next[at].get(ch) == old:
-                        self.next[at][ch] = copy
+                    while at != -1 and steps[at].get(ch) == old:
+                        steps[at][ch] = copy
                         at = link[at]
             last = new
+        return steps
 
     def phrases(self, text: str) -> int:
         """How many longest-match phrases cover a text; an unknown character is a phrase of its own."""
-        count, state, steps = 0, self.next[0], self.next
+        count, state, chars, to, more = 0, 0, self.chars, self.to, self.more
         for ch in text:
-            to = state.get(ch)
-            if to is None:
+            if chars[state] == ch and ch != "\0":
+                state = to[state]
+                continue
+            after = more[state].get(ch) if state in more else None
+            if after is None:
                 count += 1
-                to = steps[0].get(ch)
-                state = steps[to] if to is not None else steps[0]
-            else:
-                state = steps[to]
+                after = self.start.get(ch, 0)
+            state = after
         return count + 1
 
 
 def training_sample(docs: DataFrame, rows: int = ROWS, chars: int = CHARS) -> dict[str, str]:
-    """Bounded labelled text per language: the first ``chars`` characters of ``rows`` documents.
+    """Bounded labelled text per language: the first ``chars`` characters of ``rows`` documents, no two of them equal.
 
     Documents are taken in the order of a hash of their id.  Rows without text or label are passed over.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "part")
+    order = Window.partitionBy("lang").orderBy("at", "part")
     picked = (usable.select("lang", "doc_id", F.substring("text", 1, chars).alias("part"))
+              .groupBy("lang", "part").agg(F.min(F.xxhash64("doc_id")).alias("at"))
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows))
     out: dict[str, list[str]] = {}
     for r in sorted(picked.collect(), key=lambda r: (r.lang, r.n)):
@@ -96,7 +112,8 @@ class Parser:
 
     def __init__(self, sample: dict[str, str]):
         self.langs = sorted(sample)
-        self.automata = [SuffixAutomaton(_words(sample[lang])) for lang in self.langs]
+        # Phrases never cross a blank, so a word that comes again adds nothing.
+        self.automata = [SuffixAutomaton(f" {' '.join(dict.fromkeys(_words(sample[lang]).split()))} ") for lang in self.langs]
         self._forget()
 
     def _forget(self) -> None:

@@ -102,6 +102,14 @@ def test_language_on_held_out_rows(docs, rows):
     assert all(0 <= r.score <= 1 for r in everything.values()) and "digest" in judged.columns
 
 
+def test_language_sample_has_no_copies(spark):
+    # Made-up texts: one stands in most documents.
+    texts = ["the same text again"] * 500 + [f"text {'abcdefghij'[i]}" for i in range(10)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    sample = language.training_sample(docs, rows=11)["en"]
+    assert all(t in sample for t in texts) and sample.count("same") == 1
+
+
 def test_suffix_automaton_finds_longest_phrases():
     text = "abracadabra arbiter"
     automaton = language.SuffixAutomaton(text)
