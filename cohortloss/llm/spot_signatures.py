@@ -2,8 +2,8 @@
 
 A signature is a short chain of content words that follows a common word.  Common words spread evenly over prose
 and are rare in menus, tables and code, so the set of a text's signatures stands for its prose.  Two sets can only be as
-similar as their lengths are, so sets are partitioned by length, and a pair from partitions too far apart is settled
-without a look at its members.
+similar as their lengths are, so a pair whose lengths are too far apart is settled without a look at its members.
+Sets can also be partitioned by length, so that a search only has to compare neighbouring partitions.
 
 Everything here is a Spark expression: a text is never handed to Python.
 """
