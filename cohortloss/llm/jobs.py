@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloss.llm import credentials, exact_dedup, html_text, language, mixing, near_join, packing, url_filter
+from cohortloss.llm import credentials, decontamination, exact_dedup, html_text, language, mixing, near_join, packing, token_alignment, url_filter
 from cohortloss.sources.tables import read_table
 
 #: Token weights of the mixture; categories not named weigh 1.
@@ -16,9 +16,9 @@ WEIGHTS = {"domain": {"long-form": 3.0, "article": 2.0, "snippet": 1.0}, "lang":
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
-def tokenizer_file() -> str:
-    """The tokenizer that sequences are packed with, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names; sequences are packed with the default one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mixture_levels() -> dict[str, F.Column]:
@@ -71,3 +71,18 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
     pieces = packing.pack(read_table(spark, base_dir, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    docs = token_alignment.align(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"),
+                                 keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return docs.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents repeat passages of the benchmark, and of which items."""
+    found = decontamination.find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["words"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), "spans")
