@@ -29,6 +29,8 @@ from cohortloss.sources.tables import stored_table
 
 #: Runs of text that a worker remembers, about 250 bytes each; after that it starts afresh.
 KEPT_RUNS = 250_000
+#: Bytes of text that are matched at a time.
+TEXT_BYTES = 2 << 20
 #: Token ends per piece of a merge.
 PIECE_ENDS = 1 << 16
 #: Links of one group that are written out one by one; a larger group is counted by distinct tokens.
@@ -267,7 +269,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str, keep_groups: Callable[[
         pools = kept(f"pools:{byte_level}:{pieces}", lambda: Pools(byte_level, pieces))
         number = itertools.count(TaskContext.get().partitionId() << 33)
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, TEXT_BYTES):
                 if len(part):
                     yield from _align(pools, part.column(0), part.column(1), next(number))
 
