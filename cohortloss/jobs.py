@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloss.operators import book, curves, develop, events, fit, forecast, generate, loans, ml, patterns, prepare
-from cohortloss.operators import monitor, scenarios, warehouse
+from cohortloss.operators import monitor, reconcile, reserves, scenarios, warehouse
 from cohortloss.plans import runs
 from cohortloss.operators import triangle as tri
-from cohortloss.sources import loan_book, updates
+from cohortloss.sources import loan_book, restate, updates
 from cohortloss.sources import panel as panel_source
 from cohortloss.sources.panel import clean_panel
 from cohortloss.sources.tables import job_dir, read_table, stored_table
@@ -671,3 +671,30 @@ def r_squared_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def offending_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every out-of-range value of the tapes per rule, with the rows that carry it."""
     return panel_source.offending_values(read_table(spark, base_dir, "loan_months"))
+
+
+# --- reserves, reconciliation and restatement -------------------------------
+
+def expected_credit_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loss still expected on every open loan, per band and stress scenario."""
+    return reserves.expected_credit_loss(panel(spark, base_dir), _chosen(spark, base_dir), read_table(spark, base_dir, "stress_factors"), "2024-12-01")
+
+
+def cgco_grid_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vintage x every sixth month grid of CGCO: observed cells, then forecasts."""
+    t = _triangle(spark, base_dir)
+    return curves.cgco_grid_forecast(tri.cgco_matrix(t), tri.latest_cgco(t), _library(spark, base_dir))
+
+
+def cgco_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cohort's loss ratios and default counts under every definition in use."""
+    return reconcile.cgco_reconciliation(panel(spark, base_dir))
+
+
+def triangle_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store panel and triangle, apply the correction feed to both, and report the cohorts it touches."""
+    work = job_dir(spark, "triangle_restatement")
+    panel_path, triangle_path = os.path.join(work, "panel"), os.path.join(work, "triangle")
+    stored = panel_source.ingest_panel(spark, read_table(spark, base_dir, "loan_months"), work)
+    restate.store_triangle(spark, tri.vintage_triangle(stored), triangle_path)
+    return restate.restate_triangle(spark, panel_path, triangle_path, read_table(spark, base_dir, "panel_updates"), os.path.join(work, "merge"))

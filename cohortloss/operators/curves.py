@@ -150,3 +150,22 @@ def single_point_projection(latest: DataFrame, library: DataFrame) -> DataFrame:
     return j.select("vintage_date", "fico_band", F.col("t").cast("int").alias("t"), "observed",
                     cdf.alias("cdf_t")).withColumn(
         "ultimate", F.when(F.col("cdf_t") == 0, F.lit(0.0)).otherwise(F.col("observed") / F.col("cdf_t")))
+
+
+def cgco_grid_forecast(matrix: DataFrame, latest: DataFrame, library: DataFrame, interval: int = 6, max_month: int = 96) -> DataFrame:
+    """The vintage by month grid of CGCO, completed with forecasts behind each vintage's last month.
+
+    ``matrix`` holds the observed cells and ``latest`` each cohort's last month and CGCO.  Every band goes on from its own last point along
+    its cumulative Weibull curve; the grid shows the plain mean of the bands that have both.
+    """
+    def at(month):
+        return F.col("alpha") * weibull_cdf(month.cast("double"), F.col("beta"), F.col("gamma"))
+
+    bands = latest.withColumn("_seen", F.max("last_month").over(Window.partitionBy("vintage_date")))
+    bands = bands.where("cgco is not null").join(cumulative_weibull(library), "fico_band")
+    months = F.filter(F.sequence(F.lit(interval), F.lit(max_month), F.lit(interval)), lambda m: m > F.col("_seen"))
+    ahead = bands.withColumn("seasoning_month", F.explode(months))
+    value = F.col("cgco") + at(F.col("seasoning_month")) - at(F.col("last_month"))
+    forecast = ahead.groupBy("vintage_date", "seasoning_month").agg(F.count(F.lit(1)).alias("band_count"), F.round(F.avg(value), 10).alias("mean_cgco"))
+    columns = ["vintage_date", "seasoning_month", "is_forecast", "band_count", "mean_cgco"]
+    return matrix.withColumn("is_forecast", F.lit(False)).select(columns).union(forecast.withColumn("is_forecast", F.lit(True)).select(columns))

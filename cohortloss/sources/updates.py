@@ -60,7 +60,12 @@ def apply_updates(spark: SparkSession, panel_path: str, updates: DataFrame, work
     ``work_dir/quarantine``.
     """
     merged, unknown = merge_updates(read_clean_panel(spark, panel_path), updates)
-    unknown.write.mode("overwrite").parquet(os.path.join(work_dir, "quarantine"))
+    return write_merged(spark, merged, unknown, panel_path, os.path.join(work_dir, "quarantine"))
+
+
+def write_merged(spark: SparkSession, merged: DataFrame, unknown: DataFrame, panel_path: str, quarantine: str) -> DataFrame:
+    """Store what ``merge_updates`` returned: the updates for unknown loans, then the panel's next version."""
+    unknown.write.mode("overwrite").parquet(quarantine)
     (merged.withColumn("vintage_year", F.year("vintage_date")).write.partitionBy("vintage_year")
      .parquet(new_version(spark, panel_path)))
     return read_clean_panel(spark, panel_path)
