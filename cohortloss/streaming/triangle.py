@@ -1,39 +1,32 @@
 """The vintage triangle maintained continuously as servicing rows arrive.
 
-Arriving rows are validated like a tape: bad ids are dropped, and rule
-breakers go to a quarantine stream.  Accepted rows then meet a state store
-keyed by loan and month that holds the row currently winning there (latest
-received first, with the same tie order as the batch panel).  When a new
-row wins, the stateful step emits two signed contributions, minus the old
-winner and plus the new one, to the (vintage, band, month, report date) cell
-it lands in.  Late rows need no watermark: whenever a later arrival lands,
-it replaces the earlier one.
-
-Each micro-batch folds its contributions into a cell table whose size
-depends on vintages x bands x months, not on the number of loans.  The
-triangle is re-derived from those cells, so a batch costs its own rows plus
-the cells, however long the history.  Money sums are kept as decimals so that
-a replaced row cancels exactly.  Cell and triangle tables are written as
-one version folder per batch id; a replayed batch rewrites its own version
-from the one before it.  The checkpoint carries the state store and the
-source offsets across restarts.
+Arriving rows are validated like a tape: bad ids are dropped, and rule breakers go to a quarantine stream.  A streaming
+aggregate keyed by loan and month keeps every accepted row.  The row received last holds (latest received first, with the
+same tie order as the batch panel), so each row is in force from its arrival until another replaces it.  Late rows need
+no watermark: whenever one lands, the spans of its loan and month are set anew.
+
+A micro-batch turns the changed spans into signed sums per vintage, band, month, report date and month of arrival, and
+adds them to a table of such cells.  Its size depends on vintages, bands and months, not on the number of loans.
+Whatever is published comes from these cells, so a batch costs its own rows plus the cells, however long the history; and
+because cells know when each change arrived, they also give the triangle as it was known at any earlier month.
+
+Money sums are decimals, so that a replaced row cancels exactly.  Tables are written as one version per batch; a
+replayed batch rewrites its own version from the one before it.  The checkpoint carries the state and the source offsets
+across restarts.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import math
 import os
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cohortloss.functions.bands import band_of
+from cohortloss.functions.dates import month_start
 from cohortloss.operators.triangle import triangle_from_cells
 from cohortloss.sources.panel import PANEL_COLUMNS, split_panel
 
@@ -47,73 +40,63 @@ ORDER = [
     "loan_amount", "fico_score", "vintage_date", "interest_rate", "term", "fico_band", "risk_grade",
     "product",
 ]
-_DATES = {"report_date", "vintage_date"}
-_TIMESTAMPS = {"received_at"}
 
-CELL = ["vintage_date", "fico_band", "seasoning_month", "report_date"]
+CELL = ["vintage_date", "fico_band", "seasoning_month", "report_date", "arrival_month"]
 MONEY = "decimal(38,12)"
-_SIGNED_SCHEMA = ("vintage_date date, fico_band string, seasoning_month int, report_date date, sign int, "
-                  "loan_amount double, outstanding_balance double, charge_off_amount double")
-_SIGNED_COLUMNS = [part.split()[0] for part in _SIGNED_SCHEMA.split(", ")]
-_STATE_SCHEMA = "winner string"
+AMOUNTS = {"principal": "loan_amount", "balance": "outstanding_balance", "charge_off": "charge_off_amount"}
+COUNTS = ["rows", "received", "late"]
 
 
-def _value(column: str, v):
-    """A JSON-safe value that orders like the column: day and microsecond counts for dates and times."""
-    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if column in _DATES:
-        return pd.Timestamp(v).date().toordinal()
-    if column in _TIMESTAMPS:
-        return int(pd.Timestamp(v).value // 1000)
-    if isinstance(v, str):
-        return v
-    f = float(v)
-    return int(f) if column in ("charge_off_flag", "fico_score", "term", "risk_grade") else f
-
-
-def _rank(row: dict) -> tuple:
-    return tuple((0, 0) if row[c] is None else (1, row[c]) for c in ORDER)
-
-
-def _signed(row: dict, sign: int) -> dict:
-    day = row["report_date"]
-    return {
-        "vintage_date": dt.date.fromordinal(row["vintage_date"]), "fico_band": row["_band"],
-        "seasoning_month": row["seasoning_month"], "report_date": None if day is None else dt.date.fromordinal(day),
-        "sign": sign, "loan_amount": row["loan_amount"], "outstanding_balance": row["outstanding_balance"],
-        "charge_off_amount": row["charge_off_amount"],
-    }
-
-
-def _keep_latest(key, batches, state: GroupState):
-    """Per loan and month: compare arrivals with the stored winner; emit signed rows when it changes."""
-    best = None
-    for pdf in batches:
-        # One conversion per chunk; per-row dicts from pandas cost far more than the comparison.
-        at = {c: i for i, c in enumerate(pdf.columns)}
-        for rec in pdf.to_numpy(dtype=object):
-            row = {c: _value(c, rec[at[c]]) for c in ORDER}
-            row["seasoning_month"] = int(rec[at["seasoning_month"]])
-            row["_band"] = rec[at["_band"]]
-            if best is None or _rank(row) > _rank(best):
-                best = row
-    old = json.loads(state.get[0]) if state.exists else None
-    if best is None or (old is not None and _rank(best) <= _rank(old)):
-        return
-    rows = ([_signed(old, -1)] if old is not None else []) + [_signed(best, 1)]
-    state.update((json.dumps(best),))
-    yield pd.DataFrame(rows, columns=_SIGNED_COLUMNS)
-
-
-def signed_contributions(accepted: DataFrame) -> DataFrame:
-    """Stateful step over accepted rows: signed cell contributions of each change of winner."""
-    rows = accepted.withColumn("_band", F.coalesce(F.col("fico_band"), band_of(F.col("fico_score"))))
-    return rows.groupBy(*KEY).applyInPandasWithState(
-        _keep_latest, _SIGNED_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def _spans(rows: Column, sign: int) -> Column:
+    """Signed changes of a loan and month with these rows: each comes with its arrival and goes with the next one's."""
+    known = F.sort_array(F.array_distinct(rows))
+
+    def change(row: Column, by: Column, factor: int) -> Column:
+        return F.struct(F.lit(factor).alias("sign"), month_start(by["received_at"]).alias("arrival_month"), row.alias("row"), F.lit(0).alias("received"))
+
+    comes = F.transform(known, lambda row: change(row, row, sign))
+    goes = F.transform(known, lambda row, i: F.when(F.get(known, i + 1).isNotNull(), change(row, F.get(known, i + 1), -sign)))
+    return F.concat(comes, F.array_compact(goes))
+
+
+def cell_changes(accepted: DataFrame) -> DataFrame:
+    """Stateful step over accepted rows: the signed changes of every loan and month that a batch touches.
+
+    ``received`` is 1 for rows that the batch itself brought, repeats included; these have no sign.
+    """
+    kept = F.struct(F.struct(*ORDER).alias("row"), F.current_timestamp().alias("batch"))
+    loans = accepted.withColumn("kept", kept).groupBy(*KEY).agg(F.collect_list("kept").alias("kept"))
+    loans = loans.withColumn("now", F.array_max(F.transform("kept", lambda k: k["batch"])))
+    row = F.transform("kept", lambda k: k["row"])
+    before = F.transform(F.filter("kept", lambda k: k["batch"] < F.col("now")), lambda k: k["row"])
+    arrived = F.transform(F.filter("kept", lambda k: k["batch"] == F.col("now")), lambda k: F.struct(
+        F.lit(0).alias("sign"), month_start(k["row"]["received_at"]).alias("arrival_month"), k["row"].alias("row"), F.lit(1).alias("received")))
+    changes = loans.select("seasoning_month", "now", F.explode(F.concat(_spans(row, 1), _spans(before, -1), arrived)).alias("c"))
+    c = F.col("c.row")
+    return changes.select(
+        c["vintage_date"].alias("vintage_date"), F.coalesce(c["fico_band"], band_of(c["fico_score"])).alias("fico_band"), "seasoning_month",
+        c["report_date"].alias("report_date"), "c.arrival_month", "now", F.col("c.sign").alias("rows"), "c.received",
+        F.when(month_start(c["report_date"]) < F.col("c.arrival_month"), F.col("c.received")).otherwise(0).alias("late"),
+        # Negation keeps the decimal type exact; multiplying by the sign would widen it and cut its scale.
+        *[F.when(F.col("c.sign") > 0, c[source].cast(MONEY)).when(F.col("c.sign") < 0, -c[source].cast(MONEY)).alias(name) for name, source in AMOUNTS.items()])
+
+
+def add_up(changes: DataFrame) -> DataFrame:
+    """Changes or cells summed per cell; cells in which all has cancelled are dropped."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in COUNTS] + [F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in AMOUNTS]
+    out = changes.groupBy(*CELL).agg(*sums, F.max("now").alias("now"))
+    return out.where(" or ".join(f"{c} <> 0" for c in [*COUNTS, *AMOUNTS]))
+
+
+def triangle_of_cells(cells: DataFrame) -> DataFrame:
+    """The vintage triangle from the cell table."""
+    present = cells.groupBy(*CELL[:4]).agg(*[F.sum(c).alias(c) for c in ("rows", *AMOUNTS)]).where(F.col("rows") > 0)
+    return triangle_from_cells(present.groupBy(*CELL[:3]).agg(
+        F.min("report_date").alias("report_date"), F.sum("rows").alias("loan_count"), F.sum("principal").cast("double").alias("total_principal"),
+        F.sum("balance").cast("double").alias("total_balance"), F.sum("charge_off").cast("double").alias("total_charge_off")))
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the highest ``batch=`` version under ``path`` (below ``before`` if given), or None."""
     try:
         versions = spark.read.parquet(path)
@@ -127,64 +110,66 @@ def _latest_version(spark: SparkSession, path: str, before: int | None = None) -
     return versions.filter(F.col("batch") == last).drop("batch")
 
 
-def fold_cells(prev: DataFrame | None, signed: DataFrame) -> DataFrame:
-    """Cell table after adding signed contributions; cells left with no rows are dropped."""
-    def signed_money(c: str):
-        # Negation keeps the decimal type exact; multiplying by the sign would widen it and cut its scale.
-        v = F.coalesce(F.col(c).cast(MONEY), F.lit(0).cast(MONEY))
-        return F.sum(F.when(F.col("sign") > 0, v).otherwise(-v)).cast(MONEY)
-
-    delta = signed.groupBy(*CELL).agg(
-        F.sum("sign").cast("long").alias("rows"),
-        signed_money("loan_amount").alias("principal"),
-        signed_money("outstanding_balance").alias("balance"),
-        signed_money("charge_off_amount").alias("charge_off"))
-    both = delta if prev is None else prev.unionByName(delta)
-    return both.groupBy(*CELL).agg(
-        *[F.sum(c).cast(MONEY if c != "rows" else "long").alias(c)
-          for c in ["rows", "principal", "balance", "charge_off"]]).filter(F.col("rows") > 0)
-
-
-def triangle_of_cells(cells: DataFrame) -> DataFrame:
-    """The vintage triangle from the cell table."""
-    per_month = cells.groupBy("vintage_date", "fico_band", "seasoning_month").agg(
-        F.min("report_date").alias("report_date"),
-        F.sum("rows").alias("loan_count"),
-        F.sum("principal").cast("double").alias("total_principal"),
-        F.sum("balance").cast("double").alias("total_balance"),
-        F.sum("charge_off").cast("double").alias("total_charge_off"))
-    return triangle_from_cells(per_month)
+class _Versions:
+    """Writes one version of each table per batch and removes those of this run that no replay can need."""
 
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.out_dir, self.written = spark, out_dir, {}
 
-def _refresh(spark: SparkSession, signed: DataFrame, batch_id: int, out_dir: str) -> None:
-    cells_dir = os.path.join(out_dir, "cells")
-    cells = fold_cells(_latest_version(spark, cells_dir, before=batch_id), signed)
-    cells.write.mode("overwrite").parquet(os.path.join(cells_dir, f"batch={batch_id}"))
-    stored = spark.read.parquet(os.path.join(cells_dir, f"batch={batch_id}"))
-    triangle_of_cells(stored).write.mode("overwrite").parquet(os.path.join(out_dir, "triangle", f"batch={batch_id}"))
+    def write(self, df: DataFrame, table: str, batch: int) -> DataFrame:
+        path = os.path.join(self.out_dir, table, f"batch={batch}")
+        df.write.mode("overwrite").parquet(path)
+        mine = self.written.setdefault(table, [])
+        mine.append(path)
+        while len(mine) > 2:  # the last one, and the one before it that a replay would start from
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(mine.pop(0))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.parquet(path)
 
 
-def run_triangle_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
-                        checkpoint_dir: str, files_per_batch: int = 8) -> DataFrame:
-    """Process every file now in ``source_dir`` and return the triangle table.
+def run_panel_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, checkpoint_dir: str,
+                     table: str, publish: Callable[[DataFrame], DataFrame], files_per_batch: int = 8) -> DataFrame:
+    """Process every file now in ``source_dir``, publishing ``publish(cells)`` as ``table`` after each batch; returns it.
 
     ``trigger(availableNow=True)`` drains what has landed in bounded batches
     and stops; run it on a schedule, or switch the trigger to a processing
     time to keep it running.  Rejected rows are appended to
     ``out_dir/quarantine`` with their reason.
     """
+    versions = _Versions(spark, out_dir)
+
+    def refresh(changes: DataFrame, batch: int) -> None:
+        fresh = versions.write(add_up(changes), "changes", batch)
+        before = latest_version(spark, os.path.join(out_dir, "cells"), before=batch)
+        if before is not None:
+            # Batches are told apart by their start.
+            last, now = before.agg(F.max("now")).first()[0], fresh.agg(F.min("now")).first()[0]
+            if last is not None and now is not None and last >= now:
+                raise RuntimeError(f"the clock stands at {now}, before the last batch of {last}; start again when it has passed that time")
+        cells = versions.write(add_up(fresh if before is None else before.unionByName(fresh)), "cells", batch)
+        versions.write(publish(cells), table, batch)
+
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true").parquet(source_dir))
     accepted, rejected = split_panel(stream)
     quarantine = (rejected.writeStream.format("parquet").option("path", os.path.join(out_dir, "quarantine"))
                   .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine"))
                   .trigger(availableNow=True).start())
-    signed = signed_contributions(accepted.select(*PANEL_COLUMNS))
-    cells = (signed.writeStream.foreachBatch(lambda df, bid: _refresh(spark, df, bid, out_dir))
+    cells = (cell_changes(accepted.select(*PANEL_COLUMNS)).writeStream.outputMode("update").foreachBatch(refresh)
              .option("checkpointLocation", os.path.join(checkpoint_dir, "triangle"))
              .trigger(availableNow=True).start())
     cells.awaitTermination()
     quarantine.awaitTermination()
+    published = latest_version(spark, os.path.join(out_dir, table))
+    if published is None:
+        raise ValueError(f"no {table} has been published under {out_dir}")
+    return published
+
+
+def run_triangle_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
+                        checkpoint_dir: str, files_per_batch: int = 8) -> DataFrame:
+    """The vintage triangle over every file now in ``source_dir``, kept up to date batch by batch."""
+    run_panel_stream(spark, source_dir, schema, out_dir, checkpoint_dir, "triangle", triangle_of_cells, files_per_batch)
     return read_triangle(spark, out_dir)
 
 
@@ -193,7 +178,7 @@ def read_triangle(spark: SparkSession, out_dir: str) -> DataFrame:
     cols = ["vintage_date", "fico_band", "seasoning_month", "report_date", "risk_grade", "loan_count",
             "total_principal", "total_balance", "total_charge_off", "charge_off_rate",
             "cumulative_charge_off", "cgco", "avg_loan_size"]
-    latest = _latest_version(spark, os.path.join(out_dir, "triangle"))
+    latest = latest_version(spark, os.path.join(out_dir, "triangle"))
     if latest is None:
         raise ValueError(f"no triangle has been published under {out_dir}")
     return latest.select(*cols)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
+import uuid
 
 import numpy as np
 import pytest
@@ -20,6 +22,7 @@ from cohortloss.operators.develop import ar1_objective, solve_ar1
 from cohortloss.sources.panel import clean_panel, ingest_panel
 from cohortloss.sources.tables import read_table
 from cohortloss.sources.updates import apply_updates
+from cohortloss.streaming.late_rows import run_late_row_stream
 from cohortloss.streaming.triangle import run_triangle_stream
 from cohortloss.streaming.violations import count_violations, run_violation_stream
 from tests.conftest import assert_rows_match, data_dir
@@ -106,6 +109,24 @@ def test_stream_survives_restart(spark):
     assert_rows_match(result, [tuple(r) for r in expected.collect()], expected.columns, rel=1e-7)
 
 
+def test_late_rows_move_published_cells(spark):
+    # Made-up rows: a loss reported two months late, a balance restated later, and a repeated row.
+    v, at = dt.date(2020, 1, 1), [dt.datetime(2020, m, 9) for m in range(1, 6)]
+    rows = [("A", v, dt.date(2020, 1 + m, 1), m, 1000.0, 0, 0.0, 900.0 - m, at[m]) for m in (0, 1, 2)]
+    rows += [("B", v, dt.date(2020, 2, 1), 1, 1000.0, 1, 400.0, 0.0, at[3]), ("A", v, dt.date(2020, 2, 1), 1, 1000.0, 0, 0.0, 800.0, at[4]), ("A", v, dt.date(2020, 1, 1), 0, 1000.0, 0, 0.0, 900.0, at[0])]
+    raw = spark.createDataFrame([(a, b, c, d, 610, *rest) for a, b, c, d, *rest in rows], "loan_id string, vintage_date date, report_date date, seasoning_month int, fico_score int, "
+                                "loan_amount double, charge_off_flag int, charge_off_amount double, outstanding_balance double, received_at timestamp")
+    work = tempfile.mkdtemp(prefix="late-")
+    landing, out, ckpt = (os.path.join(work, n) for n in ("landing", "out", "ckpt"))
+    for part in (F.col("received_at") >= at[3], F.col("received_at") < at[3]):  # the later months land first
+        raw.where(part).repartition(2).write.parquet(os.path.join(landing, uuid.uuid4().hex))
+        got = run_late_row_stream(spark, landing, raw.schema, out, ckpt, files_per_batch=1)
+    months = [dt.date(2020, m, 1) for m in range(1, 6)]
+    assert [tuple(r) for r in got.orderBy("arrival_month").collect()] == [
+        (months[0], 2, 0, 0, 0, 0.0, 0.0, None), (months[1], 1, 0, 1, 0, 0.0, 0.0, 0.0), (months[2], 1, 0, 2, 0, 0.0, 0.0, 0.0),
+        (months[3], 1, 1, 3, 1, 0.0, 400.0, 0.4), (months[4], 1, 1, 3, 0, 99.0, 0.0, 0.0)]
+
+
 def test_violation_stream_equals_batch_count(spark):
     d = data_dir("odd")
     raw = read_table(spark, d, "loan_months")
