@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloss.functions.families import TIMING
 from cohortloss.operators import book, curves, develop, events, fit, forecast, generate, loans, ml, patterns, prepare
-from cohortloss.operators import monitor, reconcile, reserves, scenarios, warehouse
+from cohortloss.operators import families, monitor, reconcile, recoveries, reserves, rolls, scenarios, warehouse
 from cohortloss.plans import runs
 from cohortloss.operators import triangle as tri
 from cohortloss.sources import loan_book, restate, updates
@@ -698,3 +699,53 @@ def triangle_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = panel_source.ingest_panel(spark, read_table(spark, base_dir, "loan_months"), work)
     restate.store_triangle(spark, tri.vintage_triangle(stored), triangle_path)
     return restate.restate_triangle(spark, panel_path, triangle_path, read_table(spark, base_dir, "panel_updates"), os.path.join(work, "merge"))
+
+
+def balance_rollforward(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each band's balance goes from one month to the next."""
+    return reconcile.balance_rollforward(panel(spark, base_dir))
+
+
+# --- recoveries, arrears and repayment ---------------------------------------
+
+def net_loss_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vintage triangle after money collected on charged-off loans."""
+    p = panel(spark, base_dir)
+    return recoveries.net_loss_triangle(p, tri.vintage_triangle(p), read_table(spark, base_dir, "recoveries"))
+
+
+def recovery_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of charged-off money recovered by months since charge-off."""
+    return recoveries.recovery_curve(panel(spark, base_dir), read_table(spark, base_dir, "recoveries"))
+
+
+def _states(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rolls.loan_states(panel(spark, base_dir), read_table(spark, base_dir, "delinquencies"))
+
+
+def roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How loans move between current, late, charged off and gone from month to month."""
+    return rolls.roll_rates(_states(spark, base_dir), "2024-12-01")
+
+
+def roll_rate_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans per state in 2024 as projected by earlier roll rates, beside what happened."""
+    return rolls.roll_rate_forecast(stored_table(spark, _states(spark, base_dir), "loan-states"), "2023-12-01")
+
+
+def default_prepayment_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shares of loans defaulted, prepaid, matured and open by age and band."""
+    return monitor.default_prepayment_shares(_book(spark, base_dir), "2024-12-01")
+
+
+# --- further curve fits -------------------------------------------------------
+
+def fit_custom_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-parameter timing curves fitted to every cohort's cumulative loss."""
+    fits = families.fit_families(families.cohort_points(_triangle(spark, base_dir)), TIMING, tri.COHORT)
+    return fits.select(*tri.COHORT, "model", F.col("parameters")[0].alias("p1"), F.col("parameters")[1].alias("p2"), "n_points", "sse", "r_squared", "rmse")
+
+
+def fit_polynomial_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polynomial loss trends per band, with the degree that best predicts vintage years left out."""
+    return families.fit_polynomial_trend(_triangle(spark, base_dir))

@@ -67,18 +67,50 @@ def vintage_watch(triangle: DataFrame) -> DataFrame:
                          _ratio(F.col("cgco"), F.col("peer_cgco")).alias("relative_loss"))
 
 
+def _age(end, start):
+    """Months from start to end, at least 0; null if either date is."""
+    months = month_index(end, start)
+    return F.when(months.isNotNull(), F.greatest(F.lit(0), months))
+
+
+def _share_left(hazard, upto: Window):
+    """Running product of 1 - hazard; a hazard of 1 ends it at zero."""
+    return F.when(F.max(hazard).over(upto) >= 1, 0.0).otherwise(F.exp(F.sum(F.log(F.when(hazard < 1, 1 - hazard))).over(upto)))
+
+
 def default_survival(book: DataFrame) -> DataFrame:
     """Kaplan-Meier share of loans not yet charged off, per band and month with a default."""
     end = F.coalesce("charge_off_date", "max_report_date")
-    ended = book.select(band_of(F.col("fico_score")).alias("fico_band"), F.col("charge_off_date").isNotNull().alias("lost"),
-                        F.greatest(F.lit(0), month_index(end, F.col("vintage_date"))).alias("month"))
+    ended = book.select(band_of(F.col("fico_score")).alias("fico_band"), F.col("charge_off_date").isNotNull().alias("lost"), _age(end, F.col("vintage_date")).alias("month"))
     months = ended.where("month is not null").groupBy("fico_band", "month").agg(F.count(F.lit(1)).alias("_ended"), F.count_if("lost").alias("defaults"))
     onward = Window.partitionBy("fico_band").orderBy("month").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     rows = months.withColumn("at_risk", F.sum("_ended").over(onward)).where("defaults > 0").withColumn("hazard", F.col("defaults") / F.col("at_risk"))
-    # A product of survivals; a month in which every loan left defaults ends it at zero.
+    return rows.select("fico_band", F.col("month").cast("int").alias("month"), "at_risk", "defaults", "hazard",
+                       _share_left(F.col("hazard"), _running(["fico_band"], "month")).alias("survival"))
+
+
+def default_prepayment_shares(book: DataFrame, as_of: str) -> DataFrame:
+    """Shares of loans defaulted, prepaid, repaid at maturity and still open by age, per band.
+
+    Defaults and repayments compete: a loan that ends one way can't end the other.  A loan last reported before ``as_of`` without a charge-off
+    was repaid, early if its term wasn't over.  Loans still open leave the count at the age they have reached.
+    """
+    lost = F.col("charge_off_date").isNotNull()
+    month = _age(F.coalesce("charge_off_date", "max_report_date"), F.col("vintage_date"))
+    repaid = ~lost & (F.col("max_report_date") < F.lit(as_of).cast("date"))
+    loans = book.select(band_of(F.col("fico_score")).alias("fico_band"), month.alias("month"), lost.alias("lost"), repaid.alias("repaid"), "term").where("month is not null")
+    early = F.col("month") < F.col("term")
+    ends = {"defaults": F.col("lost"), "prepaid": F.col("repaid") & early, "matured": F.col("repaid") & ~early}
+    months = loans.groupBy("fico_band", "month").agg(F.count(F.lit(1)).alias("_all"), *[F.count_if(c).alias(name) for name, c in ends.items()])
+    onward = Window.partitionBy("fico_band").orderBy("month").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = months.withColumn("at_risk", F.sum("_all").over(onward)).withColumn("_ended", F.col("defaults") + F.col("prepaid") + F.col("matured")).where("_ended > 0")
     upto = _running(["fico_band"], "month")
-    survival = F.when(F.max("hazard").over(upto) >= 1, 0.0).otherwise(F.exp(F.sum(F.log(F.when(F.col("hazard") < 1, 1 - F.col("hazard")))).over(upto)))
-    return rows.select("fico_band", F.col("month").cast("int").alias("month"), "at_risk", "defaults", "hazard", survival.alias("survival"))
+    rows = rows.withColumn("_hazard", F.col("_ended") / F.col("at_risk")).withColumn("open_share", _share_left(F.col("_hazard"), upto))
+    before = F.lag("open_share", 1, 1.0).over(Window.partitionBy("fico_band").orderBy("month"))
+    rows = rows.withColumn("_before", before)
+    shares = [F.sum(F.col(name) / F.col("at_risk") * F.col("_before")).over(upto).alias(share)
+              for name, share in (("defaults", "default_share"), ("prepaid", "prepaid_share"), ("matured", "matured_share"))]
+    return rows.select("fico_band", F.col("month").cast("int").alias("month"), "at_risk", *ends, "open_share", *shares)
 
 
 def mix_stress_schedule(mixes: DataFrame, factors: DataFrame, library: DataFrame, months: int = 60) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "loan_months", "panel_updates", "loan_book", "loss_curves", "vintage_profiles",
+    "loan_months", "panel_updates", "loan_book", "loss_curves", "vintage_profiles", "delinquencies", "recoveries",
     "origination_plan", "band_mixes", "stress_factors", "curve_library",
 ]
 
