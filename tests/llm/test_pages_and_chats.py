@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 from cohortloss.llm import chat, html_text, url_filter
 
@@ -36,6 +37,48 @@ def test_articles_survive_ordinary_markup():
     assert [html_text.main_text(f"{p}no</p><p>yes</p>") for p in parts] == ["yes"] * len(parts)
 
 
+def test_an_article_element_is_a_hint():
+    # Made-up pages: the text outside an article beside a teaser, reader comments and adverts marked as articles, and a notice beside the article.
+    long = "the text of the page, longer than all the rest"
+    pages = [f'<div class="content">{long}</div><article class="card">Read this too</article>', f'<article>{long}</article><section id="comments"><article>{long} {long}</article></section>',
+             f'<article>{long}</article><article class="comment">{long} {long}</article>', f"<article>{long}</article><aside><article>{long} {long}</article></aside>",
+             f"<p>Our terms</p><article>{long}</article>", f'<div class="content">{long}</div><article class="comment">first!</article>']
+    assert [html_text.main_text(p) for p in pages] == [long] * len(pages)
+
+
+def test_plain_divs_are_told_apart_by_alignment(spark):
+    # Made-up pages of one host without any names: a menu, a varying number of boxes, the article and a footer.
+    rows = [(i, "http://plain.example.org/", "<div>Home News About</div>" + "<div><ul><li>Box</ul></div>" * (i % 3) + f"<div><h1>Title {i}</h1><p>Body {i}</p><p>End {i}</p></div><div>All rights reserved</div>", "x") for i in range(9)]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string, reference string")).collect()}
+    assert got == {i: f"Title {i} Body {i} End {i}" for i in range(9)}
+    assert html_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string").limit(0)).collect() == []
+
+
+def test_tree_matching_finds_the_most_pairs():
+    # Every pairing of two small random trees, tried one by one.
+    draw = random.Random(3)
+
+    def tree(depth: int) -> list:
+        labels = [draw.choice("abc") for _ in range(draw.randint(0, 3))] if depth else []
+        return [draw.choice("ab"), [[x, tree(depth - 1)[1]] for k, x in enumerate(labels) if not k or labels[k - 1] != x]]
+
+    def most(a: list, b: list) -> int:
+        def children(i: int, j: int) -> int:
+            if i == len(a[1]) or j == len(b[1]):
+                return 0
+            return max(children(i + 1, j), children(i, j + 1), most(a[1][i], b[1][j]) + children(i + 1, j + 1) if a[1][i][0] == b[1][j][0] else 0)
+        return 1 + children(0, 0)
+
+    def nodes(t: list) -> html_text.Node:
+        return html_text.Node("div", t[0], children=[nodes(c) for c in t[1]])
+
+    for _ in range(300):
+        a, b = tree(3), tree(3)
+        assert len(html_text.slots(nodes(a), html_text.read_tree(html_text.written(b)))) == most(a, b)
+    deep = html_text.written(html_text.skeleton(html_text.parse("<div>" * 3000 + "deep")))
+    assert html_text.main_text("<div>" * 3000 + "deep", reference=deep) == "deep"
+
+
 def test_template_texts_go_only_at_their_place(spark):
     # Made-up pages of one host: near copies of an article, and a line of the template that one page also quotes.
     shared = "<p>a passage that most pages share</p>"
