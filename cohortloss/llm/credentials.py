@@ -19,16 +19,18 @@ ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?(
 #: Kind, pattern, the group that holds the value, and the value's least length.  The order settles equal starts.
 KINDS = [("assign", ASSIGN, 1, 12), ("access", "AKIA[A-Z0-9]{14,}", 0, 18), ("hex", "[0-9a-f]{16,}", 0, 16)]
 #: Long runs that mix digits with letters; they count only if their value stays with its owner.
-LOOSE = ("loose", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{24,}", 0, 24)
+LOOSE = ("loose", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}", 0, 24)
 #: A value with as many owners, or in as many repositories, is a copied example.
 COMMON_OWNERS, COMMON_REPOSITORIES = 3, 10
 
 _SPANS = "array<struct<start:int,rank:int,stop:int,value:bigint>>"
 
 
-def spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
+def spans(text: Column, rank: int, pattern: str, group: int, least: int, mixed: bool = False) -> Column:
     """Leftmost non-overlapping matches in code points, with a hash of the value; too short values fall out.
 
+    ``mixed`` asks for values with both a digit and a letter.
+
     The pieces between the matches give the positions: a match starts behind all pieces and matches before it.
     """
     def places(found: Column) -> Column:
@@ -38,7 +40,10 @@ def spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Colu
             match, start = found[i], done["at"] + done["gaps"][i]
             stop = start + F.char_length(match)
             value = F.regexp_extract(match, pattern, group)
-            kept = F.when(F.char_length(value) >= least, F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.xxhash64(value).alias("value"))))
+            fits = F.char_length(value) >= least
+            if mixed:
+                fits &= value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+            kept = F.when(fits, F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.xxhash64(value).alias("value"))))
             return F.struct(stop.alias("at"), done["gaps"].alias("gaps"), F.concat(done["out"], F.coalesce(kept, F.array().cast(_SPANS))).alias("out"))
 
         begin = F.struct(F.lit(0).alias("at"), between.alias("gaps"), F.array().cast(_SPANS).alias("out"))
@@ -63,7 +68,7 @@ def scan(docs: DataFrame, owner: str = "source") -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.array_sort(F.concat(*(spans(text, i, *kind[1:]) for i, kind in enumerate(KINDS))))
-    found = docs.select("doc_id", F.col(owner).alias("owner"), F.monotonically_increasing_id().alias("row"), base.alias("base"), spans(text, len(KINDS), *LOOSE[1:]).alias("loose"))
+    found = docs.select("doc_id", F.col(owner).alias("owner"), F.monotonically_increasing_id().alias("row"), base.alias("base"), spans(text, len(KINDS), *LOOSE[1:], mixed=True).alias("loose"))
     apart = F.filter("loose", lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
     found = stored_table(docs.sparkSession, found.withColumn("loose", apart), "candidates")
 

@@ -8,7 +8,7 @@ for which the index side needs neither shuffle nor sort, and the rest is appende
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloss.sources.tables import job_dir, stored_table
@@ -46,11 +46,13 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return DigestIndex(spark, "digests_" + path.rsplit("-", 1)[1], path)
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), SEPARATORS, ""), 256))
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """doc_id, length in code points and SHA-256 of the normalised text; a null text counts as empty."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select("doc_id", F.char_length(text).alias("size"),
-                       F.unhex(F.sha2(F.regexp_replace(text, SEPARATORS, ""), 256)).alias("digest"))
+    return docs.select("doc_id", F.char_length(F.coalesce(F.col("text"), F.lit(""))).alias("size"), _digest(F.col("text")).alias("digest"))
 
 
 def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
@@ -75,6 +77,12 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns."""
-    dropped = find_copies(docs, index).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose text stays, with all their columns; one of those that share both text and doc_id."""
+    found = stored_table(docs.sparkSession, find_copies(docs, index).select("doc_id", "kept", F.unhex("text_sha256").alias("digest")), "copies")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _digest(F.col("text")).alias("digest"))
+    key = ["doc_id", "digest"]
+    repeated = stored_table(docs.sparkSession, found.where("kept").groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key), "repeated-rows")
+    gone = found.where("not kept").select(*key).union(repeated)
+    longest = Window.partitionBy(*key).orderBy(F.char_length("row.text").desc(), F.to_json("row"))
+    one = rows.join(repeated, key, "left_semi").withColumn("n", F.row_number().over(longest)).where("n = 1")
+    return rows.join(gone, key, "left_anti").select("row.*").union(one.select("row.*"))

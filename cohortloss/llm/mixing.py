@@ -38,14 +38,19 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
                  epochs: int) -> DataFrame:
     """The token budget of each leaf.  ``leaves`` has the level columns and ``tokens``.
 
-    ``weights`` gives, per level, the weight of a category among its siblings; one not named weighs 1.
+    ``weights`` gives, per level, the weight of a category among its siblings; one not named weighs 1.  A category of weight 0
+    gets nothing, and its tokens don't count as its parent's either.
     """
+    def weigh(level: str) -> Column:
+        named = [F.lit(x) for pair in weights.get(level, {}).items() for x in pair]
+        return F.coalesce(F.create_map(*named)[F.col(level)], F.lit(1.0)) if named else F.lit(1.0)
+
+    for level in levels:
+        leaves = leaves.where(weigh(level) > 0)
     above = None
     for depth, level in enumerate(levels):
-        named = [F.lit(x) for pair in weights.get(level, {}).items() for x in pair]
-        weight = F.coalesce(F.create_map(*named)[F.col(level)], F.lit(1.0)) if named else F.lit(1.0)
         nodes = (leaves.groupBy(*levels[:depth + 1]).agg((F.sum("tokens") * float(epochs)).alias("supply"))
-                 .withColumns({"weight": weight, "node": F.col(level)}).where("weight > 0"))
+                 .withColumns({"weight": weigh(level), "node": F.col(level)}))
         if above is None:
             nodes = nodes.withColumn("parent_budget", F.lit(float(budget)))
         else:

@@ -130,6 +130,39 @@ def test_budgets_fill_siblings_first(spark):
     assert got == {"a": pytest.approx(10), "b": pytest.approx(100), "c": pytest.approx(70)}
 
 
+def test_categories_without_weight_leave_their_share_to_siblings(spark):
+    # Made up for the test: x/a weighs nothing, so x can only supply what x/b has, and y takes the rest.
+    leaves = spark.createDataFrame([("x", "a", 1000), ("x", "b", 10), ("y", "c", 100)], "d string, s string, tokens bigint")
+    got = {r.s: r.budget for r in mixing.leaf_budgets(leaves, ["d", "s"], {"s": {"a": 0.0}}, 80.0, 1).collect()}
+    assert got == {"b": pytest.approx(10), "c": pytest.approx(70)}
+
+
+def test_loose_secrets_of_any_make_up_are_found(spark):
+    # Made-up values: a digit behind many letters, a letter behind many digits, and runs without one of both.
+    rows = [(1, "x" * 60 + "7", "a"), (2, "1" * 60 + "b", "a"), (3, "y" * 60, "a"), (4, "2" * 60, "a")]
+    got = {r.doc_id: r.spans for r in credentials.scan(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert got == {1: "loose:0:61", 2: "hex:0:61", 3: "", 4: "hex:0:60"}
+
+
+def test_rows_and_columns_of_the_caller_survive(spark):
+    # Made-up rows: columns with names that the operators use, ids that repeat with other texts, and equal rows.
+    words = " ".join(f"w{i}" for i in range(60))
+    texts = [(1, words), (2, f"{words} more"), (2, "a text of its own that no other row has at all"), (3, "short words here"), (3, "short  words here"), (3, "short  words here")]
+    names = ["content", "score", "key", "root", "id", "row", "digest", "lang_pred", "group", "copies", "place"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), *[0.5] * len(names)) for i, t in texts], f"{SCHEMA}, {', '.join(f'{n} double' for n in names)}")
+    labelled = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(tuple(r) for r in labelled.collect()) == sorted(tuple(r) for r in docs.collect())
+    once = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in once.collect()) == sorted([*texts[:3], texts[4]])
+    apart = corpus_pipeline.drop_near_copies(spark, once, "")
+    assert sorted((r.doc_id, r.text) for r in apart.collect()) == sorted([texts[0], texts[2], texts[4]])
+    mixed = corpus_pipeline.mix_sources(spark, apart, "")
+    assert docs.columns == once.columns == apart.columns == mixed.columns and {r.score for r in mixed.collect()} == {0.5}
+    assert near_join.near_groups(docs).count() == len(texts)
+    assert packing.pack(docs, TOKENIZER).where("offset = 0 and start = 0").count() > 0
+    assert credentials.scan(docs).count() == exact_dedup.find_copies(docs, exact_dedup.new_index(spark)).count() == len(texts)
+
+
 def test_mixture_takes_prefixes_up_to_the_budget(docs, rows):
     mixed = mixing.mix(docs, {"lang": F.col("lang"), "source": F.col("source")}, {"lang": {"de": 2.0}}, fraction=0.5).collect()
     assert len(mixed) == len(rows)
