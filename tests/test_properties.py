@@ -19,10 +19,12 @@ from cohortloss.functions.lsq import fit_family
 from cohortloss.operators import develop, generate, prepare, scenarios
 from cohortloss.operators import triangle as tri
 from cohortloss.operators.develop import ar1_objective, solve_ar1
+from cohortloss.sources.loan_book import resolve_book
 from cohortloss.sources.panel import clean_panel, ingest_panel
 from cohortloss.sources.tables import read_table
 from cohortloss.sources.updates import apply_updates
 from cohortloss.streaming.late_rows import run_late_row_stream
+from cohortloss.streaming.loan_book import run_loan_book_stream
 from cohortloss.streaming.triangle import run_triangle_stream
 from cohortloss.streaming.violations import count_violations, run_violation_stream
 from tests.conftest import assert_rows_match, data_dir
@@ -127,6 +129,23 @@ def test_late_rows_move_published_cells(spark):
         (months[3], 1, 1, 3, 1, 0.0, 400.0, 0.4), (months[4], 1, 1, 3, 0, 99.0, 0.0, 0.0)]
 
 
+def test_loan_book_stream_ignores_order_and_repeats(spark):
+    raw = read_table(spark, data_dir("odd"), "loan_book")
+    # Made-up deliveries: the book, then an older and a newer row of one loan, one without principal, and the book again.
+    first = raw.where("LOAN_AMOUNT > 0").orderBy("LOAN_ID").first()
+    newer = first.asDict() | {"MAX_REPORT_DATE": dt.date(2030, 1, 1), "FICO_SCORE": None}
+    more = spark.createDataFrame([newer, first.asDict() | {"MAX_REPORT_DATE": dt.date(1990, 1, 1)}, newer | {"MAX_REPORT_DATE": dt.date(2031, 1, 1), "LOAN_AMOUNT": 0.0}], raw.schema)
+    work = tempfile.mkdtemp(prefix="book-")
+    landing, out, ckpt = (os.path.join(work, n) for n in ("landing", "out", "ckpt"))
+    for rows in (more, raw.repartition(3), raw.repartition(2)):
+        rows.write.parquet(os.path.join(landing, uuid.uuid4().hex))
+        got = run_loan_book_stream(spark, landing, raw.schema, out, ckpt, files_per_batch=2)
+    expected = resolve_book(raw.union(more))
+    assert_rows_match(got, [tuple(r) for r in expected.collect()], expected.columns)
+    assert got.where((F.col("loan_id") == first.LOAN_ID) & (F.year("max_report_date") == 2030) & F.col("fico_score").isNull()).count() == 1
+    assert spark.read.parquet(os.path.join(out, "quarantine")).where("loan_amount = 0").count() >= 1
+
+
 def test_violation_stream_equals_batch_count(spark):
     d = data_dir("odd")
     raw = read_table(spark, d, "loan_months")
