@@ -13,7 +13,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloss.sources.loan_book import REQUIRED_COLUMNS as BOOK_REQUIRED
 from cohortloss.sources.panel import REQUIRED_COLUMNS
+from cohortloss.sources.tables import require_columns
 
 # Types of the tape columns when a text source delivers them as strings.
 PANEL_TYPES = {
@@ -23,6 +25,12 @@ PANEL_TYPES = {
     "risk_grade": "int", "product": "string", "source_file": "string", "received_at": "timestamp_ntz",
 }
 
+# Types of the loan book's columns, by their names in lower case.
+BOOK_TYPES = {
+    "loan_id": "string", "vintage_date": "date", "loan_amount": "double", "max_report_date": "date", "charge_off_date": "date",
+    "charge_off_amount": "double", "fico_score": "int", "term": "int", "dti": "double", "product": "string",
+}
+
 EXPORT_FORMATS = ("parquet", "csv")
 
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)*$")
@@ -74,6 +82,21 @@ def read_panel(spark: SparkSession, path: str, fmt: str = "parquet", strict: boo
     return df
 
 
+def read_loan_book(spark: SparkSession, path: str, fmt: str = "parquet", strict: bool = True, **options) -> DataFrame:
+    """Read a one-row-per-loan book from Parquet or CSV (with a header row), for ``resolve_book`` and ``ingest_loan_book``.
+
+    CSV columns are cast by name as in ``read_panel``.  Missing required columns raise ``ValueError`` naming them.
+    """
+    if fmt == "parquet":
+        df = spark.read.options(**options).parquet(path)
+    elif fmt == "csv":
+        df = coerce_types(spark.read.options(header="true", inferSchema="false", **options).csv(path), BOOK_TYPES, strict=strict)
+    else:
+        raise ValueError(f"unknown loan book format: {fmt!r}; use 'parquet' or 'csv'")
+    require_columns(df, BOOK_REQUIRED, "loan book")
+    return df
+
+
 def read_sql_source(spark: SparkSession, source: str, args: dict | None = None) -> DataFrame:
     """A panel from the catalog: a table name, or a SQL query with optional named parameters."""
     if _IDENTIFIER.match(source.strip()) and not args:

@@ -8,9 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloss.sources.loan_book import resolve_book
 from cohortloss.sources.panel import PANEL_COLUMNS, clean_panel
 from cohortloss.sources.readers import (coerce_types, drop_incomplete_rows, export_table, read_panel,
-                                        read_sql_source, select_columns)
+                                        read_loan_book, read_sql_source, select_columns)
 from cohortloss.sources.tables import read_table
 from tests.conftest import assert_rows_match, data_dir
 
@@ -25,6 +26,16 @@ def test_csv_round_trip_gives_the_same_clean_panel(spark):
     assert_rows_match(clean_panel(back), [tuple(r) for r in want.collect()], want.columns)
 
 
+def test_loan_book_from_csv_equals_parquet(spark):
+    source = os.path.join(data_dir("odd"), "loan_book.parquet")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "book")
+    want = resolve_book(read_loan_book(spark, source))
+    export_table(spark.read.parquet(source), path, "csv")
+    assert_rows_match(resolve_book(read_loan_book(spark, path, "csv")), [tuple(r) for r in want.collect()], want.columns)
+    with pytest.raises(ValueError, match="missing required columns: vintage_date"):
+        read_loan_book(spark, os.path.join(data_dir("sf0.001"), "recoveries.parquet"))
+
+
 def test_unparsable_values_name_their_column(spark):
     # Made-up tape rows: one score and one date are not valid text for their types.
     rows = [("L1", "2020-01-01", "0", "700", "1000.0"), ("L2", "2020-13-45", "1", "abc", "500.0"),
