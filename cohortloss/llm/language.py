@@ -26,6 +26,8 @@ UNKNOWN = "und"
 #: The labelled sample per language: rows, and characters of each.
 ROWS, CHARS = 160, 600
 KEPT_WORDS = 500_000
+#: Parts of a language among which the search for its sample is spread.
+SHARES = 256
 
 
 class SuffixAutomaton:
@@ -92,10 +94,11 @@ def training_sample(docs: DataFrame, rows: int = ROWS, chars: int = CHARS) -> di
     Documents are taken in the order of a hash of their id.  Rows without text or label are passed over.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy("at", "part")
     picked = (usable.select("lang", "doc_id", F.substring("text", 1, chars).alias("part"))
-              .groupBy("lang", "part").agg(F.min(F.xxhash64("doc_id")).alias("at"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows))
+              .groupBy("lang", "part").agg(F.min(F.xxhash64("doc_id")).alias("at")))
+    # The first of each share of a language, then the first of these: no task sees all of a language.
+    for key in (["lang", F.pmod("at", F.lit(SHARES))], ["lang"]):
+        picked = picked.withColumn("n", F.row_number().over(Window.partitionBy(*key).orderBy("at", "part"))).where(F.col("n") <= rows)
     out: dict[str, list[str]] = {}
     for r in sorted(picked.collect(), key=lambda r: (r.lang, r.n)):
         out.setdefault(r.lang, []).append(r.part)
