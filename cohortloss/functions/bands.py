@@ -16,6 +16,8 @@ BANDS = ["<600", "600-649", "650-699", "700-749", "750-799", "800+"]
 GRADED_BANDS = ["600-649", "650-699", "700-749", "750-799", "800+"]
 # Risk grade of each graded band; ``<600`` has no grade.
 BAND_GRADES = {"600-649": 5, "650-699": 4, "700-749": 3, "750-799": 2, "800+": 1}
+# What each risk grade is called in reports.
+GRADE_LABELS = {5: "Very High Risk", 4: "High Risk", 3: "Medium Risk", 2: "Low Risk", 1: "Very Low Risk"}
 
 
 def band_of(score: Column, null_band: str | None = None) -> Column:
@@ -40,3 +42,8 @@ def grade_of(band: Column) -> Column:
     for label, grade in BAND_GRADES.items():
         expr = F.when(band == label, F.lit(grade)).otherwise(expr)
     return expr.cast("int")
+
+
+def label_of(grade: Column) -> Column:
+    """What a risk grade is called, null for none."""
+    return F.create_map(*[F.lit(x) for pair in GRADE_LABELS.items() for x in pair])[grade]

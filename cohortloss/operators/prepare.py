@@ -81,8 +81,9 @@ def complete_charged_off(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     m = "seasoning_month"
     loans = _loans(panel, keep if "fico_band" in keep or "fico_band" not in panel.columns else (*keep, "fico_band"))
     if "fico_band" in panel.columns:
-        # One row per origination month and band, whatever the number of loans.
-        last = panel.groupBy("vintage_date", "fico_band").agg(F.max(m).cast("int").alias("_last"))
+        # One row per origination month and band, whatever the number of loans.  Rows added by an earlier step don't count as observed.
+        observed = F.when(~F.coalesce(F.col("is_filled"), F.lit(False)), F.col(m)) if "is_filled" in panel.columns else F.col(m)
+        last = panel.groupBy("vintage_date", "fico_band").agg(F.max(observed).cast("int").alias("_last"))
         loans = loans.join(F.broadcast(last), (F.col("first.vintage_date") == last["vintage_date"])
                            & (F.col("first.fico_band") == last["fico_band"]), "left").drop("vintage_date", "fico_band")
     elif "is_filled" in panel.columns:  # completed before: each loan reaches its cohort's last month
@@ -143,10 +144,8 @@ def defer_early_charge_offs(panel: DataFrame, month: int = DEFERRAL_MONTH,
 def prepare_panel(panel: DataFrame) -> DataFrame:
     """Complete charged-off loans, defer early charge-offs, then add calendar age.
 
-    A prepared panel, known by its ``vintage_age_months``, comes back as it is.
+    Each step leaves its own result unchanged, so preparing a prepared panel changes nothing.
     """
-    if {"is_filled", "vintage_age_months"} <= set(panel.columns):
-        return panel.select(*OUT_COLUMNS, "is_filled", "vintage_age_months", "fico_band", "risk_grade")
     keep = ("fico_band", "risk_grade")
     done = complete_charged_off(panel, keep=keep)
     deferred = defer_early_charge_offs(done, keep=keep)

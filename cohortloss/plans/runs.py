@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortloss.functions.bands import label_of
 from cohortloss.functions.curves import curve_value
 from cohortloss.operators import curves, fit, forecast, loans, patterns, prepare, scenarios, warehouse
 from cohortloss.operators import triangle as tri
@@ -42,17 +43,19 @@ def fitted_library(curve: DataFrame) -> DataFrame:
 
 
 def metric_summary(metrics: DataFrame) -> DataFrame:
-    """Scenario metrics as (scenario, metric, value) rows."""
-    cols = ["total_loss", "peak_rate", "mean_rate"]
-    return metrics.select("scenario", *[F.col(c).cast("double") for c in cols]).unpivot(
-        "scenario", cols, "metric", "value")
+    """Scenario metrics as (scenario, metric, value, date) rows; a metric is either a number or a date."""
+    numbers, dates = ["total_loss", "peak_rate", "mean_rate"], ["peak_rate_date", "half_loss_date"]
+    values = metrics.select("scenario", *[F.col(c).cast("double") for c in numbers]).unpivot("scenario", numbers, "metric", "value")
+    days = metrics.select("scenario", *dates).unpivot("scenario", dates, "metric", "date")
+    return values.unionByName(days, allowMissingColumns=True)
 
 
 def export_report(spark: SparkSession, out_dir: str, forecast_df: DataFrame, metrics: DataFrame,
                   stressed: DataFrame, triangle: DataFrame, mix: DataFrame) -> DataFrame:
-    """Write the report folder and return an index of its parts with row counts."""
+    """Write the report folder and return an index of its parts with row counts.  The band mix also names each risk grade."""
     parts = {
-        "forecast": forecast_df, "metrics": metric_summary(metrics), "triangle": triangle, "band_mix": mix,
+        "forecast": forecast_df, "metrics": metric_summary(metrics), "triangle": triangle,
+        "band_mix": mix.withColumn("risk_label", label_of(F.col("risk_grade"))),
     }
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(os.path.join(out_dir, name))

@@ -82,6 +82,10 @@ def test_completion_by_hand(spark):
     assert sorted(again.collect()) == sorted(done.collect())
     prepared = prepare.prepare_panel(p)
     assert sorted(prepare.prepare_panel(prepared).collect(), key=str) == sorted(prepared.collect(), key=str)
+    # A panel whose gaps were filled and that has ages is still to be completed and deferred.
+    filled = prepare.fill_month_gaps(p, keep=("fico_band", "risk_grade")).withColumn("vintage_age_months", F.lit(0))
+    got = {(r.seasoning_month, r.charge_off_flag, r.charge_off_amount) for r in prepare.prepare_panel(filled).where("loan_id = 'P'").collect()}
+    assert got == {(m, 0, 0.0) for m in range(5)} | {(6, 1, 300.0)}
 
 
 def test_severity_median(spark):

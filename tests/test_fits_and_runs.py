@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortloss import jobs
 from cohortloss.functions.curves import np_shape
-from cohortloss.operators import fit, ml
+from cohortloss.operators import develop, fit, ml
 from cohortloss.plans import runs
 from cohortloss.sources.tables import read_table
 from tests.conftest import assert_rows_match, data_dir
@@ -196,7 +196,7 @@ def test_report_folder_reads_back_as_its_inputs(spark):
     mix = jobs.band_mix(spark, base_dir)
     index = {r.part: r.rows for r in runs.export_report(spark, out_dir, portfolio, metrics, stressed, triangle,
                                                          mix).collect()}
-    assert index == {"forecast": portfolio.count(), "metrics": 3 * metrics.count(), "triangle": triangle.count(),
+    assert index == {"forecast": portfolio.count(), "metrics": 5 * metrics.count(), "triangle": triangle.count(),
                      "band_mix": mix.count(), "scenarios": stressed.count()}
     scenarios = {r.scenario for r in stressed.select("scenario").distinct().collect()}
     stored = spark.read.parquet(os.path.join(out_dir, "scenarios"))
@@ -206,9 +206,38 @@ def test_report_folder_reads_back_as_its_inputs(spark):
         want = stressed.filter(F.col("scenario") == name).drop("scenario")
         got = stored.filter(F.col("scenario") == name).select(*want.columns)
         assert_rows_match(got, [tuple(r) for r in want.collect()], want.columns)
+    labels = {(r.risk_grade, r.risk_label) for r in spark.read.parquet(os.path.join(out_dir, "band_mix")).collect()}
+    assert {(5, "Very High Risk"), (1, "Very Low Risk")} <= labels
     back = spark.read.parquet(os.path.join(out_dir, "metrics"))
+    assert ({(r.scenario, r.date) for r in back.filter("metric = 'half_loss_date'").collect()}
+            == {(r.scenario, r.half_loss_date) for r in metrics.collect()})
     want = {(r.scenario, r.total_loss) for r in metrics.collect()}
     got = {(r.scenario, r.value) for r in back.filter(F.col("metric") == "total_loss").collect()}
     assert {s for s, _ in got} == {s for s, _ in want}
     for s, v in want:
         assert dict(got)[s] == pytest.approx(v, rel=1e-12)
+
+
+def test_extended_curves_go_on_where_losses_end(spark):
+    # Made up for the test: one fitted curve with losses up to month 2, one of them unknown, and one failed fit.
+    fits = spark.createDataFrame([("a", "2016Q1", 0.1, 10.0, 2.0, "ok"), ("b", "2016Q1", None, None, None, "failed")],
+                                 "segment string, vintage string, ultimate double, scale double, shape double, status string")
+    losses = spark.createDataFrame([("a", "2016Q1", 0, 0.0, 1.0), ("a", "2016Q1", 1, None, 1.0), ("a", "2016Q1", 2, 0.02, 1.0), ("b", "2016Q1", 0, 0.0, 1.0)],
+                                   CURVE_SCHEMA)
+    extended = fit.extend_vintage_weibull(fits, losses, last=4)
+    curve = [0.1 * (1 - np.exp(-(m / 10.0) ** 2)) for m in range(5)]
+    assert_rows_match(extended, [("a", "2016Q1", m, curve[m], {0: 0.0, 2: 0.02}.get(m), 0.1) for m in range(5)],
+                      ["segment", "vintage", "mob", "forecast", "observed", "ultimate"])
+    series = develop.actual_plus_forecast(losses, extended)
+    want = [("a", "2016Q1", 0, 0.0, "actual"), ("a", "2016Q1", 1, None, "actual"), ("a", "2016Q1", 2, 0.02, "actual"),
+            ("a", "2016Q1", 3, curve[3], "forecast"), ("a", "2016Q1", 4, curve[4], "forecast"), ("b", "2016Q1", 0, 0.0, "actual")]
+    assert_rows_match(series, want, ["segment", "vintage", "mob", "value", "kind"])
+
+
+def test_aggregate_curve_recovers_a_planted_one(spark):
+    # Made up for the test: the aggregate follows a Weibull from month 0 on; a band beside it doesn't.
+    rows = [("aggregate", m, float(_weibull(m, 0.02, 25.0, 1.6))) for m in range(121)] + [("800+", m, 0.5) for m in range(121)]
+    curve = spark.createDataFrame([*rows, ("aggregate", 130, 0.9)], "fico_band string, seasoning_month int, mean_rate double")
+    got = fit.fit_aggregate_curve(curve).collect()
+    assert len(got) == 1 and (got[0].segment, got[0].n_points) == ("aggregate", 121)
+    assert [got[0].alpha, got[0].beta, got[0].gamma] == pytest.approx([0.02, 25.0, 1.6], rel=1e-3) and got[0].sse < 1e-9

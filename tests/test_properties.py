@@ -56,6 +56,12 @@ def test_completion_is_idempotent(odd_panel):
     assert again.count() == once.count()
 
 
+def test_preparation_is_idempotent(odd_panel):
+    once = prepare.prepare_panel(odd_panel)
+    twice = prepare.prepare_panel(once)
+    assert once.columns == twice.columns and once.exceptAll(twice).count() == twice.exceptAll(once).count() == 0
+
+
 def test_cgco_never_falls_and_shares_sum_to_one(spark, odd_panel):
     t = tri.vintage_triangle(odd_panel)
     w = F.lag("cgco").over(Window.partitionBy("vintage_date", "fico_band").orderBy("seasoning_month"))
