@@ -75,6 +75,24 @@ def test_sketch_keys_bound_the_difference():
         assert keys[0] & keys[1]
 
 
+def test_texts_of_a_key_meet_once_across_blocks(spark, monkeypatch):
+    # Made-up texts with random bit sketches close to each other, at a few keys, one of which most of them have.
+    monkeypatch.setattr(near_join, "BLOCK", 7)
+    draw = random.Random(8)
+    texts = {c: (c // 2, draw.choice([100, 110, 130]), [draw.getrandbits(1) << draw.randrange(63) for _ in range(near_join.WORDS)]) for c in range(60)}
+    keys = {c: sorted({k for k in range(5) if draw.random() < (0.9 if k == 3 else 0.2)}) for c in texts}
+    rows = [(k, c, *texts[c], keys[c][:near_join.FIRST_KEYS]) for c in texts for k in keys[c]]
+    member = spark.createDataFrame(rows, "key bigint, content bigint, root bigint, n int, bits array<bigint>, head array<bigint>").repartition(4)
+    got = sorted(tuple(r) for r in near_join._meetings(member).mapInArrow(near_join._candidates, "a bigint, b bigint").collect())
+
+    def may_link(a: int, b: int) -> bool:
+        (root, n, bits), (other, m, more) = texts[a], texts[b]
+        apart = sum((x ^ y).bit_count() for x, y in zip(bits, more, strict=True))
+        return root != other and bool(set(keys[a]) & set(keys[b])) and 100 * min(n, m) >= 80 * max(n, m) and apart * 180 <= (n + m) * 20
+
+    assert got == [pair for pair in itertools.combinations(texts, 2) if may_link(*pair)] and len(got) > 100
+
+
 def test_exact_copies_and_later_batches(spark, docs, rows):
     index = exact_dedup.new_index(spark)
     got = {r.doc_id: r for r in exact_dedup.find_copies(docs, index).collect()}
