@@ -68,8 +68,8 @@ def fill_month_gaps(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "charge_off_flag": F.lit(0), "outstanding_balance": F.lit(None)})
 
 
-def complete_charged_off(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Add every missing month from each loan's first month to its cohort's last month.
+def complete_charged_off(panel: DataFrame, keep: tuple[str, ...] = (), through: str = "cohort") -> DataFrame:
+    """Add every missing month from each loan's first month to its cohort's last month, or with ``through="term"`` to the end of its term.
 
     The cohort is (vintage_date, fico_band) of the loan's earliest row.  Added
     rows carry no loss; at or after the loan's first flagged month they are
@@ -78,9 +78,13 @@ def complete_charged_off(panel: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     added rows from the loan's earliest row.  A completed panel comes back
     unchanged, with or without its bands.
     """
+    if through not in ("cohort", "term"):
+        raise ValueError(f"through must be 'cohort' or 'term', not {through!r}")
     m = "seasoning_month"
     loans = _loans(panel, keep if "fico_band" in keep or "fico_band" not in panel.columns else (*keep, "fico_band"))
-    if "fico_band" in panel.columns:
+    if through == "term":
+        loans = loans.withColumn("_last", F.coalesce(F.col("first.term"), F.lit(DEFAULT_TERM)))
+    elif "fico_band" in panel.columns:
         # One row per origination month and band, whatever the number of loans.  Rows added by an earlier step don't count as observed.
         observed = F.when(~F.coalesce(F.col("is_filled"), F.lit(False)), F.col(m)) if "is_filled" in panel.columns else F.col(m)
         last = panel.groupBy("vintage_date", "fico_band").agg(F.max(observed).cast("int").alias("_last"))

@@ -78,6 +78,9 @@ def test_completion_by_hand(spark):
     added = {(r.loan_id, r.seasoning_month, r.report_date, r.charge_off_flag, r.outstanding_balance) for r in done.collect() if r.is_filled}
     assert added == {("P", 3, D(2019, 5, 1), 1, 0.0), ("P", 4, D(2019, 6, 1), 1, 0.0), ("Q", 3, D(2019, 5, 1), 0, 950.0)}
     assert events.charge_off_timing(p).collect()[0].mean_charge_off_month == 2.0
+    to_term = {r.loan_id: (r.n, r.last) for r in prepare.complete_charged_off(p, through="term").groupBy("loan_id").agg(
+        F.count("*").alias("n"), F.max("seasoning_month").alias("last")).collect()}
+    assert to_term == {"P": (49, 48), "Q": (61, 60)}
     again = prepare.complete_charged_off(done)
     assert sorted(again.collect()) == sorted(done.collect())
     prepared = prepare.prepare_panel(p)
