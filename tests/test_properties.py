@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortloss import jobs
 from cohortloss.functions.curves import normal_cdf, np_shape
-from cohortloss.functions.lsq import fit_family
+from cohortloss.functions.lsq import fit_curves, fit_family
 from cohortloss.operators import develop, generate, prepare, scenarios
 from cohortloss.operators import triangle as tri
 from cohortloss.operators.develop import ar1_objective, solve_ar1
@@ -234,3 +234,21 @@ def test_generators_are_seeded_and_valid(spark):
 def test_normal_cdf_in_both_tails(spark):
     rows = spark.createDataFrame([(k / 10 - 12,) for k in range(241)], "z double").select("z", normal_cdf(F.col("z")).alias("p")).collect()
     assert all(r.p == pytest.approx(0.5 * math.erfc(-r.z / math.sqrt(2)), rel=1e-7, abs=0) for r in rows)
+
+
+def test_curves_fitted_together_reach_the_best_single_fits():
+    # Made-up curves of different lengths, with noise and gaps; one is flat early, one still rises steeply at its end.
+    draw = np.random.default_rng(5)
+    made = []
+    for n, top, scale, shape in ((60, 0.1, 20.0, 1.3), (12, 0.2, 50.0, 2.0), (7, 0.05, 3.0, 4.0), (90, 0.02, 59.0, 0.6), (25, 0.3, 30.0, 4.9)):
+        x = np.sort(draw.choice(100, n, replace=False)).astype(float) if n > 50 else np.arange(n, dtype=float)
+        made.append((x, top * np_shape("weibull", x, scale, shape) * (1 + 0.05 * draw.standard_normal(n)), draw.uniform(1, 1000, n)))
+    x, y, w = (np.array([np.pad(curve[i], (0, 90 - len(curve[0]))) for curve in made]) for i in range(3))
+
+    def weibull(t, b, c):
+        return np_shape("weibull", t, b, c)
+
+    *_, sse = fit_curves(x, y, w, weibull, (1.0, 60.0), (0.5, 5.0), 1.5 * y.max(axis=1))
+    for (t, loss, weight), found in zip(made, sse, strict=True):
+        *_, best = fit_family(t, loss, weight, weibull, (1.0, 60.0), (0.5, 5.0), (0.0, 1.5 * loss.max()))
+        assert found <= best + 1e-9
