@@ -236,6 +236,12 @@ def test_normal_cdf_in_both_tails(spark):
     assert all(r.p == pytest.approx(0.5 * math.erfc(-r.z / math.sqrt(2)), rel=1e-7, abs=0) for r in rows)
 
 
+@pytest.mark.parametrize("job", [jobs.extend_vintage_weibull])
+def test_forecasts_fit_many_curves_per_call(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
+
+
 def test_curves_fitted_together_reach_the_best_single_fits():
     # Made-up curves of different lengths, with noise and gaps; one is flat early, one still rises steeply at its end.
     draw = np.random.default_rng(5)
