@@ -236,7 +236,7 @@ def test_normal_cdf_in_both_tails(spark):
     assert all(r.p == pytest.approx(0.5 * math.erfc(-r.z / math.sqrt(2)), rel=1e-7, abs=0) for r in rows)
 
 
-@pytest.mark.parametrize("job", [jobs.extend_vintage_weibull])
+@pytest.mark.parametrize("job", [jobs.extend_vintage_weibull, jobs.actual_plus_forecast])
 def test_forecasts_fit_many_curves_per_call(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
     assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
