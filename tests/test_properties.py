@@ -20,7 +20,7 @@ from cohortloss.operators import develop, generate, prepare, scenarios
 from cohortloss.operators import triangle as tri
 from cohortloss.operators.develop import ar1_objective, solve_ar1
 from cohortloss.sources.loan_book import resolve_book
-from cohortloss.sources.panel import clean_panel, ingest_panel
+from cohortloss.sources.panel import clean_panel, ingest_panel, split_panel
 from cohortloss.sources.tables import read_table
 from cohortloss.sources.updates import apply_updates
 from cohortloss.streaming.late_rows import run_late_row_stream
@@ -117,6 +117,20 @@ def test_stream_survives_restart(spark):
     assert_rows_match(result, [tuple(r) for r in expected.collect()], expected.columns, rel=1e-7)
 
 
+def test_stream_state_has_one_entry_per_loan_and_year_on_disk(spark):
+    raw = read_table(spark, data_dir("sf0.001"), "loan_months")
+    work = tempfile.mkdtemp(prefix="state-")
+    raw.write.parquet(os.path.join(work, "landing"))
+    run_triangle_stream(spark, os.path.join(work, "landing"), raw.schema, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    accepted, _ = split_panel(raw)
+    years = accepted.select("loan_id", F.floor(F.col("seasoning_month") / 12)).distinct().count()
+    state = spark.read.format("statestore").load(os.path.join(work, "ckpt", "triangle"))
+    assert state.count() == years < accepted.count() / 5
+    names = [name for _, _, files in os.walk(os.path.join(work, "ckpt", "triangle", "state")) for name in files]
+    assert any(name.endswith(".changelog") for name in names)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_late_rows_move_published_cells(spark):
     # Made-up rows: a loss reported two months late, a balance restated later, and a repeated row.
     v, at = dt.date(2020, 1, 1), [dt.datetime(2020, m, 9) for m in range(1, 6)]
