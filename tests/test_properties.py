@@ -23,7 +23,7 @@ from cohortloss.sources.loan_book import resolve_book
 from cohortloss.sources.panel import clean_panel, ingest_panel, split_panel
 from cohortloss.sources.tables import read_table
 from cohortloss.sources.updates import apply_updates
-from cohortloss.streaming.late_rows import run_late_row_stream
+from cohortloss.streaming.late_rows import _cgco_change, run_late_row_stream
 from cohortloss.streaming.loan_book import run_loan_book_stream
 from cohortloss.streaming.triangle import run_triangle_stream
 from cohortloss.streaming.violations import count_violations, run_violation_stream
@@ -149,6 +149,15 @@ def test_late_rows_move_published_cells(spark):
         (months[3], 1, 1, 3, 1, 0.0, 400.0, 0.4), (months[4], 1, 1, 3, 0, 99.0, 0.0, 0.0)]
 
 
+def test_loss_ratio_changes_are_spread_over_tasks(spark):
+    # Made-up changes of one cell per cohort, then a later loss in each.
+    rows = [(dt.date(2020, 1, 1), band, 0, dt.date(2020, m, 1), 2 - m, 100.0 * (2 - m), 0.0, 10.0 * (m - 1)) for band in ("800+", "<600") for m in (1, 2)]
+    changes = spark.createDataFrame(rows, "vintage_date date, fico_band string, seasoning_month int, arrival_month date, rows int, principal double, balance double, charge_off double")
+    got = _cgco_change(changes)
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2020, 2, 1), 0.1)]
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_loan_book_stream_ignores_order_and_repeats(spark):
     raw = read_table(spark, data_dir("odd"), "loan_book")
     # Made-up deliveries: the book, then an older and a newer row of one loan, one without principal, and the book again.
