@@ -35,9 +35,11 @@ EXTRA = 4
 #: Bands of set sizes grow by this factor.
 BAND = 8
 LEAST_CELLS = 4096
-#: Documents sampled for common shingles.  Cells made of these alone rank last, which keeps runs of equal keys
-#: short.  The ranking has no influence on which links are found.
-SAMPLE_DOCS, COMMON_IN_SAMPLE = 4000, 3
+#: A shingle is common if so many of this number of documents have it, over the whole table.  Cells made of these alone
+#: rank last, which keeps runs of equal keys short.  The ranking has no influence on which links are found.
+COMMON, COMMON_OF = 3, 4000
+#: Shingles that a task holds while it counts those of its documents, and the least text of a task if there are many small partitions.
+COUNTED_AT_ONCE, COUNTED_CHARS = 4_000_000, 32 << 20
 #: Ids copied to every executor at 16 bytes each; more are joined by a shuffle.
 BROADCAST_IDS = 4_000_000
 #: How often texts with too few shared keys are dropped; each time fewer keys are shared.
@@ -106,13 +108,31 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of shingles that several documents of a bounded sample share."""
-    rows = docs.count()
-    share = min(1.0, SAMPLE_DOCS / max(rows, 1))
-    # The hash takes all 64-bit values alike, so that its lowest ones are a fair share of any number of rows.
-    sample = docs.where(F.xxhash64("doc_id") <= min(int(share * 2**64) - 2**63, 2**63 - 1))
-    each = _sets(sample, lambda part, sets: pa.record_batch([_lists(sets)], ["s"]), "s array<bigint>")
-    common = each.select(F.explode("s").alias("s")).groupBy("s").count().where(F.col("count") >= COMMON_IN_SAMPLE)
+    """Sorted hashes of the shingles that many of all documents share.
+
+    Tasks count block by block and pass on what several documents of a block share, so rare shingles never reach a shuffle.
+    Small partitions are read together, or too few documents would meet in a block.
+    """
+    rows, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
+        several = n >= COMMON
+        return pa.record_batch([pa.array(shingles[several].view(np.int64)), pa.array(n[several])], ["s", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in itertools.chain.from_iterable(slices(batch, 0) for batch in batches):
+            sets = shingle_sets(part.column(0), WIDTH)
+            held, size = held + [np.concatenate([*sets, np.zeros(0, np.uint64)])], size + sum(map(len, sets))
+            if size >= COUNTED_AT_ONCE:
+                yield counts(held)
+                held, size = [], 0
+        yield counts(held)
+
+    each = docs.select(F.col("text").cast("string")).coalesce(max(1, chars // COUNTED_CHARS)).mapInArrow(run, "s bigint, n bigint")
+    least = max(COMMON, rows * COMMON // COMMON_OF)
+    common = each.groupBy("s").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return np.sort(common.select("s").toPandas()["s"].to_numpy(np.int64).view(np.uint64))
 
 

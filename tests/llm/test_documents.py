@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +51,15 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).withColumn("digest", F.lit("a column of the caller's")).repartition(5)
 
 
+def test_common_shingles_are_counted_over_all_documents(spark):
+    # Made-up texts of one shingle each: 30 that 16 documents share, 30 that 14 share, and 20,000 that stand alone.
+    rows = [(f"shared by some others {i}",) for i in range(30) for _ in range(16)]
+    rows += [(f"shared by too few {i}",) for i in range(30) for _ in range(14)] + [(f"this one stands alone {i}",) for i in range(20_000)]
+    docs = spark.createDataFrame([(i, text) for i, (text,) in enumerate(rows)], "doc_id long, text string").coalesce(1)
+    want = near_join.shingle_sets(pa.array([f"shared by some others {i}" for i in range(30)]), near_join.WIDTH)
+    assert near_join.common_shingles(docs).tolist() == sorted(int(s[0]) for s in want)
+
+
 def test_near_groups_match_brute_force(docs, rows):
     sets = {}
     for i, text, *_ in rows:
