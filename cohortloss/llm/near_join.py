@@ -107,6 +107,14 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
+def _repeated(shingles: np.ndarray) -> pa.RecordBatch:
+    """The hashes that occur often enough to be passed on, and how often.  Sorts in place, so that a task holds its shingles once."""
+    shingles.sort()
+    found = np.unique(shingles[COMMON - 1:][shingles[COMMON - 1:] == shingles[:max(0, len(shingles) - COMMON + 1)]])
+    n = np.searchsorted(shingles, found, "right") - np.searchsorted(shingles, found)
+    return pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["s", "n"])
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of the shingles that many of all documents share.
 
@@ -115,20 +123,16 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     """
     rows, chars = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
 
-    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
-        shingles, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-        several = n >= COMMON
-        return pa.record_batch([pa.array(shingles[several].view(np.int64)), pa.array(n[several])], ["s", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = np.empty(COUNTED_AT_ONCE, np.uint64), 0
         for part in itertools.chain.from_iterable(slices(batch, 0) for batch in batches):
-            sets = shingle_sets(part.column(0), WIDTH)
-            held, size = held + [np.concatenate([*sets, np.zeros(0, np.uint64)])], size + sum(map(len, sets))
-            if size >= COUNTED_AT_ONCE:
-                yield counts(held)
-                held, size = [], 0
-        yield counts(held)
+            for shingles in shingle_sets(part.column(0), WIDTH):
+                if size + len(shingles) > len(held):
+                    yield _repeated(held[:size])
+                    held, size = held if len(shingles) <= len(held) else np.empty(len(shingles), np.uint64), 0
+                held[size:size + len(shingles)] = shingles
+                size += len(shingles)
+        yield _repeated(held[:size])
 
     each = docs.select(F.col("text").cast("string")).coalesce(max(1, chars // COUNTED_CHARS)).mapInArrow(run, "s bigint, n bigint")
     least = max(COMMON, rows * COMMON // COMMON_OF)

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,20 @@ def test_sketch_keys_bound_the_difference():
         assert keys[0] & keys[1]
 
 
+def test_counting_holds_the_shingles_once():
+    # Made-up hashes, of which three in a thousand occur three times.
+    shingles = np.random.default_rng(2).integers(0, 2**63, 1_000_000, dtype=np.uint64)
+    shingles[-2000:-1000] = shingles[-1000:] = shingles[:1000]
+    want = sorted(shingles[:1000].view(np.int64).tolist())
+    tracemalloc.start()
+    try:
+        counted = near_join._repeated(shingles)
+        assert tracemalloc.get_traced_memory()[1] < shingles.nbytes / 2
+    finally:
+        tracemalloc.stop()
+    assert counted.to_pydict() == {"s": want, "n": [3] * 1000}
+
+
 def test_texts_of_a_key_meet_once_across_blocks(spark, monkeypatch):
     # Made-up texts with random bit sketches close to each other, at a few keys, one of which most of them have.
     monkeypatch.setattr(near_join, "BLOCK", 7)
