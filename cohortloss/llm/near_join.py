@@ -10,8 +10,8 @@ the join keys, kept apart by size band; a document gives a quarter more than it
 
 Keys that one text alone has, nearly all, go at once, and so do texts with too few shared keys, such as those
 that share a licence line.  What is left is compared by a bit sketch, whose Hamming distance is a lower bound of the
-same kind in 128 bytes, and only then by the full shingle sets.  Each text first meets a few hubs per key, and
-after that only texts that no link found so far joins it to.
+same kind in 128 bytes, then by a finer one that grows with the text, and only then by the full shingle sets.  Each text
+first meets a few hubs per key, and after that only texts that no link found so far joins it to.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ BROADCAST_IDS = 4_000_000
 PRUNINGS = 2
 #: Bits of the small sketch, as 64-bit words.
 WORDS = 16
+#: Bits per shingle of the fine sketch, at least; few shingles then share a bit and cancel out.
+FINE = 4
 #: Hubs per key that a text is held against, in each of the rounds before all remaining pairs are compared.
 HUBS = (2, 10)
 #: Keys per text that are compared to find a pair at one key instead of all it shares.
@@ -197,34 +199,52 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(held[:, 0]), pa.array(held[:, 1])], ["key", "content"])
 
 
-def _bits(shingles: np.ndarray) -> np.ndarray:
-    """The parity of the shingles that fall on each bit."""
-    parity = np.bincount((shingles & np.uint64(64 * WORDS - 1)).astype(np.int64), minlength=64 * WORDS) & 1
+def _bits(shingles: np.ndarray, words: int = WORDS) -> np.ndarray:
+    """The parity of the shingles that fall on each bit; ``words`` is a power of two."""
+    parity = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(parity.astype(np.uint8)).view(np.uint64)
 
 
+def _fine_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bit sketch that is long enough for the size of the set."""
+    return _bits(shingles, max(WORDS, 1 << (FINE * len(shingles) // 64).bit_length()))
+
+
 def _small(ids: DataFrame) -> DataFrame:
     """Stored ids, copied to every executor if they are few enough; else Spark joins them by a shuffle."""
     ids = stored_table(ids.sparkSession, ids, "ids")
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
-def _near(a: str, b: str) -> Column:
-    """Whether sizes and bit sketches of two aliases allow a link."""
+def _near(a: str, b: str, one: Column | None = None, other: Column | None = None) -> Column:
+    """Whether sizes and bit sketches of two aliases allow a link; the sketches are their ``bits`` if not given."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    distance = F.reduce(F.zip_with(f"{a}.bits", f"{b}.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    one, other = F.col(f"{a}.bits") if one is None else one, F.col(f"{b}.bits") if other is None else other
+    distance = F.reduce(F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (distance * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
 
 
+def _as_long(sketch: str, other: str) -> Column:
+    """A fine sketch, folded once if it is longer than the other; sizes that allow a link differ by one doubling at most."""
+    half = (F.size(sketch) / 2).cast("int")
+    folded = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > F.size(other), folded).otherwise(F.col(sketch))
+
+
 #: What ``_candidates`` reads of each text at each key, before its bit sketch and its first keys.
 FIELDS = ("key", "low", "high", "own", "content", "root", "n")
 
 
-def _meetings(member: DataFrame) -> DataFrame:
-    """One array per text, key and pair of blocks in which the text meets others of that key, in the order of keys and blocks."""
-    blocks = member.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+def _meetings(member: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One array per text, key and pair of blocks in which the text meets others of that key, in the order of keys and blocks.
+
+    ``keys`` has a row for each of ``member`` or more, where those are quicker to count.
+    """
+    # Few keys need several blocks, so their number is copied to the rows and not joined by a shuffle.
+    large = (member if keys is None else keys).groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("several")).where("several > 1")
+    member = member.join(_small(large), "key", "left").withColumn("blocks", F.coalesce("several", F.lit(1).cast("bigint")))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
-    member = member.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("content"), "blocks")).select("*", other)
+    member = member.withColumn("own", F.pmod(F.xxhash64("content"), "blocks")).select("*", other)
     member = member.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     # Missing first keys are filled up with one that comes before no other.
     head = F.slice(F.concat("head", F.array_repeat(F.lit(2**63 - 1), FIRST_KEYS)), 1, FIRST_KEYS)
@@ -264,13 +284,23 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
+def _paired(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of contents with the columns of both texts as ``x`` and ``y``."""
+    one = texts.join(pairs, F.col("content") == F.col("a")).select("a", "b", F.struct(*texts.columns).alias("x"))
+    other = texts.join(_small(pairs.select("b").distinct()), F.col("content") == F.col("b")).select("b", F.struct(*texts.columns).alias("y"))
+    return one.join(other, "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of contents whose shingle sets are similar enough."""
-    pairs = _small(pairs)
-    one = sets.join(pairs, F.col("content") == F.col("a")).select("a", "b", F.col("shingles").alias("sa"))
-    other = sets.join(_small(pairs.select("b").distinct()), F.col("content") == F.col("b")).select("b", F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
-    links = one.join(other, "b").where(100 * both >= PERCENT * (F.size("sa") + F.size("sb") - both)).select("a", "b")
+    """The pairs (a, b) of contents whose shingle sets are similar enough.
+
+    Full sets are long, so only pairs that the fine sketches allow bring them together.
+    """
+    fine = _near("x", "y", _as_long("x.fine", "y.fine"), _as_long("y.fine", "x.fine"))
+    pairs = _small(_paired(_small(pairs), sets.select("content", "n", "fine")).where(fine).select("a", "b"))
+    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    links = _paired(pairs, sets.select("content", "shingles")).where(
+        100 * both >= PERCENT * (F.size("x.shingles") + F.size("y.shingles") - both)).select("a", "b")
     return stored_table(sets.sparkSession, links, "links")
 
 
@@ -281,7 +311,7 @@ def link_contents(docs: DataFrame, sketched: DataFrame) -> DataFrame:
                           .mapInArrow(_shared, "key bigint, content bigint"), "shared-keys")
     texts = sketched.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     # The smallest similar set has the fewest keys, and all it must share lie among this text's.
-    least = F.floor(F.floor(F.ceil(F.col("n") * PERCENT / 100) * (100 - PERCENT) / PERCENT) / EXTRA) + 1
+    least = (F.floor(F.floor(F.ceil(F.col("n") * PERCENT / 100) * (100 - PERCENT) / PERCENT) / EXTRA) + 1).cast("int")
     for _ in range(PRUNINGS):
         dense = shared.groupBy("content").agg(F.count("*").alias("keys")).join(texts, "content").where(F.col("keys") >= least)
         shared = shared.join(_small(dense.select("content")), "content")
@@ -294,18 +324,21 @@ def link_contents(docs: DataFrame, sketched: DataFrame) -> DataFrame:
         own = np.array([_content(s) == c for s, c in zip(sets, part.column(2).to_pylist(), strict=True)], bool)
         part, sets = part.filter(pa.array(own)), list(itertools.compress(sets, own))
         sizes = pa.array([len(s) for s in sets], pa.int32())
-        return pa.record_batch([part.column(2), sizes, _lists([_bits(s) for s in sets]), _lists(sets)], ["content", "n", "bits", "shingles"])
+        return pa.record_batch([part.column(2), sizes, _lists([_bits(s) for s in sets]), _lists([_fine_bits(s) for s in sets]), _lists(sets)],
+                               ["content", "n", "bits", "fine", "shingles"])
 
-    sets = stored_table(spark, _sets(docs.select("doc_id", "text").join(wanted, "doc_id"), full, "content bigint, n int, bits array<bigint>, shingles array<bigint>", "content"), "sets")
+    ddl = "content bigint, n int, bits array<bigint>, fine array<bigint>, shingles array<bigint>"
+    sets = stored_table(spark, _sets(docs.select("doc_id", "text").join(wanted, "doc_id"), full, ddl, "content"), "sets")
     small = sets.select("content", "n", "bits")
-    sets = sets.select("content", "shingles")
 
     links, groups = None, None
     for turn, hubs in enumerate(HUBS):
-        member = shared if groups is None else _open(shared, groups)
+        member = shared.withColumn("root", F.col("content")) if groups is None else _open(shared, groups)
+        order = [F.xxhash64(F.lit(turn * 100 + i), "content") for i in range(hubs)]
         centres = member.groupBy("key").agg(F.array_distinct(F.array(*(
-            F.min_by("content", F.xxhash64(F.lit(turn * 100 + i), "content")) for i in range(hubs)))).alias("hubs"))
-        pairs = member.join(centres, "key").select("*", F.explode("hubs").alias("hub")).where("hub <> content")
+            F.struct(F.min_by("content", o).alias("hub"), F.min_by("root", o).alias("hub_root")) for o in order))).alias("hubs"))
+        # Texts of one group need no further link.
+        pairs = member.join(centres, "key").select("content", "root", F.inline("hubs")).where("hub_root <> root")
         pairs = pairs.select(F.least("hub", "content").alias("a"), F.greatest("hub", "content").alias("b")).distinct()
         pairs = (pairs.join(small.alias("x"), F.col("a") == F.col("x.content")).join(small.alias("y"), F.col("b") == F.col("y.content"))
                  .where(_near("x", "y")).select("a", "b"))
@@ -313,11 +346,13 @@ def link_contents(docs: DataFrame, sketched: DataFrame) -> DataFrame:
         links = found if links is None else links.union(found)
         groups = stored_table(spark, connected_components(links), "groups")
 
-    # All other pairs across the groups found, each at the first key that both texts have.
+    # All other pairs across the groups found, each at the first key that both texts have.  Linked texts share ``least`` keys or
+    # more, so their first common one is never among the last ``least - 1`` of either.
     member = stored_table(spark, _open(shared, groups), "open-keys")
-    heads = member.groupBy("content").agg(F.slice(F.array_sort(F.collect_set("key")), 1, FIRST_KEYS).alias("head"))
-    member = member.join(heads, "content").join(small, "content")
-    rest = _meetings(member).mapInArrow(_candidates, "a bigint, b bigint").distinct()
+    each = member.groupBy("content").agg(F.first("root").alias("root"), F.array_sort(F.collect_set("key")).alias("keys")).join(small, "content")
+    each = each.withColumn("keys", F.slice("keys", 1, F.greatest(F.size("keys") - least + 1, F.lit(0))))
+    each = each.select("content", "root", "n", "bits", F.slice("keys", 1, FIRST_KEYS).alias("head"), F.explode("keys").alias("key"))
+    rest = _meetings(each, member).mapInArrow(_candidates, "a bigint, b bigint").distinct()
     more = _verified(rest, sets)
     return stored_table(spark, connected_components(links.union(more)), "groups") if more.take(1) else groups
 

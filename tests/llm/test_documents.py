@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -100,6 +101,23 @@ def test_counting_holds_the_shingles_once():
     assert counted.to_pydict() == {"s": want, "n": [3] * 1000}
 
 
+def test_fine_sketches_tell_large_texts_apart(spark):
+    # Made-up sets around a size at which the fine sketch doubles.  Those that share 80 % may link; those that share half of that may not.
+    draw = np.random.default_rng(3)
+    rows = []
+    for size in (100, 4096, 4500):
+        base = draw.integers(0, 2**63, size, dtype=np.uint64)
+        for share in (1.0, 0.8, 0.4):
+            part = base[:math.ceil(size * share)]
+            if share < 0.8:
+                part = np.concatenate([part, draw.integers(0, 2**63, size - len(part), dtype=np.uint64)])
+            x, y = ({"n": len(s), "fine": near_join._fine_bits(s).view(np.int64).tolist()} for s in (base, part))
+            rows += [(share, x, y), (share, y, x)]
+    pairs = spark.createDataFrame(rows, "share double, x struct<n int, fine array<bigint>>, y struct<n int, fine array<bigint>>")
+    near = near_join._near("x", "y", near_join._as_long("x.fine", "y.fine"), near_join._as_long("y.fine", "x.fine"))
+    assert [r.near for r in pairs.select(near.alias("near")).collect()] == [share >= 0.8 for share, *_ in rows]
+
+
 def test_texts_of_a_key_meet_once_across_blocks(spark, monkeypatch):
     # Made-up texts with random bit sketches close to each other, at a few keys, one of which most of them have.
     monkeypatch.setattr(near_join, "BLOCK", 7)
