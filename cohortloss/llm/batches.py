@@ -33,13 +33,21 @@ def slices(batch: pa.RecordBatch, column: int, size: int = TEXT_BYTES) -> Iterat
     release()
 
 
-def kept[T](key: str, make: Callable[[], T]) -> T:
-    """A value that the worker process makes once and keeps for its later tasks, until one with another key takes its place.
+def _store() -> types.ModuleType:
+    """Where a worker process keeps its value.  This package's code travels with every task, so a global of its own would start afresh each time."""
+    return sys.modules.setdefault("_cohortloss_kept", types.ModuleType("_cohortloss_kept"))
+
 
-    This package's code travels with every task, so a global of its own would start afresh each time.
-    """
-    store = sys.modules.setdefault("_cohortloss_kept", types.ModuleType("_cohortloss_kept"))
+def kept[T](key: str, make: Callable[[], T]) -> T:
+    """A value that the worker process makes once and keeps for its later tasks, until one with another key takes its place."""
+    store = _store()
     if getattr(store, "key", None) != key:
         store.key = store.value = None
         store.value, store.key = make(), key
     return store.value
+
+
+def forget() -> None:
+    """Drop the value that an earlier job left in the worker process, for tasks that need the memory and not the value."""
+    store = _store()
+    store.key = store.value = None

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloss.llm.batches import slices
+from cohortloss.llm.batches import forget, slices
 from cohortloss.llm.components import connected_components
 from cohortloss.llm.words import mix, shingle_sets
 from cohortloss.sources.tables import stored_table
@@ -54,6 +54,8 @@ HUBS = (2, 10)
 FIRST_KEYS = 8
 #: Texts of one key that a task holds against as many others; the blocks of a longer run meet in tasks of their own.
 BLOCK = 1000
+#: Pairs that a task collects before it passes them on.
+PAIRS_AT_ONCE = 200_000
 
 
 def _differ(size, percent: int = PERCENT):
@@ -96,6 +98,7 @@ def _sets(docs: DataFrame, function: Callable, ddl: str, *more: str) -> DataFram
     """Map (doc_id, text, more columns) batch by batch; ``function`` gets the batch and its shingle sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for part in slices(batch, 1):
                 yield function(part, shingle_sets(part.column(1), WIDTH))
@@ -267,7 +270,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, low, high, own, content, root, n = rows.T[:len(FIELDS)]
         bits, head = rows[:, len(FIELDS):-FIRST_KEYS].view(np.uint64), rows[:, -FIRST_KEYS:]
         last = np.repeat(ends, np.diff(ends, prepend=0))
-        a, step, found = np.arange(len(rows)), 0, []
+        a, step, found, size = np.arange(len(rows)), 0, [np.zeros((0, 2), np.int64)], 0
         while len(a):
             step += 1
             a = a[a + step < last[a]]
@@ -279,9 +282,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, y = x[near], y[near]
             earlier = ((head[x][:, :, None] == head[y][:, None, :]) & (head[x] < key[x][:, None])[:, :, None]).any(axis=(1, 2))
             found.append(np.sort(np.column_stack([content[x], content[y]])[~earlier], axis=1))
-        if found:
-            pairs = np.concatenate(found)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            size += len(found[-1])
+            if size >= PAIRS_AT_ONCE or not len(a):
+                pairs, found, size = np.concatenate(found), [], 0
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def _paired(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cohortloss.llm import credentials, exact_dedup, language, mixing, near_join, packing, spot_signatures
+from cohortloss.llm import batches, credentials, exact_dedup, language, mixing, near_join, packing, spot_signatures
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -101,6 +101,15 @@ def test_counting_holds_the_shingles_once():
     assert counted.to_pydict() == {"s": want, "n": [3] * 1000}
 
 
+def test_what_an_earlier_job_kept_can_go():
+    made = []
+    for _ in range(2):
+        batches.kept("words", lambda: made.append(1))
+    batches.forget()
+    batches.kept("words", lambda: made.append(1))
+    assert len(made) == 2
+
+
 def test_fine_sketches_tell_large_texts_apart(spark):
     # Made-up sets around a size at which the fine sketch doubles.  Those that share 80 % may link; those that share half of that may not.
     draw = np.random.default_rng(3)
