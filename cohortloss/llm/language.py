@@ -26,6 +26,8 @@ UNKNOWN = "und"
 #: The labelled sample per language: rows, and characters of each.
 ROWS, CHARS = 160, 600
 KEPT_WORDS = 500_000
+#: Text judged at a time; counting its words takes about 30 times as much memory meanwhile.
+JUDGED_BYTES = 1 << 20
 #: Parts of a language among which the search for its sample is spread.
 SHARES = 256
 
@@ -175,7 +177,7 @@ def identify(docs: DataFrame, sample: dict[str, str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = kept(key, lambda: Parser(sample))
         for batch in batches:
-            for part in slices(batch, at):
+            for part in slices(batch, at, JUDGED_BYTES):
                 judged = parser.judge(part.column(at))
                 yield pa.RecordBatch.from_arrays([*part.columns, *judged.columns], [*part.schema.names, "lang_pred", "score"])
 

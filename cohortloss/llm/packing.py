@@ -28,6 +28,8 @@ SENTENCE_CUT, WORD_CUT = 4, 48
 #: Where a sentence is longer than this, cuts inside it are offered too.
 LONGEST_SENTENCE = 128
 STREAM_TOKENS = 1 << 19
+#: Text encoded at a time; the encoder needs about 30 times as much memory meanwhile.
+ENCODED_BYTES = 1 << 20
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("token_ids", pa.binary())])
 PIECE_DDL = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -112,7 +114,7 @@ class _Stream:
             edges = np.union1d(cuts, starts[starts < end])
             window = np.searchsorted(cuts, edges[:-1], "right") - 1
             owner = np.searchsorted(starts, edges[:-1], "right") - 1
-            raw = memoryview(ids.astype("<u4").tobytes())
+            raw = ids.astype("<u4").tobytes()  # sliced as bytes: Arrow never frees memory views it has read
             rows = [self.docs[k] for k in owner.tolist()]
             begin, length = edges[:-1], np.diff(edges)
             yield pa.record_batch([
@@ -141,8 +143,9 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096) -> DataFrame:
         stream = _Stream(encoder, size, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for part in slices(batch, 1):
-                ids, at = encoder.encode(part["text"])
-                stream.add(part["doc_id"].to_pylist(), ids, at)
+                for few in slices(part, 1, ENCODED_BYTES):
+                    ids, at = encoder.encode(few["text"])
+                    stream.add(few["doc_id"].to_pylist(), ids, at)
                 if stream.held >= STREAM_TOKENS:
                     yield from stream.windows(last=False)
         yield from stream.windows(last=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import itertools
 import math
@@ -9,6 +10,7 @@ import os
 import random
 import re
 import tracemalloc
+import types
 
 import numpy as np
 import pyarrow as pa
@@ -258,6 +260,26 @@ def test_best_cuts_match_brute_force():
         assert cuts[0] == 0 and cuts[-1] == 30 and max(np.diff(cuts)) <= 8 and cost(cuts) == best[30]
 
 
+def test_packed_tokens_are_freed():
+    """A worker packs one partition after another, so nothing of a finished window may stay in memory."""
+    encoder = types.SimpleNamespace(sentence_ends=np.array([7], np.uint32))
+
+    def pack_one() -> int:
+        stream = packing._Stream(encoder, 1024, 0)
+        stream.add([1, 2], np.arange(200_000, dtype=np.uint32) % 50, np.array([0, 50_000, 200_000]))
+        return sum(len(ids.as_py()) for batch in stream.windows(last=True) for ids in batch.column("token_ids"))
+
+    assert pack_one() == 4 * 200_002
+    tracemalloc.start()
+    try:
+        for _ in range(5):
+            pack_one()
+        gc.collect()
+        assert tracemalloc.get_traced_memory()[0] < 200_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_tokens_come_back(docs, rows):
     whole = Tokenizer.from_file(TOKENIZER)
     pieces = packing.pack(docs, TOKENIZER, size=1024).collect()
